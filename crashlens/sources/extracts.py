@@ -27,11 +27,12 @@ def extract_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{table}.{fmt}")
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select the required columns of ``table`` by name and cast them to their types.
 
     Column names are matched exactly. Casting a column that already has the right type is a
     no-op that the optimizer removes, so Parquet input keeps its pushdown and pruning.
+    Columns named in ``keep`` are passed through after the required ones.
     """
     present = set(df.columns)
     missing = [name for name, _ in TABLE_COLUMNS[table] if name not in present]
@@ -41,7 +42,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         *[
             (F.col(name) if df.schema[name].dataType == dtype else F.col(name).cast(dtype)).alias(name)
             for name, dtype in TABLE_COLUMNS[table]
-        ]
+        ],
+        *keep,
     )
 
 
@@ -94,3 +96,23 @@ def load_extracts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> C
 def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one extract from ``data_dir`` by its table name."""
     return read_extract(spark, extract_path(data_dir, table, fmt), table, fmt)
+
+
+ARRIVAL = "_arrival"
+
+
+def read_extract_with_arrival(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one extract with an ``_arrival`` column that orders rows by delivery.
+
+    Arrival is (file modification time, file path, row position in the file): a later file,
+    or a later row of the same file, arrived later. Row positions come from Parquet's row
+    index; other formats fall back to Spark's increasing row id, which follows file order.
+    """
+    raw = spark.read.format(fmt).load(path) if fmt != "csv" else spark.read.option("header", True).csv(path)
+    position = F.col("_metadata.row_index") if fmt == "parquet" else F.monotonically_increasing_id()
+    arrival = F.struct(
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_path").alias("file_path"),
+        position.alias("position"),
+    )
+    return conform(raw.withColumn(ARRIVAL, arrival), table, keep=(ARRIVAL,))
