@@ -49,10 +49,13 @@ def crash_contributions(unit: DataFrame, person: DataFrame, charge: DataFrame, d
 
 
 def summarize_contributions(contributions: DataFrame) -> DataFrame:
-    """Fold contribution rows into one summary row per crash."""
+    """Fold contribution rows into one summary row per crash (``max`` of a flag is its OR).
+
+    Works on batch and streaming DataFrames alike.
+    """
     return contributions.groupBy("CRASH_ID").agg(
         *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in SUMMARY_COUNTS],
-        F.bool_or("speeding").alias("speeding"),
+        F.max("speeding").alias("speeding"),
     )
 
 
