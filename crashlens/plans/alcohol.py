@@ -21,7 +21,10 @@ from crashlens.schemas import UNIT_KEY
 
 ZIP = "DRVR_ZIP"
 TOP = 5
-_ORDER = [F.desc("total_crashes"), F.asc(ZIP)]
+
+
+def _order() -> list:
+    return [F.desc("total_crashes"), F.asc(ZIP)]
 
 
 def _positive_with_zip(person: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def alcohol_zip_pair_counts(unit: DataFrame, person: DataFrame) -> DataFrame:
 
 def alcohol_zip_pairs_top5(unit: DataFrame, person: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` ZIPs with the most car / alcohol-positive pairs; ties by ZIP text."""
-    return top_k(alcohol_zip_pair_counts(unit, person), k, _ORDER)
+    return top_k(alcohol_zip_pair_counts(unit, person), k, _order())
 
 
 def alcohol_zip_crash_counts(unit: DataFrame, person: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def alcohol_zip_crash_counts(unit: DataFrame, person: DataFrame) -> DataFrame:
 
 def alcohol_zip_crashes_top5(unit: DataFrame, person: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` ZIPs with the most such crashes; ties by ZIP text."""
-    return top_k(alcohol_zip_crash_counts(unit, person), k, _ORDER)
+    return top_k(alcohol_zip_crash_counts(unit, person), k, _order())
 
 
 def zip_alcohol_share(person: DataFrame) -> DataFrame:

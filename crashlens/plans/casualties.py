@@ -20,7 +20,10 @@ from crashlens.plans.jobs import on_extracts
 
 MAKE = "VEH_MAKE_ID"
 BAND = (5, 15)
-_ORDER = [F.desc_nulls_last("total_sum"), F.asc_nulls_last(MAKE)]
+
+
+def _order() -> list:
+    return [F.desc_nulls_last("total_sum"), F.asc_nulls_last(MAKE)]
 
 
 def unit_casualties(unit: DataFrame) -> DataFrame:
@@ -34,12 +37,12 @@ def _make_totals(unit: DataFrame) -> DataFrame:
 
 def make_casualty_ranking(unit: DataFrame) -> DataFrame:
     """Every make with its casualty sum and 1-based position (NULL sums and makes last)."""
-    return positions(_make_totals(unit), _ORDER, "pos")
+    return positions(_make_totals(unit), _order(), "pos")
 
 
 def casualty_make_band(unit: DataFrame, lo: int = BAND[0], hi: int = BAND[1]) -> DataFrame:
     """The makes in positions ``lo`` to ``hi`` of :func:`make_casualty_ranking`."""
-    return rank_band(_make_totals(unit), _ORDER, lo, hi, "pos")
+    return rank_band(_make_totals(unit), _order(), lo, hi, "pos")
 
 
 def casualty_make_band_asked(unit: DataFrame, lo: int = BAND[0], hi: int = BAND[1]) -> DataFrame:
@@ -49,7 +52,7 @@ def casualty_make_band_asked(unit: DataFrame, lo: int = BAND[0], hi: int = BAND[
         .groupBy(MAKE)
         .agg(F.sum(casualties_or_zero()).alias("total_sum"))
     )
-    return rank_band(totals, _ORDER, lo, hi, "pos")
+    return rank_band(totals, _order(), lo, hi, "pos")
 
 
 UNIT_CASUALTIES_SQL = """

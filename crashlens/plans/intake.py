@@ -199,3 +199,48 @@ CRASH_EXTRACT_DEDUP_SQL = "\nUNION ALL\n".join(
 CRASH_EXTRACT_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in TABLE_NAMES
 )
+
+
+def _level_sql(column: str) -> str:
+    word = f"split_part({column}, ' ', 2)"
+    return (
+        f"(CASE WHEN starts_with({column}, 'DAMAGED') AND regexp_full_match({word}, '[+-]?[0-9]+') "
+        f"THEN TRY_CAST({word} AS INTEGER) END)"
+    )
+
+
+def _exact_repeat_sql(t: str) -> str:
+    return (
+        f"SELECT '{t}' AS table_name, 'exact_repeat' AS rule, "
+        f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS violations"
+    )
+
+
+def _key_conflict_sql(t: str, key: tuple[str, ...]) -> str:
+    k = ", ".join(key)
+    return (
+        f"SELECT '{t}', 'key_conflict', (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) "
+        f"GROUP BY {k} HAVING count(*) > 1))"
+    )
+
+
+def _orphan_sql(t: str, key: tuple[str, ...]) -> str:
+    on = " AND ".join(f"u.{c} = x.{c}" for c in key)
+    return f"SELECT '{t}', 'orphan', (SELECT count(*) FROM {t} x WHERE NOT EXISTS (SELECT 1 FROM crash_unit u WHERE {on}))"
+
+
+CRASH_EXTRACT_VALIDATION_SQL = "\nUNION ALL\n".join(
+    [_exact_repeat_sql(t) for t in TABLE_NAMES]
+    + [
+        _key_conflict_sql("crash_unit", UNIT_KEY),
+        _key_conflict_sql("crash_person", PERSON_KEY),
+        _orphan_sql("crash_person", UNIT_KEY),
+        _orphan_sql("crash_charge", UNIT_KEY),
+        _orphan_sql("crash_damage", ("CRASH_ID",)),
+        "SELECT 'crash_unit', 'bad_damage_scale', (SELECT count(*) FROM crash_unit WHERE "
+        f"(starts_with(VEH_DMAG_SCL_1_ID, 'DAMAGED') AND {_level_sql('VEH_DMAG_SCL_1_ID')} IS NULL) OR "
+        f"(starts_with(VEH_DMAG_SCL_2_ID, 'DAMAGED') AND {_level_sql('VEH_DMAG_SCL_2_ID')} IS NULL))",
+        "SELECT 'crash_person', 'bad_zip', (SELECT count(*) FROM crash_person WHERE DRVR_ZIP IS NOT NULL "
+        "AND NOT regexp_full_match(DRVR_ZIP, '[0-9]{5}'))",
+    ]
+)

@@ -16,7 +16,7 @@ from crashlens.functions.casualties import casualties_or_zero
 from crashlens.functions.damage import damage_level, is_severe
 from crashlens.functions.predicates import count_where, died, is_insured, is_speed_charge, is_two_wheeler
 from crashlens.operators.pairs import keyed_counts
-from crashlens.plans.damage import severe_insured_crashes, severe_insured_undamaged_crashes
+from crashlens.plans.damage import SEVERE_INSURED_UNITS_SQL, severe_insured_crashes, severe_insured_undamaged_crashes
 from crashlens.plans.fatalities import male_fatality_crashes, male_fatality_rows
 from crashlens.plans.jobs import on_extracts
 from crashlens.plans.two_wheelers import two_wheeler_units, unit_person_pairs
@@ -202,6 +202,25 @@ SELECT u.CRASH_ID, u.UNIT_NBR, u.UNIT_DESC_ID, u.VEH_BODY_STYL_ID FROM crash_uni
 WHERE NOT EXISTS (SELECT 1 FROM crash_person p WHERE p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR)
 """
 
+WRITTEN_VS_ASKED_SCALARS_SQL = """
+SELECT 'fatal_males' AS analysis,
+  (SELECT count(*) FROM crash_person WHERE DEATH_CNT > 0 AND PRSN_GNDR_ID = 'MALE') AS written,
+  (SELECT count(DISTINCT CRASH_ID) FROM crash_person WHERE DEATH_CNT > 0 AND PRSN_GNDR_ID = 'MALE') AS asked
+UNION ALL
+SELECT 'two_wheelers',
+  (SELECT CAST(coalesce(sum(u.n * p.n), 0) AS BIGINT)
+   FROM (SELECT CRASH_ID, count(*) AS n FROM crash_unit GROUP BY CRASH_ID) u
+   JOIN (SELECT CRASH_ID, count(*) AS n FROM crash_person GROUP BY CRASH_ID) p USING (CRASH_ID)),
+  (SELECT count(*) FROM crash_unit WHERE VEH_BODY_STYL_ID IN ('MOTORCYCLE', 'POLICE MOTORCYCLE'))
+UNION ALL
+SELECT 'severe_insured',
+  (SELECT count(DISTINCT s.CRASH_ID) FROM ({sev}) s
+   WHERE s.CRASH_ID IN (SELECT CRASH_ID FROM crash_damage WHERE DAMAGED_PROPERTY LIKE '%NO DAMAGE%')),
+  (SELECT count(DISTINCT s.CRASH_ID) FROM ({sev}) s
+   WHERE NOT EXISTS (SELECT 1 FROM crash_damage d WHERE d.CRASH_ID = s.CRASH_ID
+     AND d.DAMAGED_PROPERTY IS NOT NULL AND d.DAMAGED_PROPERTY NOT LIKE '%NO DAMAGE%'))
+""".format(sev=SEVERE_INSURED_UNITS_SQL)
+
 make_profile_job = on_extracts(make_profile, "crash_unit", "crash_charge")
 unit_person_match_job = on_extracts(unit_person_match, "crash_unit", "crash_person")
 units_without_person_job = on_extracts(units_without_person, "crash_unit", "crash_person")

@@ -50,3 +50,9 @@ def stream_alcohol_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         start_alcohol_zip_counts(spark, extract_files(data_dir, "crash_person"), f"{work}/checkpoint", f"{work}/result")
     )
     return read_upserted(spark, f"{work}/result")
+
+
+STREAM_ALCOHOL_ZIP_COUNTS_SQL = """
+SELECT DRVR_ZIP, count(*) AS positive FROM crash_person
+WHERE PRSN_ALC_RSLT_ID = 'Positive' AND DRVR_ZIP IS NOT NULL GROUP BY DRVR_ZIP
+"""

@@ -66,3 +66,6 @@ def stream_severe_insured_units(spark: SparkSession, data_dir: str) -> DataFrame
         )
     )
     return spark.read.parquet(f"{work}/result")
+
+
+STREAM_DAMAGE_DEDUP_SQL = "SELECT DISTINCT CRASH_ID, DAMAGED_PROPERTY FROM crash_damage"

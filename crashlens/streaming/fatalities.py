@@ -83,3 +83,15 @@ def stream_male_fatality_crashes(spark: SparkSession, data_dir: str) -> DataFram
         )
     )
     return read_latest(spark, f"{work}/result")
+
+
+# The final results equal the batch analyses over the whole person extract.
+STREAM_MALE_FATALITIES_SQL = """
+SELECT count(*) AS total_number_crashes
+FROM crash_person WHERE DEATH_CNT > 0 AND PRSN_GNDR_ID = 'MALE'
+"""
+
+STREAM_MALE_FATALITY_CRASHES_SQL = """
+SELECT count(DISTINCT CRASH_ID) AS total_number_crashes
+FROM crash_person WHERE DEATH_CNT > 0 AND PRSN_GNDR_ID = 'MALE'
+"""

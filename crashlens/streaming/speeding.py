@@ -81,3 +81,10 @@ def stream_speeding_charges_by_make(spark: SparkSession, data_dir: str) -> DataF
         )
     )
     return read_speeding_charges_by_make(spark, f"{work}/result")
+
+
+STREAM_SPEEDING_CHARGES_BY_MAKE_SQL = """
+SELECT u.VEH_MAKE_ID, count(*) AS speed_charges
+FROM crash_charge c JOIN crash_unit u ON c.CRASH_ID = u.CRASH_ID AND c.UNIT_NBR = u.UNIT_NBR
+WHERE c.CHARGE LIKE '%PEED%' GROUP BY u.VEH_MAKE_ID
+"""
