@@ -4,7 +4,8 @@ Extracts arrive as Parquet or as CSV with a header row. Either way a table is re
 declared schema, its required columns are picked by name (order does not matter, extra columns
 are ignored) and cast to the types of :mod:`crashlens.schemas`. A missing column fails at once
 with its name. CSV is read with every value as text, so ZIP codes keep leading zeros and
-placeholders such as ``NA`` stay distinct from NULL; no inference pass scans the file.
+placeholders such as ``NA`` stay distinct from NULL; no inference pass scans the file. In CSV
+an empty unquoted field is NULL and a quoted empty field (``""``) is the empty string.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from crashlens.schemas import TABLE_COLUMNS, TABLE_NAMES
 
 
+# CSV null marker that never occurs in text; it leaves only unquoted empty fields NULL.
+_NEVER_A_VALUE = "\u0000"
+
+
 class MissingColumnError(ValueError):
     """An extract lacks a column the analyses need."""
 
@@ -57,6 +62,7 @@ def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet
             .option("inferSchema", False)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("nullValue", _NEVER_A_VALUE)
             .csv(path)
         )
     else:
