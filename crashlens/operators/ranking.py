@@ -21,10 +21,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.workspace import cut_lineage
-
-# Largest table that a frequency-rank filter broadcasts; beyond it the filter is a shuffle join.
-MAX_BROADCAST_ROWS = 200_000
+# Most values a frequency-rank filter turns into a literal IN list; beyond it, a shuffle join.
+MAX_LISTED_VALUES = 10_000
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
@@ -79,21 +77,23 @@ def frequency_rank(df: DataFrame, column: str, count_col: str = "n", rank_col: s
     return dense_rank_desc(counts, count_col, rank_col)
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Store ``small`` in the shared checkpoint folder and broadcast it if it is small enough.
+def keep_values(df: DataFrame, column: str, values: DataFrame, max_listed: int = MAX_LISTED_VALUES) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the ``column`` values of ``values``; NULL matches NULL.
 
-    The row count of the stored copy is the size check. Above ``max_rows`` the table is
-    returned unhinted, so joins against it fall back to a shuffle join.
+    ``values`` is normally a small aggregated table with one row per value. At most ``max_listed + 1`` of its rows are
+    fetched: if it fits, the filter becomes a literal ``IN`` list that Spark pushes into the
+    scan (skipping row groups that cannot match) and no join is planned. A larger table is
+    never fetched whole; the filter falls back to a null-safe shuffle semi-join.
     """
-    stored = cut_lineage(small)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
-def keep_values(df: DataFrame, column: str, values: DataFrame, value_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among ``values``; NULL matches a NULL value."""
-    value_col = value_col or column
+    listed = [r[0] for r in values.select(column).limit(max_listed + 1).collect()]
+    if len(listed) <= max_listed:
+        present = [v for v in listed if v is not None]
+        keep = F.col(column).isin(*present) if present else F.lit(False)
+        if len(present) < len(listed):
+            keep = keep | F.col(column).isNull()
+        return df.where(keep)
     tag = "_kept_value"
-    kept = values.select(F.col(value_col).alias(tag))
+    kept = values.select(F.col(column).alias(tag))
     return df.join(kept, df[column].eqNullSafe(kept[tag]), "left_semi")
 
 
@@ -102,14 +102,13 @@ def filter_by_frequency_rank(
     column: str,
     rank_condition: Callable[[Column], Column],
     ranked_on: DataFrame | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_listed: int = MAX_LISTED_VALUES,
 ) -> DataFrame:
     """Rows of ``df`` whose ``column`` value has a dense frequency rank meeting ``rank_condition``.
 
-    Ranks come from ``ranked_on`` (default ``df`` itself) via :func:`frequency_rank`. The
-    ranked values are stored once, size-checked, and joined back null-safely; the fact rows
-    are never sorted or moved to one task.
+    Ranks come from ``ranked_on`` (default ``df`` itself) via :func:`frequency_rank`, computed
+    on one row per distinct value; the chosen values then filter the fact rows through
+    :func:`keep_values`. Fact rows are never sorted or moved to one task.
     """
     ranked = frequency_rank(ranked_on if ranked_on is not None else df, column, "_n", "_rank")
-    chosen = bounded_broadcast(ranked.where(rank_condition(F.col("_rank"))).select(column), max_broadcast_rows)
-    return keep_values(df, column, chosen)
+    return keep_values(df, column, ranked.where(rank_condition(F.col("_rank"))), max_listed)

@@ -21,7 +21,6 @@ from crashlens import schemas as S
 from crashlens.functions.predicates import is_licensed_driver, is_speed_charge, not_placeholder
 from crashlens.operators.pairs import count_pairs, keyed_counts
 from crashlens.operators.ranking import (
-    bounded_broadcast,
     dense_rank_desc,
     filter_by_frequency_rank,
     frequency_rank,
@@ -73,7 +72,7 @@ def speeding_state_offences(person: DataFrame, charge: DataFrame) -> DataFrame:
 def licensed_speeding_units(person: DataFrame, charge: DataFrame, top_states: int = TOP_STATES) -> DataFrame:
     """Unit keys with a licensed driver of a top-``top_states`` offence state and a speed charge."""
     states = speeding_state_offences(person, charge).where(F.col("state_rank") <= top_states).select(STATE)
-    drivers = person.where(is_licensed_driver()).join(bounded_broadcast(states), STATE, "left_semi")
+    drivers = keep_values(person.where(is_licensed_driver()), STATE, states)
     driver_units = drivers.select(*UNIT_KEY).distinct()
     charged_units = charge.where(is_speed_charge()).select(*UNIT_KEY).distinct()
     return driver_units.join(charged_units, list(UNIT_KEY))
@@ -131,9 +130,7 @@ def speeding_makes_top_states(
     """
     real_colours = unit.where(not_placeholder(COLOUR, S.COLOUR_PLACEHOLDERS))
     colours = frequency_rank(real_colours, COLOUR, "_n", "_rank").where(F.col("_rank") <= top_colours)
-    candidates = keep_values(
-        unit.where(not_placeholder(MAKE, S.MAKE_PLACEHOLDERS)), COLOUR, bounded_broadcast(colours.select(COLOUR))
-    )
+    candidates = keep_values(unit.where(not_placeholder(MAKE, S.MAKE_PLACEHOLDERS)), COLOUR, colours)
     qualifying = candidates.join(licensed_speeding_units(person, charge, top_states), list(UNIT_KEY), "left_semi")
     totals = qualifying.groupBy(MAKE).agg(F.count(F.lit(1)).alias("total"))
     return top_k_with_ties(totals, "total", top_makes).select(MAKE, "total")
