@@ -4,7 +4,7 @@
 the batch analysis); ``start_male_fatality_crashes`` keeps the number of distinct crashes
 with a dead male, remembering every crash it has seen in checkpointed state so repeats and
 late amendments never count twice. After each batch the output table holds the updated
-one-row result.
+one-row result, stored per batch.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.functions.predicates import died, is_male
 from crashlens.plans.fatalities import RESULT, male_fatality_rows
 from crashlens.streaming.runner import (
-    overwrite_with_latest,
+    store_each_batch,
     prefer_rocksdb_state,
     read_latest,
     run_to_completion,
@@ -46,7 +46,7 @@ def start_male_fatalities(
 ) -> StreamingQuery:
     """Keep the dead-male person-row count of the person files at ``source`` in ``output``."""
     counts = male_fatality_rows(stream_extract(spark, source, "crash_person", max_files_per_trigger))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_with_latest(output))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(store_each_batch(output))
     return start(writer, checkpoint, trigger)
 
 
@@ -60,7 +60,7 @@ def start_male_fatality_crashes(
 ) -> StreamingQuery:
     """Keep the number of distinct crashes with a dead male in ``output``."""
     counts = male_fatality_crash_count(stream_extract(spark, source, "crash_person", max_files_per_trigger))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_with_latest(output))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(store_each_batch(output))
     return start(writer, checkpoint, trigger)
 
 

@@ -45,11 +45,18 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def overwrite_with_latest(output: str) -> BatchWriter:
-    """A batch writer that replaces ``output`` with each batch: the table holds the latest result."""
+BATCH = "batch_id"
+
+
+def store_each_batch(output: str) -> BatchWriter:
+    """A batch writer that stores each batch's result under ``<output>/batch_id=<n>``.
+
+    A replayed batch overwrites its own folder, and readers of earlier batches are never
+    disturbed by a write in progress.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
 
     return write
 
@@ -64,8 +71,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
-    """The table a streaming job keeps at ``output``."""
-    return spark.read.parquet(output)
+    """The most recent complete result stored by :func:`store_each_batch` at ``output``."""
+    stored = spark.read.parquet(output)
+    latest = stored.agg(F.max(BATCH).alias(BATCH))
+    return stored.join(latest, BATCH, "left_semi").drop(BATCH)
 
 
 def bucket_column(key: list[str], buckets: int):
