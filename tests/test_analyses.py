@@ -18,6 +18,8 @@ MODULES = [
     "damage",
     "speeding",
     "profiles",
+    "injuries",
+    "factors",
 ]
 
 
