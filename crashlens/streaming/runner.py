@@ -76,7 +76,3 @@ def read_latest(spark: SparkSession, output: str) -> DataFrame:
     latest = stored.agg(F.max(BATCH).alias(BATCH))
     return stored.join(latest, BATCH, "left_semi").drop(BATCH)
 
-
-def bucket_column(key: list[str], buckets: int):
-    """Stable hash bucket of a key, used to partition upserted tables."""
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")

@@ -3,7 +3,9 @@
 Rows of all four extracts are turned into per-crash contributions (the same ones the batch
 summary folds) and aggregated per crash in checkpointed state. Each batch emits the full
 current summary of every crash it touched, which is upserted into the summary table, so a
-crash never has two rows and a replayed batch changes nothing.
+crash never has two rows and a replayed batch changes nothing. The table is partitioned by
+blocks of consecutive crash ids: new crashes land in the newest blocks, and a late row
+rewrites only its own block.
 """
 
 from __future__ import annotations
@@ -14,9 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.plans.profiles import crash_contributions, summarize_contributions
 from crashlens.streaming.runner import prefer_rocksdb_state, run_to_completion, start
 from crashlens.streaming.sources import extract_files, stream_extract
-from crashlens.streaming.upsert import read_upserted, upsert_into
+from crashlens.streaming.upsert import key_block, read_upserted, upsert_into
 from crashlens.workspace import new_work_dir
 
+# Crash ids per partition of the summary table.
+CRASH_BLOCK = 100_000
+
 
 def start_crash_summary_upsert(
     spark: SparkSession,
@@ -35,7 +40,7 @@ def start_crash_summary_upsert(
     summary = summarize_contributions(
         crash_contributions(streams["crash_unit"], streams["crash_person"], streams["crash_charge"], streams["crash_damage"])
     )
-    writer = summary.writeStream.outputMode("update").foreachBatch(upsert_into(output, ["CRASH_ID"]))
+    writer = summary.writeStream.outputMode("update").foreachBatch(upsert_into(output, ["CRASH_ID"], key_block("CRASH_ID", CRASH_BLOCK)))
     return start(writer, checkpoint, trigger)
 
 

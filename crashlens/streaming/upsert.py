@@ -1,46 +1,60 @@
 """Keyed upserts into a Parquet table, one micro-batch at a time.
 
 Spark's plain Parquet tables have no MERGE. A keyed table is instead stored partitioned by
-a hash bucket of its key. For each batch of changed rows (each carrying the full current
-values of its key, as a streaming aggregation in update mode emits them):
+a partition value derived from its key. For each batch of changed rows (each carrying the
+full current values of its key, as a streaming aggregation in update mode emits them):
 
 1. the changed rows are stored once (the batch is not recomputed);
-2. the touched buckets are read, rows of changed keys dropped, the changed rows added, and
-   the result stored in a staging folder;
-3. the staged buckets replace the table's touched buckets (dynamic partition overwrite).
-
-Only touched buckets are rewritten, so work per batch grows with the batch, not the table.
-Replaying a batch after a failure gives the same table, because rows carry full values
-rather than increments.
+2. the touched partitions are read (found by a semi-join, which prunes the others), rows of
+   changed keys dropped, the changed rows added, and the result stored in a staging folder;
+3. the staged partitions replace the table's touched ones (dynamic partition overwrite).
+
+Only touched partitions are rewritten. Choose the partition value so that a batch touches
+few of them: for keys that grow over time, such as crash ids, a range block of the key
+(:func:`key_block`) keeps new rows in the newest blocks; for small tables a hash bucket
+(:func:`hash_bucket`) is enough. Replaying a batch after a failure gives the same table,
+because rows carry full values rather than increments.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.streaming.runner import BatchWriter, bucket_column, table_exists
+from crashlens.streaming.runner import BatchWriter, table_exists
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
+Partitioner = Callable[[], Column]
+
+
+def hash_bucket(key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Partitioner:
+    """Partition by a stable hash of the key into ``buckets`` buckets."""
+    return lambda: F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def key_block(column: str, width: int) -> Partitioner:
+    """Partition by consecutive ranges of ``width`` values of an integer key."""
+    return lambda: F.floor(F.col(column) / width).cast("long")
+
 
-def upsert_batch(changes: DataFrame, table: str, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_batch(changes: DataFrame, table: str, key: Sequence[str], partition: Partitioner | None = None) -> None:
     """Replace or insert the rows of ``changes`` (unique per ``key``) in the table at ``table``."""
     spark = changes.sparkSession
     key = list(key)
+    partition = partition or hash_bucket(key)
     staging = f"{table}/_staging"
-    changes.withColumn(BUCKET, bucket_column(key, buckets)).write.mode("overwrite").parquet(f"{staging}/changes")
+    changes.withColumn(BUCKET, partition()).write.mode("overwrite").parquet(f"{staging}/changes")
     changed = spark.read.parquet(f"{staging}/changes")
-    # At most `buckets` small integers.
-    touched = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
-    if not touched:
+    if changed.isEmpty():
         return
     merged = changed
     if table_exists(spark, table):
-        current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+        touched = changed.select(BUCKET).distinct()
+        current = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
         merged = current.join(changed.select(*key), key, "left_anti").unionByName(changed)
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
     (
@@ -52,11 +66,11 @@ def upsert_batch(changes: DataFrame, table: str, key: Sequence[str], buckets: in
     )
 
 
-def upsert_into(table: str, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> BatchWriter:
+def upsert_into(table: str, key: Sequence[str], partition: Partitioner | None = None) -> BatchWriter:
     """A ``foreachBatch`` writer that upserts each batch into ``table`` by ``key``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table, key, buckets)
+        upsert_batch(batch, table, key, partition)
 
     return write
 

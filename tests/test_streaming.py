@@ -16,7 +16,7 @@ from crashlens.streaming import fatalities as s_fatalities
 from crashlens.streaming import speeding as s_speeding
 from crashlens.streaming import summary as s_summary
 from crashlens.streaming.runner import read_latest, run_to_completion
-from crashlens.streaming.upsert import read_upserted, upsert_batch
+from crashlens.streaming.upsert import hash_bucket, key_block, read_upserted, upsert_batch
 
 SOURCE = data_dir("odd")
 PARTS = 4
@@ -148,8 +148,19 @@ def test_upsert_replay_is_idempotent(spark):
     table = os.path.join(tempfile.mkdtemp(), "t")
     first = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k long, v long")
     change = spark.createDataFrame([(2, 21), (4, 40)], "k long, v long")
-    upsert_batch(first, table, ["k"], buckets=4)
-    upsert_batch(change, table, ["k"], buckets=4)
-    upsert_batch(change, table, ["k"], buckets=4)
+    upsert_batch(first, table, ["k"], hash_bucket(["k"], 4))
+    upsert_batch(change, table, ["k"], hash_bucket(["k"], 4))
+    upsert_batch(change, table, ["k"], hash_bucket(["k"], 4))
     got = sorted(tuple(r) for r in read_upserted(spark, table).select("k", "v").collect())
     assert got == [(1, 10), (2, 21), (3, 30), (4, 40)]
+
+
+def test_upsert_rewrites_only_touched_blocks(spark):
+    table = os.path.join(tempfile.mkdtemp(), "t")
+    blocks = key_block("k", 10)
+    upsert_batch(spark.createDataFrame([(k, 0) for k in range(0, 40)], "k long, v long"), table, ["k"], blocks)
+    untouched = sorted(f for f in os.listdir(os.path.join(table, "_bucket=0")) if f.endswith(".parquet"))
+    upsert_batch(spark.createDataFrame([(35, 1), (41, 1)], "k long, v long"), table, ["k"], blocks)
+    assert sorted(f for f in os.listdir(os.path.join(table, "_bucket=0")) if f.endswith(".parquet")) == untouched
+    got = dict(read_upserted(spark, table).select("k", "v").collect())
+    assert len(got) == 41 and got[35] == 1 and got[41] == 1 and got[34] == 0
