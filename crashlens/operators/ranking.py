@@ -80,9 +80,10 @@ def frequency_rank(df: DataFrame, column: str, count_col: str = "n", rank_col: s
 def keep_values(df: DataFrame, column: str, values: DataFrame, max_listed: int = MAX_LISTED_VALUES) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among the ``column`` values of ``values``; NULL matches NULL.
 
-    ``values`` is normally a small aggregated table with one row per value. At most ``max_listed + 1`` of its rows are
-    fetched: if it fits, the filter becomes a literal ``IN`` list that Spark pushes into the
-    scan (skipping row groups that cannot match) and no join is planned. A larger table is
+    ``values`` is normally a small aggregated table with one row per value. At most
+    ``max_listed + 1`` of its rows are fetched: if they fit, the filter becomes a literal
+    ``IN`` list that Spark pushes into the scan (skipping row groups that cannot match) and
+    no join is planned. A larger table is
     never fetched whole; the filter falls back to a null-safe shuffle semi-join.
     """
     listed = [r[0] for r in values.select(column).limit(max_listed + 1).collect()]
