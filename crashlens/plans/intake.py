@@ -61,13 +61,13 @@ def crash_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_crash_extracts(spark, data_dir, new_work_dir(spark, "crash_extract_load"))
 
 
-def dedup_crash_extracts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def dedup_crash_extracts(spark: SparkSession, data_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write each extract with exact repeated rows removed; report rows before and after.
 
     Rows equal in every column (NULLs equal) are repeats; rows that differ anywhere, such as
     amended person reports, all stay. Repeats collapse in each task before the shuffle.
     """
-    x = load_extracts(spark, data_dir)
+    x = load_extracts(spark, data_dir, fmt)
     reports = []
     for table in TABLE_NAMES:
         target = f"{output_dir}/{table}"
@@ -118,7 +118,9 @@ def validation_rules(x: CrashExtracts) -> list[tuple[str, str, DataFrame, Callab
     return rules
 
 
-def validate_crash_extracts(spark: SparkSession, data_dir: str, quarantine_dir: str) -> DataFrame:
+def validate_crash_extracts(
+    spark: SparkSession, data_dir: str, quarantine_dir: str, fmt: str = "parquet"
+) -> DataFrame:
     """Count rule violations per (table, rule) and write the offending rows to quarantine.
 
     Offending rows go to ``<quarantine_dir>/<table>/<rule>`` with ``table_name`` and ``rule``
@@ -126,7 +128,7 @@ def validate_crash_extracts(spark: SparkSession, data_dir: str, quarantine_dir:
     their number of extra copies. ``violations`` counts surplus copies, conflicting keys, or
     offending rows, per rule.
     """
-    x = load_extracts(spark, data_dir)
+    x = load_extracts(spark, data_dir, fmt)
     reports = []
     for table, rule, offending, count in validation_rules(x):
         target = f"{quarantine_dir}/{table}/{rule}"
