@@ -52,12 +52,10 @@ def conform(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one extract from ``path`` and conform it to its table description."""
-    if table not in TABLE_COLUMNS:
-        raise ValueError(f"unknown crash table {table!r}; expected one of {', '.join(TABLE_NAMES)}")
+def _read_raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Read files as delivered: CSV as text with a header row, other formats as stored."""
     if fmt == "csv":
-        raw = (
+        return (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("multiLine", True)
@@ -65,9 +63,14 @@ def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet
             .option("nullValue", _NEVER_A_VALUE)
             .csv(path)
         )
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return conform(raw, table)
+    return spark.read.format(fmt).load(path)
+
+
+def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one extract from ``path`` and conform it to its table description."""
+    if table not in TABLE_COLUMNS:
+        raise ValueError(f"unknown crash table {table!r}; expected one of {', '.join(TABLE_NAMES)}")
+    return conform(_read_raw(spark, path, fmt), table)
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,7 @@ def read_extract_with_arrival(spark: SparkSession, path: str, table: str, fmt: s
     or a later row of the same file, arrived later. Row positions come from Parquet's row
     index; other formats fall back to Spark's increasing row id, which follows file order.
     """
-    raw = spark.read.format(fmt).load(path) if fmt != "csv" else spark.read.option("header", True).csv(path)
+    raw = _read_raw(spark, path, fmt)
     position = F.col("_metadata.row_index") if fmt == "parquet" else F.monotonically_increasing_id()
     arrival = F.struct(
         F.col("_metadata.file_modification_time").alias("file_time"),
