@@ -1,6 +1,7 @@
 """Plan shape and invariance: no Python evaluation, no cartesian joins, order-independent results."""
 
 import contextlib
+import re
 import io
 import tempfile
 
@@ -75,3 +76,34 @@ def test_row_order_and_partitioning_do_not_matter(spark, analysis):
     want = rows_of(analysis(x).toPandas())
     for parts, seed in ((1, 3), (13, 11)):
         assert rows_of(analysis(_scrambled(x, parts, seed)).toPandas()) == want
+
+
+def _windows_without_aggregate_below(plan: str) -> list[str]:
+    """Window nodes of the physical tree that have no hash aggregation beneath them."""
+    tree = plan.split("\n\n")[0].splitlines()
+    bad = []
+    for i, line in enumerate(tree):
+        if not re.search(r"\bWindow \(", line):
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        below = []
+        for other in tree[i + 1 :]:
+            if len(other) - len(other.lstrip(" :+-")) <= depth:
+                break
+            below.append(other)
+        if not any("HashAggregate" in b for b in below):
+            bad.append(line.strip())
+    return bad
+
+
+@pytest.mark.parametrize("job,sql", CASES)
+def test_windows_only_over_aggregates(spark, job, sql):
+    assert _windows_without_aggregate_below(_plan(job(spark, data_dir("sf0.001")))) == []
+
+
+def test_window_check_flags_fact_row_windows(spark):
+    from pyspark.sql import Window
+
+    units = load_extracts(spark, data_dir("sf0.001")).unit
+    over_rows = units.withColumn("r", F.dense_rank().over(Window.orderBy("VEH_MAKE_ID")))
+    assert _windows_without_aggregate_below(_plan(over_rows))
