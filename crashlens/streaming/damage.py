@@ -1,16 +1,19 @@
 """Damage records and severely damaged insured units, appended as rows arrive.
 
-Both jobs write to a Parquet file sink, whose commit log makes every batch land exactly
-once, even when a batch is replayed after a failure.
+Severe units go to a Parquet file sink, whose commit log makes every batch land exactly
+once. De-duplicated damage rows are written per batch under ``batch_id=<n>``, which a
+replayed batch overwrites, so a row is never written twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.plans.damage import severe_insured_units
-from crashlens.streaming.runner import prefer_rocksdb_state, run_to_completion, start
+from crashlens.schemas import TABLE_COLUMNS
+from crashlens.streaming.runner import BATCH, BatchWriter, prefer_rocksdb_state, run_to_completion, start
 from crashlens.streaming.sources import extract_files, stream_extract
 from crashlens.workspace import new_work_dir
 
@@ -25,14 +28,36 @@ def start_damage_dedup(
 ) -> StreamingQuery:
     """Append each distinct damage row once, however late a repeat arrives.
 
-    Every row written is remembered in checkpointed state with no time bound, so the state
-    grows with the number of distinct rows; keep it in RocksDB.
+    Rows are grouped on all their columns (NULLs equal) in a streaming aggregation, which
+    collapses repeats inside each task before the shuffle, so a block of copies never piles
+    up in one task. The state keeps, per distinct row, the batch time it was first and last
+    seen; a row is written in the batch where both are equal, its first sighting. The state
+    grows with the number of distinct rows and has no time bound; keep it in RocksDB.
     """
-    rows = stream_extract(spark, source, "crash_damage", max_files_per_trigger).dropDuplicates()
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", output)
+    columns = [name for name, _ in TABLE_COLUMNS["crash_damage"]]
+    sightings = (
+        stream_extract(spark, source, "crash_damage", max_files_per_trigger)
+        .withColumn("_seen", F.current_timestamp())
+        .groupBy(*columns)
+        .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+    )
+    writer = sightings.writeStream.outputMode("update").foreachBatch(_append_first_sightings(output))
     return start(writer, checkpoint, trigger)
 
 
+def _append_first_sightings(output: str) -> BatchWriter:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new_rows = batch.where(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
+        new_rows.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+
+    return write
+
+
+def read_deduplicated_damage(spark: SparkSession, output: str) -> DataFrame:
+    """Every distinct damage row written so far."""
+    return spark.read.parquet(output).drop(BATCH)
+
+
 def start_severe_insured_units(
     spark: SparkSession,
     source: str,
@@ -54,7 +79,7 @@ def stream_damage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_completion(
         start_damage_dedup(spark, extract_files(data_dir, "crash_damage"), f"{work}/checkpoint", f"{work}/result")
     )
-    return spark.read.parquet(f"{work}/result")
+    return read_deduplicated_damage(spark, f"{work}/result")
 
 
 def stream_severe_insured_units(spark: SparkSession, data_dir: str) -> DataFrame:

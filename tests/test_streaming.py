@@ -108,7 +108,7 @@ def test_speeding_charges_by_make(spark, x):
 def test_damage_dedup(spark, x):
     files, land = _staged("crash_damage")
     out = _run_in_two_goes(lambda *a, **k: s_damage.start_damage_dedup(spark, *a, **k), files, land, tempfile.mkdtemp())
-    got = spark.read.parquet(out)
+    got = s_damage.read_deduplicated_damage(spark, out)
     assert rows_of(got.toPandas()) == rows_of(x.damage.distinct().toPandas())
 
 
