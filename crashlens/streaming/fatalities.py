@@ -1,10 +1,13 @@
 """Male fatalities kept current while person rows arrive.
 
 ``start_male_fatalities`` keeps the count of dead-male person rows (repeats count, as in
-the batch analysis); ``start_male_fatality_crashes`` keeps the number of distinct crashes
-with a dead male, remembering every crash it has seen in checkpointed state so repeats and
-late amendments never count twice. After each batch the output table holds the updated
-one-row result, stored per batch.
+the batch analysis); after each batch the output holds the updated one-row result.
+``start_male_fatality_crashes`` keeps the number of distinct crashes with a dead male. Each
+qualifying crash is remembered in checkpointed state with the batch time it was first and
+last seen; a crash whose two times are equal is new in that batch. Each batch stores how
+many new crashes it found, and the current answer is their sum, so repeats and late
+amendments never count twice. The per-crash state is a streaming aggregation, so the rows
+of a large pile-up crash collapse inside each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,26 +19,41 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.functions.predicates import died, is_male
 from crashlens.plans.fatalities import RESULT, male_fatality_rows
 from crashlens.streaming.runner import (
-    store_each_batch,
+    BATCH,
+    BatchWriter,
     prefer_rocksdb_state,
     read_latest,
     run_to_completion,
     start,
+    store_each_batch,
 )
 from crashlens.streaming.sources import extract_files, stream_extract
 from crashlens.workspace import new_work_dir
 
 
-def male_fatality_crash_count(person: DataFrame) -> DataFrame:
-    """Streaming form of the distinct-crash count: de-duplicate crash ids in state, then count."""
+def male_fatality_crash_sightings(person: DataFrame) -> DataFrame:
+    """Per crash with a dead male: the first and last batch time it was seen (streaming)."""
     return (
         person.where(died() & is_male())
-        .select("CRASH_ID")
-        .dropDuplicates(["CRASH_ID"])
-        .agg(F.count(F.lit(1)).alias(RESULT))
+        .select("CRASH_ID", F.current_timestamp().alias("_seen"))
+        .groupBy("CRASH_ID")
+        .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
     )
 
 
+def _store_new_crash_count(output: str) -> BatchWriter:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).agg(F.count(F.lit(1)).alias("new_crashes"))
+        new.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+
+    return write
+
+
+def read_male_fatality_crashes(spark: SparkSession, output: str) -> DataFrame:
+    """The current number of distinct crashes with a dead male: new crashes summed over batches."""
+    return spark.read.parquet(output).agg(F.coalesce(F.sum("new_crashes"), F.lit(0)).cast("long").alias(RESULT))
+
+
 def start_male_fatalities(
     spark: SparkSession,
     source: str,
@@ -58,9 +76,9 @@ def start_male_fatality_crashes(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the number of distinct crashes with a dead male in ``output``."""
-    counts = male_fatality_crash_count(stream_extract(spark, source, "crash_person", max_files_per_trigger))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(store_each_batch(output))
+    """Keep the number of distinct crashes with a dead male at ``output``."""
+    sightings = male_fatality_crash_sightings(stream_extract(spark, source, "crash_person", max_files_per_trigger))
+    writer = sightings.writeStream.outputMode("update").foreachBatch(_store_new_crash_count(output))
     return start(writer, checkpoint, trigger)
 
 
@@ -82,7 +100,7 @@ def stream_male_fatality_crashes(spark: SparkSession, data_dir: str) -> DataFram
             spark, extract_files(data_dir, "crash_person"), f"{work}/checkpoint", f"{work}/result"
         )
     )
-    return read_latest(spark, f"{work}/result")
+    return read_male_fatality_crashes(spark, f"{work}/result")
 
 
 # The final results equal the batch analyses over the whole person extract.

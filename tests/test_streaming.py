@@ -77,7 +77,7 @@ def test_male_fatality_crashes(spark, x):
         lambda *a, **k: s_fatalities.start_male_fatality_crashes(spark, *a, **k), files, land, tempfile.mkdtemp()
     )
     want = fatalities.male_fatality_crashes(x.person).toPandas()
-    assert rows_of(read_latest(spark, out).toPandas()) == rows_of(want)
+    assert rows_of(s_fatalities.read_male_fatality_crashes(spark, out).toPandas()) == rows_of(want)
 
 
 def test_alcohol_zip_counts(spark, x):
