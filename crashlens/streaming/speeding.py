@@ -1,10 +1,12 @@
 """Speed-offence charges per vehicle make, counted as charge rows arrive.
 
-Each batch of charges is matched to the unit table, a fixed table read afresh per batch.
-The batch side is small, so inside ``foreachBatch`` adaptive execution can broadcast it
-and read the unit table without shuffling it. Each batch's per-make counts are stored
-under ``batch_id=<n>``, overwritten if the batch is replayed, so a restart never counts
-twice; the current result sums the stored batches.
+The unit table is fixed while charges stream in. It is first condensed into a lookup of
+unit rows per (crash, unit, make), partitioned by blocks of crash ids. Each batch of
+charges then reads only the lookup blocks of the crashes it mentions (a semi-join on the
+block prunes the rest), so the work per batch follows the batch, not the unit table; new
+crashes fall in the newest blocks. Each batch's per-make counts are stored under
+``batch_id=<n>``, overwritten if the batch is replayed, so a restart never counts twice;
+the current result sums the stored batches. Rebuild the lookup when the unit table changes.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from crashlens.schemas import UNIT_KEY
 from crashlens.sources.extracts import read_extract
 from crashlens.streaming.runner import BatchWriter, run_to_completion, start
 from crashlens.streaming.sources import extract_files, stream_extract
+from crashlens.streaming.upsert import BUCKET, key_block
 from crashlens.workspace import new_work_dir
 
 MAKE = "VEH_MAKE_ID"
+# Crash ids per partition of the unit lookup.
+CRASH_BLOCK = 100_000
 
 
 def speed_charges_by_make(charge: DataFrame, unit: DataFrame) -> DataFrame:
@@ -35,10 +40,32 @@ def speed_charges_by_make(charge: DataFrame, unit: DataFrame) -> DataFrame:
     )
 
 
-def _store_batch_counts(unit_path: str, output: str) -> BatchWriter:
+def build_unit_lookup(spark: SparkSession, unit_path: str, lookup_path: str) -> DataFrame:
+    """Write unit rows per (crash, unit, make), partitioned by crash-id block, and read it back."""
+    unit = read_extract(spark, unit_path, "crash_unit")
+    lookup = keyed_counts(unit, UNIT_KEY, [MAKE], "_units").withColumn(BUCKET, key_block("CRASH_ID", CRASH_BLOCK)())
+    lookup.write.mode("overwrite").partitionBy(BUCKET).parquet(lookup_path)
+    return spark.read.parquet(lookup_path)
+
+
+def speed_charges_by_make_from_lookup(charge: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Like :func:`speed_charges_by_make`, reading only the lookup blocks the charges touch."""
+    charges = keyed_counts(charge.where(is_speed_charge()), UNIT_KEY, name="_charges").withColumn(
+        BUCKET, key_block("CRASH_ID", CRASH_BLOCK)()
+    )
+    touched = lookup.join(charges.select(BUCKET).distinct(), BUCKET, "left_semi")
+    return (
+        touched.join(charges, [*UNIT_KEY, BUCKET])
+        .groupBy(MAKE)
+        .agg(F.sum(F.col("_units") * F.col("_charges")).cast("long").alias("speed_charges"))
+    )
+
+
+def _store_batch_counts(lookup_path: str, output: str) -> BatchWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
-        unit = read_extract(batch.sparkSession, unit_path, "crash_unit")
-        speed_charges_by_make(batch, unit).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        lookup = batch.sparkSession.read.parquet(lookup_path)
+        counts = speed_charges_by_make_from_lookup(batch, lookup)
+        counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     return write
 
@@ -46,15 +73,18 @@ def _store_batch_counts(unit_path: str, output: str) -> BatchWriter:
 def start_speeding_charges_by_make(
     spark: SparkSession,
     charge_source: str,
-    unit_path: str,
+    lookup_path: str,
     checkpoint: str,
     output: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Count speed charges arriving at ``charge_source`` per make of the units at ``unit_path``."""
+    """Count speed charges arriving at ``charge_source`` per make, using the unit lookup.
+
+    Build the lookup with :func:`build_unit_lookup` first.
+    """
     charges = stream_extract(spark, charge_source, "crash_charge", max_files_per_trigger)
-    writer = charges.writeStream.outputMode("append").foreachBatch(_store_batch_counts(unit_path, output))
+    writer = charges.writeStream.outputMode("append").foreachBatch(_store_batch_counts(lookup_path, output))
     return start(writer, checkpoint, trigger)
 
 
@@ -71,11 +101,12 @@ def read_speeding_charges_by_make(spark: SparkSession, output: str) -> DataFrame
 def stream_speeding_charges_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the charge extract of ``data_dir`` against its unit extract; return the counts."""
     work = new_work_dir(spark, "stream_speeding_charges_by_make")
+    build_unit_lookup(spark, extract_files(data_dir, "crash_unit"), f"{work}/unit_lookup")
     run_to_completion(
         start_speeding_charges_by_make(
             spark,
             extract_files(data_dir, "crash_charge"),
-            extract_files(data_dir, "crash_unit"),
+            f"{work}/unit_lookup",
             f"{work}/checkpoint",
             f"{work}/result",
         )

@@ -93,9 +93,10 @@ def test_alcohol_zip_counts(spark, x):
 
 def test_speeding_charges_by_make(spark, x):
     files, land = _staged("crash_charge")
-    unit_path = os.path.join(SOURCE, "crash_unit.parquet")
+    lookup = os.path.join(tempfile.mkdtemp(), "lookup")
+    s_speeding.build_unit_lookup(spark, os.path.join(SOURCE, "crash_unit.parquet"), lookup)
     out = _run_in_two_goes(
-        lambda src, ck, o, **k: s_speeding.start_speeding_charges_by_make(spark, src, unit_path, ck, o, **k),
+        lambda src, ck, o, **k: s_speeding.start_speeding_charges_by_make(spark, src, lookup, ck, o, **k),
         files,
         land,
         tempfile.mkdtemp(),
