@@ -35,17 +35,23 @@ def extract_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
 def conform(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select the required columns of ``table`` by name and cast them to their types.
 
-    Column names are matched exactly. Casting a column that already has the right type is a
+    Names match as Spark resolves them (case-insensitively unless the session sets
+    ``spark.sql.caseSensitive``). Casting a column that already has the right type is a
     no-op that the optimizer removes, so Parquet input keeps its pushdown and pruning.
     Columns named in ``keep`` are passed through after the required ones.
     """
-    present = set(df.columns)
-    missing = [name for name, _ in TABLE_COLUMNS[table] if name not in present]
+    case_sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+
+    def norm(name: str) -> str:
+        return name if case_sensitive else name.upper()
+
+    present = {norm(field.name): field for field in df.schema.fields}
+    missing = [name for name, _ in TABLE_COLUMNS[table] if norm(name) not in present]
     if missing:
         raise MissingColumnError(f"{table} lacks required column(s): {', '.join(missing)}")
     return df.select(
         *[
-            (F.col(name) if df.schema[name].dataType == dtype else F.col(name).cast(dtype)).alias(name)
+            (F.col(name) if present[norm(name)].dataType == dtype else F.col(name).cast(dtype)).alias(name)
             for name, dtype in TABLE_COLUMNS[table]
         ],
         *keep,

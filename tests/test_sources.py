@@ -59,3 +59,13 @@ def test_zip_keeps_leading_zeros_and_placeholders(spark):
     values = {r[0] for r in x.person.select("DRVR_ZIP").distinct().collect()}
     assert any(v is not None and v.startswith("0") for v in values)
     assert dict(x.person.dtypes)["DRVR_ZIP"] == "string"
+
+
+def test_names_match_case_insensitively(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "crash_damage.parquet"))
+    lower = src.select(*[F.col(c).alias(c.lower()) for c in src.columns])
+    path = os.path.join(scratch, "damage")
+    lower.write.parquet(path)
+    df = read_extract(spark, path, "crash_damage")
+    assert df.columns == ["CRASH_ID", "DAMAGED_PROPERTY"]
+    assert df.count() == src.count()
