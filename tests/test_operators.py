@@ -80,3 +80,13 @@ def test_latest_versions(spark):
     df = spark.createDataFrame([(1, "old", 1), (1, "new", 5), (2, "only", 3), (1, "mid", 2)], "k long, v string, o long")
     got = sorted((r.k, r.v, r.reports) for r in latest_versions(df, ["k"], "o").collect())
     assert got == [(1, "new", 3), (2, "only", 1)]
+
+
+def test_keep_values_join_fallback_matches_in_list(spark):
+    from crashlens.operators.ranking import keep_values
+
+    df = spark.createDataFrame([("a",), ("b",), ("c",), (None,), ("a",)], "c string")
+    values = spark.createDataFrame([("a",), (None,)], "c string")
+    listed = sorted((r.c for r in keep_values(df, "c", values).collect()), key=repr)
+    joined = sorted((r.c for r in keep_values(df, "c", values, max_listed=1).collect()), key=repr)
+    assert listed == joined == sorted(["a", "a", None], key=repr)
