@@ -87,9 +87,10 @@ def tiny_tables() -> dict[str, list[dict]]:
     return {"crash_unit": units, "crash_person": persons, "crash_charge": charges, "crash_damage": damages}
 
 
-def write_tiny(directory: str) -> str:
-    """Write the tiny delivery as Parquet files named like real extracts."""
+def write_tiny(directory: str, empty: bool = False) -> str:
+    """Write the tiny delivery (or an empty one) as Parquet files named like real extracts."""
     for table, rows in tiny_tables().items():
+        rows = [] if empty else rows
         schema = pa.schema([(name, _ARROW[type(dtype).__name__]) for name, dtype in TABLE_COLUMNS[table]])
         pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(directory, f"{table}.parquet"))
     return directory
