@@ -1,7 +1,8 @@
 """Command-line entry for scheduled runs: ``python -m crashlens <command> ...``.
 
 Commands read a delivery folder holding ``crash_unit``, ``crash_person``, ``crash_charge``
-and ``crash_damage`` (Parquet, or CSV with ``--format csv``) and write their tables under
+and ``crash_damage`` (Parquet, or CSV with ``--format csv``; ``report`` and ``summary`` also
+read the original CSV file names with ``--original-names``) and write their tables under
 the output folder given. Under ``spark-submit`` the cluster supplies the master and
 resources; the command only applies the adaptive-execution settings of
 :mod:`crashlens.settings`.
@@ -16,11 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import intake, profiles, report
 from crashlens.settings import apply_adaptive_settings
-from crashlens.sources.extracts import load_extracts
+from crashlens.sources.extracts import DELIVERY_CSV_NAMES, load_extracts
+
+
+def _extracts(spark: SparkSession, args: argparse.Namespace):
+    names = DELIVERY_CSV_NAMES if args.original_names else None
+    return load_extracts(spark, args.data_dir, "csv" if args.original_names else args.format, names)
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    x = load_extracts(spark, args.data_dir, args.format)
+    x = _extracts(spark, args)
     profiles.crash_summary(x.unit, x.person, x.charge, x.damage).write.mode("overwrite").parquet(args.output_dir)
     return spark.read.parquet(args.output_dir).groupBy().count()
 
@@ -29,9 +35,7 @@ COMMANDS = {
     "load": lambda spark, a: intake.load_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
     "dedup": lambda spark, a: intake.dedup_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
     "validate": lambda spark, a: intake.validate_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
-    "report": lambda spark, a: report.write_analysis_report(
-        spark, load_extracts(spark, a.data_dir, a.format), a.output_dir
-    ),
+    "report": lambda spark, a: report.write_analysis_report(spark, _extracts(spark, a), a.output_dir),
     "summary": _summary,
 }
 
@@ -42,6 +46,11 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("data_dir", help="folder holding the four crash extracts")
     parser.add_argument("output_dir", help="folder for the job's tables (quarantine for validate)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="extract file format")
+    parser.add_argument(
+        "--original-names",
+        action="store_true",
+        help="read the CSV files Units_use.csv, Primary_Person_use.csv, Charges_use.csv, Damages_use.csv",
+    )
     parser.add_argument("--input-bytes", type=int, default=None, help="input size, to size shuffle partitions")
     return parser.parse_args(argv)
 

@@ -11,6 +11,7 @@ an empty unquoted field is NULL and a quoted empty field (``""``) is the empty s
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,19 @@ class MissingColumnError(ValueError):
     """An extract lacks a column the analyses need."""
 
 
-def extract_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
-    """Location of one extract inside a folder: ``<data_dir>/<table>.<fmt>``."""
-    return os.path.join(data_dir, f"{table}.{fmt}")
+# File names of the four extracts in the CSV deliveries the original analysis jobs read.
+DELIVERY_CSV_NAMES = {
+    "crash_person": "Primary_Person_use.csv",
+    "crash_unit": "Units_use.csv",
+    "crash_charge": "Charges_use.csv",
+    "crash_damage": "Damages_use.csv",
+}
+
+
+def extract_path(data_dir: str, table: str, fmt: str = "parquet", file_names: Mapping[str, str] | None = None) -> str:
+    """Location of one extract inside a folder: ``<data_dir>/<table>.<fmt>`` unless named otherwise."""
+    name = file_names[table] if file_names else f"{table}.{fmt}"
+    return os.path.join(data_dir, name)
 
 
 def conform(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -97,9 +108,14 @@ class CrashExtracts:
         }[name]
 
 
-def load_extracts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> CrashExtracts:
-    """Read all four extracts from ``data_dir``, named ``<table>.<fmt>``."""
-    tables = {t: read_extract(spark, extract_path(data_dir, t, fmt), t, fmt) for t in TABLE_NAMES}
+def load_extracts(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", file_names: Mapping[str, str] | None = None
+) -> CrashExtracts:
+    """Read all four extracts from ``data_dir``, named ``<table>.<fmt>`` or by ``file_names``.
+
+    Pass ``fmt="csv", file_names=DELIVERY_CSV_NAMES`` for a folder of the original CSV files.
+    """
+    tables = {t: read_extract(spark, extract_path(data_dir, t, fmt, file_names), t, fmt) for t in TABLE_NAMES}
     return CrashExtracts(
         unit=tables["crash_unit"],
         person=tables["crash_person"],

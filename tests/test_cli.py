@@ -21,3 +21,16 @@ def test_summary_command(spark, scratch):
 def test_shuffle_partitions_scale_with_input():
     assert shuffle_partitions_for(10) == 200
     assert shuffle_partitions_for(100 * 1024**4) == 409600
+
+
+def test_report_on_original_csv_names(spark, scratch):
+    from crashlens.sources.extracts import DELIVERY_CSV_NAMES, load_extracts
+
+    x = load_extracts(spark, data_dir("sf0.001"))
+    delivery = os.path.join(scratch, "delivery")
+    for table, name in DELIVERY_CSV_NAMES.items():
+        x.table(table).write.option("header", True).option("escape", '"').csv(os.path.join(delivery, name))
+    result = cli.main(["report", delivery, os.path.join(scratch, "out"), "--original-names"])
+    assert result.count() == 16
+    written = load_extracts(spark, delivery, "csv", DELIVERY_CSV_NAMES)
+    assert written.unit.count() == x.unit.count()
