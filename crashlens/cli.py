@@ -3,7 +3,10 @@
 Commands read a delivery folder holding ``crash_unit``, ``crash_person``, ``crash_charge``
 and ``crash_damage`` (Parquet, or CSV with ``--format csv``; ``report`` and ``summary`` also
 read the original CSV file names with ``--original-names``) and write their tables under
-the output folder given. Under ``spark-submit`` the cluster supplies the master and
+the output folder given. ``stream-summary`` instead reads a landing folder with one
+subfolder per table, where Parquet files keep arriving, and brings the summary table under
+the output folder up to date with every file landed so far; run it on a schedule and it
+resumes from its checkpoint each time. Under ``spark-submit`` the cluster supplies the master and
 resources; the command only applies the adaptive-execution settings of
 :mod:`crashlens.settings`.
 """
@@ -16,8 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import intake, profiles, report
+from crashlens.schemas import TABLE_NAMES
 from crashlens.settings import apply_adaptive_settings
 from crashlens.sources.extracts import DELIVERY_CSV_NAMES, load_extracts
+from crashlens.streaming.runner import prefer_rocksdb_state, run_to_completion
+from crashlens.streaming.summary import start_crash_summary_upsert
+from crashlens.streaming.upsert import read_upserted
 
 
 def _extracts(spark: SparkSession, args: argparse.Namespace):
@@ -31,12 +38,22 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.output_dir).groupBy().count()
 
 
+def _stream_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the summary table up to date with every file landed so far, then stop."""
+    prefer_rocksdb_state(spark)
+    sources = {t: f"{args.data_dir}/{t}" for t in TABLE_NAMES}
+    table = f"{args.output_dir}/summary"
+    run_to_completion(start_crash_summary_upsert(spark, sources, f"{args.output_dir}/checkpoint", table))
+    return read_upserted(spark, table).groupBy().count()
+
+
 COMMANDS = {
     "load": lambda spark, a: intake.load_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
     "dedup": lambda spark, a: intake.dedup_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
     "validate": lambda spark, a: intake.validate_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
     "report": lambda spark, a: report.write_analysis_report(spark, _extracts(spark, a), a.output_dir),
     "summary": _summary,
+    "stream-summary": _stream_summary,
 }
 
 

@@ -34,3 +34,27 @@ def test_report_on_original_csv_names(spark, scratch):
     assert result.count() == 16
     written = load_extracts(spark, delivery, "csv", DELIVERY_CSV_NAMES)
     assert written.unit.count() == x.unit.count()
+
+
+def test_stream_summary_catches_up_in_two_runs(spark, scratch):
+    import pyarrow.parquet as pq
+
+    from crashlens.plans import profiles
+    from crashlens.sources.extracts import load_extracts
+
+    landing = os.path.join(scratch, "landing")
+    source = data_dir("sf0.001")
+    halves = {}
+    for table in ("crash_unit", "crash_person", "crash_charge", "crash_damage"):
+        rows = pq.read_table(os.path.join(source, f"{table}.parquet"))
+        os.makedirs(os.path.join(landing, table))
+        half = rows.num_rows // 2
+        halves[table] = (rows.slice(0, half), rows.slice(half))
+        pq.write_table(halves[table][0], os.path.join(landing, table, "part-0.parquet"))
+    out = os.path.join(scratch, "out")
+    cli.main(["stream-summary", landing, out])
+    for table, (_, second) in halves.items():
+        pq.write_table(second, os.path.join(landing, table, "part-1.parquet"))
+    crashes = cli.main(["stream-summary", landing, out]).first()[0]
+    x = load_extracts(spark, source)
+    assert crashes == profiles.crash_summary(x.unit, x.person, x.charge, x.damage).count()
