@@ -8,8 +8,6 @@ DataFrame read back from what it wrote, so the figures describe the stored table
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,58 +86,69 @@ def crash_extract_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_crash_extracts(spark, data_dir, new_work_dir(spark, "crash_extract_dedup"))
 
 
-def validation_rules(x: CrashExtracts) -> list[tuple[str, str, DataFrame, Callable[[DataFrame], DataFrame]]]:
-    """The checks the analyses rely on: (table, rule, offending rows, how to count them)."""
-
-    def rows(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations"))
-
-    def copies(df: DataFrame) -> DataFrame:
-        return df.agg(F.coalesce(F.sum("extra_copies"), F.lit(0)).cast("long").alias("violations"))
-
-    def keys(key: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
-        return lambda df: df.select(*key).distinct().agg(F.count(F.lit(1)).alias("violations"))
-
+def validation_rules(x: CrashExtracts) -> list[tuple[str, str, DataFrame]]:
+    """The checks the analyses rely on, as (table, rule, offending rows)."""
     unit_keys = x.unit.select(*UNIT_KEY).distinct()
     unit_crashes = x.unit.select("CRASH_ID").distinct()
     bad_scale = F.lit(False)
     for scale in ("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"):
         bad_scale = bad_scale | (F.col(scale).startswith(DAMAGED_PREFIX) & damage_level(scale).isNull())
-    rules = [(t, "exact_repeat", repeated_rows(x.table(t)), copies) for t in TABLE_NAMES]
+    rules = [(t, "exact_repeat", repeated_rows(x.table(t))) for t in TABLE_NAMES]
     rules += [
-        ("crash_unit", "key_conflict", conflicting_keys(x.unit, UNIT_KEY), keys(UNIT_KEY)),
-        ("crash_person", "key_conflict", conflicting_keys(x.person, PERSON_KEY), keys(PERSON_KEY)),
-        ("crash_person", "orphan", x.person.join(unit_keys, list(UNIT_KEY), "left_anti"), rows),
-        ("crash_charge", "orphan", x.charge.join(unit_keys, list(UNIT_KEY), "left_anti"), rows),
-        ("crash_damage", "orphan", x.damage.join(unit_crashes, "CRASH_ID", "left_anti"), rows),
-        ("crash_unit", "bad_damage_scale", x.unit.where(bad_scale), rows),
-        ("crash_person", "bad_zip", x.person.where(F.col("DRVR_ZIP").isNotNull() & ~is_five_digit_zip()), rows),
+        ("crash_unit", "key_conflict", conflicting_keys(x.unit, UNIT_KEY)),
+        ("crash_person", "key_conflict", conflicting_keys(x.person, PERSON_KEY)),
+        ("crash_person", "orphan", x.person.join(unit_keys, list(UNIT_KEY), "left_anti")),
+        ("crash_charge", "orphan", x.charge.join(unit_keys, list(UNIT_KEY), "left_anti")),
+        ("crash_damage", "orphan", x.damage.join(unit_crashes, "CRASH_ID", "left_anti")),
+        ("crash_unit", "bad_damage_scale", x.unit.where(bad_scale)),
+        ("crash_person", "bad_zip", x.person.where(F.col("DRVR_ZIP").isNotNull() & ~is_five_digit_zip())),
     ]
     return rules
 
 
+def _quarantine_rows(table: str, rule: str, offending: DataFrame) -> DataFrame:
+    """Offending rows in the common quarantine layout: keys, copies and the row as JSON."""
+    present = set(offending.columns)
+    record = [c for c in offending.columns if c != "extra_copies"]
+    return offending.select(
+        F.lit(table).alias("table_name"),
+        F.lit(rule).alias("rule"),
+        *[(F.col(k) if k in present else F.lit(None)).cast("long").alias(k) for k in PERSON_KEY],
+        (F.col("extra_copies") if "extra_copies" in present else F.lit(None)).cast("long").alias("extra_copies"),
+        F.to_json(F.struct(*record), {"ignoreNullFields": "false"}).alias("record"),
+    )
+
+
 def validate_crash_extracts(
     spark: SparkSession, data_dir: str, quarantine_dir: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Count rule violations per (table, rule) and write the offending rows to quarantine.
 
-    Offending rows go to ``<quarantine_dir>/<table>/<rule>`` with ``table_name`` and ``rule``
-    columns added; the input tables are left unchanged. Exact repeats are written once with
-    their number of extra copies. ``violations`` counts surplus copies, conflicting keys, or
-    offending rows, per rule.
+    All offending rows go, in one job, to one Parquet dataset at ``quarantine_dir``
+    partitioned by ``table_name`` and ``rule``, with their key columns and the whole row as a
+    JSON ``record``; the input tables are left unchanged. Exact repeats are written once with
+    their number of extra copies. ``violations`` counts surplus copies (exact_repeat),
+    conflicting keys (key_conflict) or offending rows (other rules); every rule gets a row,
+    0 when nothing breaks it.
     """
-    x = load_extracts(spark, data_dir, fmt)
-    reports = []
-    for table, rule, offending, count in validation_rules(x):
-        target = f"{quarantine_dir}/{table}/{rule}"
-        tagged = offending.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), *offending.columns)
-        tagged.write.mode("overwrite").parquet(target)
-        reports.append(
-            count(spark.read.parquet(target)).select(
-                F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("long")
-            )
-        )
-    return _union_all(reports)
+    rules = validation_rules(load_extracts(spark, data_dir, fmt))
+    offending = _union_all([_quarantine_rows(t, r, rows) for t, r, rows in rules])
+    offending.write.mode("overwrite").partitionBy("table_name", "rule").parquet(quarantine_dir)
+    stored = spark.read.parquet(quarantine_dir)
+    counted = stored.groupBy("table_name", "rule").agg(
+        F.sum("extra_copies").alias("_copies"),
+        F.count_distinct(F.struct(*PERSON_KEY)).alias("_keys"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    violations = (
+        F.when(F.col("rule") == "exact_repeat", F.col("_copies"))
+        .when(F.col("rule") == "key_conflict", F.col("_keys"))
+        .otherwise(F.col("_rows"))
+    )
+    every_rule = spark.createDataFrame([(t, r) for t, r, _ in rules], "table_name string, rule string")
+    return every_rule.join(counted, ["table_name", "rule"], "left").select(
+        "table_name", "rule", F.coalesce(violations, F.lit(0)).cast("long").alias("violations")
+    )
 
 
 def crash_extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:

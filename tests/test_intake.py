@@ -35,9 +35,10 @@ def test_validation_counts_and_quarantine(spark, scratch):
         quarantine = tempfile.mkdtemp(dir=scratch)
         report = intake.validate_crash_extracts(spark, directory, quarantine)
         assert_same_rows(report, duck(intake.CRASH_EXTRACT_VALIDATION_SQL, directory))
-    orphans = spark.read.parquet(os.path.join(quarantine, "crash_person", "orphan"))
-    assert {r.rule for r in orphans.select("rule").distinct().collect()} <= {"orphan"}
-    assert orphans.count() == 1
+    stored = spark.read.parquet(quarantine)
+    orphans = stored.where("table_name = 'crash_person' AND rule = 'orphan'").collect()
+    assert [(r.CRASH_ID, r.UNIT_NBR, r.PRSN_NBR) for r in orphans] == [(9, 1, 1)]
+    assert '"PRSN_DEATH_TIME":""' in orphans[0].record
 
 
 def test_amendment_merge_takes_latest_arrival(spark, scratch):
