@@ -55,7 +55,7 @@ def load_crash_extracts(
 
 
 def crash_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the extracts of ``data_dir`` into a fresh folder and report rows per table."""
+    """Rows written per extract when loading them by column name into typed tables."""
     return load_crash_extracts(spark, data_dir, new_work_dir(spark, "crash_extract_load"))
 
 
@@ -82,7 +82,7 @@ def dedup_crash_extracts(spark: SparkSession, data_dir: str, output_dir: str, fm
 
 
 def crash_extract_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicate the extracts of ``data_dir`` into a fresh folder and report the counts."""
+    """Rows before and after removing exact repeats, per extract, with the de-duplicated tables stored."""
     return dedup_crash_extracts(spark, data_dir, new_work_dir(spark, "crash_extract_dedup"))
 
 
@@ -152,7 +152,7 @@ def validate_crash_extracts(
 
 
 def crash_extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the extracts of ``data_dir``, quarantining offending rows in a fresh folder."""
+    """Violations per (extract, rule) of the rules the analyses rely on, offending rows quarantined."""
     return validate_crash_extracts(spark, data_dir, new_work_dir(spark, "crash_extract_validation"))
 
 
@@ -166,7 +166,7 @@ def person_amendment_merge(person_with_arrival: DataFrame) -> DataFrame:
 
 
 def person_amendment_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge amended person reports of the person extract in ``data_dir``."""
+    """The current version of each person (latest-arrived report per person key), with its report count."""
     people = read_extract_with_arrival(spark, extract_path(data_dir, "crash_person"), "crash_person")
     return person_amendment_merge(people)
 
@@ -178,7 +178,7 @@ def placeholder_counts(unit: DataFrame, person: DataFrame, charge: DataFrame, da
 
 
 def placeholder_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile placeholders in the extracts of ``data_dir``."""
+    """Per text column of the four extracts: NULL, blank and placeholder counts."""
     x = load_extracts(spark, data_dir)
     return placeholder_counts(x.unit, x.person, x.charge, x.damage)
 

@@ -20,6 +20,7 @@ def on_extracts(analysis: Callable[..., DataFrame], *tables: str, fmt: str = "pa
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return analysis(*[read_table(spark, data_dir, t, fmt) for t in tables])
 
+    job.__module__ = analysis.__module__
     job.__name__ = f"{analysis.__name__}_job"
     job.__qualname__ = job.__name__
     job.__doc__ = f"Read {', '.join(tables)} from a folder and run {analysis.__name__}.\n\n{analysis.__doc__ or ''}"

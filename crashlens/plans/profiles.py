@@ -65,7 +65,7 @@ def crash_summary(unit: DataFrame, person: DataFrame, charge: DataFrame, damage:
 
 
 def crash_summary_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the crash summary of the extracts in ``data_dir`` as a Parquet table and read it back.
+    """One row per crash with its rows per extract, deaths, injuries and speeding flag, stored as a table.
 
     Without ``output_path`` the table goes to a fresh folder under the checkpoint root.
     """

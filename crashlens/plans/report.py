@@ -92,5 +92,5 @@ def write_analysis_report(spark: SparkSession, extracts: CrashExtracts, output_d
 
 
 def crash_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full report on the extracts in ``data_dir``, storing results in a fresh folder."""
+    """Every analysis in both forms, stored as tables; one row per result with its row count and path."""
     return write_analysis_report(spark, load_extracts(spark, data_dir), new_work_dir(spark, "crash_analysis_report"))

@@ -43,7 +43,7 @@ def start_alcohol_zip_counts(
 
 
 def stream_alcohol_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the person extract of ``data_dir`` and return the per-ZIP table."""
+    """Alcohol-positive person rows per driver ZIP, kept current as person rows stream in."""
     prefer_rocksdb_state(spark)
     work = new_work_dir(spark, "stream_alcohol_zip_counts")
     run_to_completion(

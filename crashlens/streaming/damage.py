@@ -73,7 +73,7 @@ def start_severe_insured_units(
 
 
 def stream_damage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the damage extract of ``data_dir`` through de-duplication; return the written table."""
+    """Each distinct damaged-property row, written once as the damage extract streams in."""
     prefer_rocksdb_state(spark)
     work = new_work_dir(spark, "stream_damage_dedup")
     run_to_completion(
@@ -83,7 +83,7 @@ def stream_damage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_severe_insured_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the unit extract of ``data_dir`` through the severity filter; return the written table."""
+    """Insured, severely damaged unit rows, appended as unit rows stream in."""
     work = new_work_dir(spark, "stream_severe_insured_units")
     run_to_completion(
         start_severe_insured_units(

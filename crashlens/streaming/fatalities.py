@@ -83,7 +83,7 @@ def start_male_fatality_crashes(
 
 
 def stream_male_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the person extract of ``data_dir`` through the count and return the latest result."""
+    """Dead-male person rows, counted as the person extract streams in; the latest one-row result."""
     work = new_work_dir(spark, "stream_male_fatalities")
     run_to_completion(
         start_male_fatalities(spark, extract_files(data_dir, "crash_person"), f"{work}/checkpoint", f"{work}/result")
@@ -92,7 +92,7 @@ def stream_male_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_male_fatality_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the person extract of ``data_dir`` through the crash count and return the result."""
+    """Distinct crashes with a dead male, kept current as person rows stream in; one row."""
     prefer_rocksdb_state(spark)
     work = new_work_dir(spark, "stream_male_fatality_crashes")
     run_to_completion(

@@ -99,7 +99,7 @@ def read_speeding_charges_by_make(spark: SparkSession, output: str) -> DataFrame
 
 
 def stream_speeding_charges_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the charge extract of ``data_dir`` against its unit extract; return the counts."""
+    """Speed-offence charges per vehicle make, counted as charge rows stream in."""
     work = new_work_dir(spark, "stream_speeding_charges_by_make")
     build_unit_lookup(spark, extract_files(data_dir, "crash_unit"), f"{work}/unit_lookup")
     run_to_completion(

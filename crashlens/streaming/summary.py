@@ -45,7 +45,7 @@ def start_crash_summary_upsert(
 
 
 def stream_crash_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the four extracts of ``data_dir`` into the summary table and return it."""
+    """The per-crash summary table, upserted as rows of all four extracts stream in."""
     prefer_rocksdb_state(spark)
     work = new_work_dir(spark, "stream_crash_summary_upsert")
     sources = {t: extract_files(data_dir, t) for t in ("crash_unit", "crash_person", "crash_charge", "crash_damage")}
