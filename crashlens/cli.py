@@ -1,14 +1,13 @@
 """Command-line entry for scheduled runs: ``python -m crashlens <command> ...``.
 
-Commands read a delivery folder holding ``crash_unit``, ``crash_person``, ``crash_charge``
-and ``crash_damage`` (Parquet, or CSV with ``--format csv``; ``report`` and ``summary`` also
-read the original CSV file names with ``--original-names``) and write their tables under
-the output folder given. ``stream-summary`` instead reads a landing folder with one
-subfolder per table, where Parquet files keep arriving, and brings the summary table under
-the output folder up to date with every file landed so far; run it on a schedule and it
-resumes from its checkpoint each time. Under ``spark-submit`` the cluster supplies the master and
-resources; the command only applies the adaptive-execution settings of
-:mod:`crashlens.settings`.
+Batch commands read a delivery folder holding ``crash_unit``, ``crash_person``,
+``crash_charge`` and ``crash_damage`` (Parquet, CSV with ``--format csv``, or the original
+CSV file names with ``--original-names``) and write their tables under the output folder
+given. ``stream-summary`` instead reads a landing folder with one subfolder per table, where
+Parquet files keep arriving, and brings the summary table under the output folder up to date
+with every file landed so far; run it on a schedule and it resumes from its checkpoint. Under
+``spark-submit`` the cluster supplies the master and resources; each command only applies
+the adaptive-execution settings of :mod:`crashlens.settings`.
 """
 
 from __future__ import annotations
@@ -27,9 +26,13 @@ from crashlens.streaming.summary import start_crash_summary_upsert
 from crashlens.streaming.upsert import read_upserted
 
 
+def _source(args: argparse.Namespace) -> tuple[str, dict | None]:
+    """File format and file names of the delivery."""
+    return ("csv", DELIVERY_CSV_NAMES) if args.original_names else (args.format, None)
+
+
 def _extracts(spark: SparkSession, args: argparse.Namespace):
-    names = DELIVERY_CSV_NAMES if args.original_names else None
-    return load_extracts(spark, args.data_dir, "csv" if args.original_names else args.format, names)
+    return load_extracts(spark, args.data_dir, *_source(args))
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -48,9 +51,9 @@ def _stream_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 COMMANDS = {
-    "load": lambda spark, a: intake.load_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
-    "dedup": lambda spark, a: intake.dedup_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
-    "validate": lambda spark, a: intake.validate_crash_extracts(spark, a.data_dir, a.output_dir, a.format),
+    "load": lambda spark, a: intake.load_crash_extracts(spark, a.data_dir, a.output_dir, *_source(a)),
+    "dedup": lambda spark, a: intake.dedup_crash_extracts(spark, a.data_dir, a.output_dir, *_source(a)),
+    "validate": lambda spark, a: intake.validate_crash_extracts(spark, a.data_dir, a.output_dir, *_source(a)),
     "report": lambda spark, a: report.write_analysis_report(spark, _extracts(spark, a), a.output_dir),
     "summary": _summary,
     "stream-summary": _stream_summary,

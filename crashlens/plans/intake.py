@@ -8,6 +8,8 @@ DataFrame read back from what it wrote, so the figures describe the stored table
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from crashlens.sources.extracts import (
     CrashExtracts,
     extract_path,
     load_extracts,
+    read_extract,
     read_extract_with_arrival,
-    read_table,
 )
 from crashlens.workspace import new_work_dir
 
@@ -38,7 +40,11 @@ def _row_count(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def load_crash_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str, fmt: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    fmt: str = "parquet",
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the four raw extracts by column name into typed Parquet tables under ``output_dir``.
 
@@ -49,7 +55,9 @@ def load_crash_extracts(
     reports = []
     for table in TABLE_NAMES:
         target = f"{output_dir}/{table}"
-        read_table(spark, data_dir, table, fmt).write.mode("overwrite").parquet(target)
+        read_extract(spark, extract_path(data_dir, table, fmt, file_names), table, fmt).write.mode(
+            "overwrite"
+        ).parquet(target)
         reports.append(_row_count(spark, target, "rows").select(F.lit(table).alias("table_name"), "rows"))
     return _union_all(reports)
 
@@ -59,13 +67,19 @@ def crash_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_crash_extracts(spark, data_dir, new_work_dir(spark, "crash_extract_load"))
 
 
-def dedup_crash_extracts(spark: SparkSession, data_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
+def dedup_crash_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    fmt: str = "parquet",
+    file_names: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Write each extract with exact repeated rows removed; report rows before and after.
 
     Rows equal in every column (NULLs equal) are repeats; rows that differ anywhere, such as
     amended person reports, all stay. Repeats collapse in each task before the shuffle.
     """
-    x = load_extracts(spark, data_dir, fmt)
+    x = load_extracts(spark, data_dir, fmt, file_names)
     reports = []
     for table in TABLE_NAMES:
         target = f"{output_dir}/{table}"
@@ -120,7 +134,11 @@ def _quarantine_rows(table: str, rule: str, offending: DataFrame) -> DataFrame:
 
 
 def validate_crash_extracts(
-    spark: SparkSession, data_dir: str, quarantine_dir: str, fmt: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    quarantine_dir: str,
+    fmt: str = "parquet",
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Count rule violations per (table, rule) and write the offending rows to quarantine.
 
@@ -131,7 +149,7 @@ def validate_crash_extracts(
     conflicting keys (key_conflict) or offending rows (other rules); every rule gets a row,
     0 when nothing breaks it.
     """
-    rules = validation_rules(load_extracts(spark, data_dir, fmt))
+    rules = validation_rules(load_extracts(spark, data_dir, fmt, file_names))
     offending = _union_all([_quarantine_rows(t, r, rows) for t, r, rows in rules])
     offending.write.mode("overwrite").partitionBy("table_name", "rule").parquet(quarantine_dir)
     stored = spark.read.parquet(quarantine_dir)

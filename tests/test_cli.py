@@ -34,6 +34,9 @@ def test_report_on_original_csv_names(spark, scratch):
     assert result.count() == 16
     written = load_extracts(spark, delivery, "csv", DELIVERY_CSV_NAMES)
     assert written.unit.count() == x.unit.count()
+    typed = os.path.join(scratch, "typed")
+    loaded = {r.table_name: r.rows for r in cli.main(["load", delivery, typed, "--original-names"]).collect()}
+    assert loaded["crash_unit"] == x.unit.count()
 
 
 def test_stream_summary_catches_up_in_two_runs(spark, scratch):
