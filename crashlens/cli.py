@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import intake, profiles, report
 from crashlens.schemas import TABLE_NAMES
 from crashlens.settings import apply_adaptive_settings
-from crashlens.sources.extracts import DELIVERY_CSV_NAMES, load_extracts
+from crashlens.sources.extracts import DELIVERY_CSV_NAMES, extract_path, load_extracts, read_extract_with_arrival
 from crashlens.streaming.runner import prefer_rocksdb_state, run_to_completion
 from crashlens.streaming.summary import start_crash_summary_upsert
 from crashlens.streaming.upsert import read_upserted
@@ -41,6 +41,15 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.output_dir).groupBy().count()
 
 
+def _merge_persons(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the current version of every person and report how many keys had amendments."""
+    fmt, names = _source(args)
+    people = read_extract_with_arrival(spark, extract_path(args.data_dir, "crash_person", fmt, names), "crash_person", fmt)
+    intake.person_amendment_merge(people).write.mode("overwrite").parquet(args.output_dir)
+    merged = spark.read.parquet(args.output_dir)
+    return merged.groupBy((merged.reports > 1).alias("amended")).count()
+
+
 def _stream_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring the summary table up to date with every file landed so far, then stop."""
     prefer_rocksdb_state(spark)
@@ -56,6 +65,7 @@ COMMANDS = {
     "validate": lambda spark, a: intake.validate_crash_extracts(spark, a.data_dir, a.output_dir, *_source(a)),
     "report": lambda spark, a: report.write_analysis_report(spark, _extracts(spark, a), a.output_dir),
     "summary": _summary,
+    "merge-persons": _merge_persons,
     "stream-summary": _stream_summary,
 }
 

@@ -61,3 +61,11 @@ def test_stream_summary_catches_up_in_two_runs(spark, scratch):
     crashes = cli.main(["stream-summary", landing, out]).first()[0]
     x = load_extracts(spark, source)
     assert crashes == profiles.crash_summary(x.unit, x.person, x.charge, x.damage).count()
+
+
+def test_merge_persons_command(spark, scratch):
+    out = os.path.join(scratch, "persons")
+    counts = {r.amended: r["count"] for r in cli.main(["merge-persons", data_dir("odd"), out]).collect()}
+    assert counts.get(True, 0) > 0
+    merged = spark.read.parquet(out)
+    assert merged.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR").distinct().count() == merged.count()
