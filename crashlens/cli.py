@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import intake, profiles, report
 from crashlens.schemas import TABLE_NAMES
 from crashlens.settings import apply_adaptive_settings
-from crashlens.sources.extracts import DELIVERY_CSV_NAMES, extract_path, load_extracts, read_extract_with_arrival
+from crashlens.sources.extracts import (
+    DELIVERY_CSV_NAMES,
+    extract_path,
+    load_extracts,
+    read_extract_with_arrival,
+)
 from crashlens.streaming.runner import prefer_rocksdb_state, run_to_completion
 from crashlens.streaming.summary import start_crash_summary_upsert
 from crashlens.streaming.upsert import read_upserted
@@ -44,7 +49,8 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge_persons(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the current version of every person and report how many keys had amendments."""
     fmt, names = _source(args)
-    people = read_extract_with_arrival(spark, extract_path(args.data_dir, "crash_person", fmt, names), "crash_person", fmt)
+    path = extract_path(args.data_dir, "crash_person", fmt, names)
+    people = read_extract_with_arrival(spark, path, "crash_person", fmt)
     intake.person_amendment_merge(people).write.mode("overwrite").parquet(args.output_dir)
     merged = spark.read.parquet(args.output_dir)
     return merged.groupBy((merged.reports > 1).alias("amended")).count()
