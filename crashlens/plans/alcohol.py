@@ -33,7 +33,8 @@ def _positive_with_zip(person: DataFrame) -> DataFrame:
 
 def alcohol_zip_pair_counts(unit: DataFrame, person: DataFrame) -> DataFrame:
     """Per driver ZIP: (car unit, alcohol-positive person) pairs that share a crash."""
-    return count_pairs(unit.where(is_car()), _positive_with_zip(person), ["CRASH_ID"], right_by=[ZIP], name="total_crashes")
+    cars = unit.where(is_car())
+    return count_pairs(cars, _positive_with_zip(person), ["CRASH_ID"], right_by=[ZIP], name="total_crashes")
 
 
 def alcohol_zip_pairs_top5(unit: DataFrame, person: DataFrame, k: int = TOP) -> DataFrame:

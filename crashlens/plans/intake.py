@@ -92,7 +92,11 @@ def dedup_crash_extracts(
             F.lit(table).alias("table_name"), F.lit(None).cast("long").alias("rows_in"), F.col("n").alias("rows_out")
         )
         reports += [rows_in, rows_out]
-    return _union_all(reports).groupBy("table_name").agg(F.max("rows_in").alias("rows_in"), F.max("rows_out").alias("rows_out"))
+    return (
+        _union_all(reports)
+        .groupBy("table_name")
+        .agg(F.max("rows_in").alias("rows_in"), F.max("rows_out").alias("rows_out"))
+    )
 
 
 def crash_extract_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +259,10 @@ def _key_conflict_sql(t: str, key: tuple[str, ...]) -> str:
 
 def _orphan_sql(t: str, key: tuple[str, ...]) -> str:
     on = " AND ".join(f"u.{c} = x.{c}" for c in key)
-    return f"SELECT '{t}', 'orphan', (SELECT count(*) FROM {t} x WHERE NOT EXISTS (SELECT 1 FROM crash_unit u WHERE {on}))"
+    return (
+        f"SELECT '{t}', 'orphan', (SELECT count(*) FROM {t} x "
+        f"WHERE NOT EXISTS (SELECT 1 FROM crash_unit u WHERE {on}))"
+    )
 
 
 CRASH_EXTRACT_VALIDATION_SQL = "\nUNION ALL\n".join(

@@ -37,10 +37,11 @@ def start_crash_summary_upsert(
     ``crash_damage``) to the folder or pattern where its files arrive.
     """
     streams = {t: stream_extract(spark, s, t, max_files_per_trigger) for t, s in sources.items()}
-    summary = summarize_contributions(
-        crash_contributions(streams["crash_unit"], streams["crash_person"], streams["crash_charge"], streams["crash_damage"])
+    contributions = crash_contributions(
+        streams["crash_unit"], streams["crash_person"], streams["crash_charge"], streams["crash_damage"]
     )
-    writer = summary.writeStream.outputMode("update").foreachBatch(upsert_into(output, ["CRASH_ID"], key_block("CRASH_ID", CRASH_BLOCK)))
+    upsert = upsert_into(output, ["CRASH_ID"], key_block("CRASH_ID", CRASH_BLOCK))
+    writer = summarize_contributions(contributions).writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, checkpoint, trigger)
 
 
