@@ -83,10 +83,34 @@ def keep_values(df: DataFrame, column: str, values: DataFrame, max_listed: int =
     ``values`` is normally a small aggregated table with one row per value. At most
     ``max_listed + 1`` of its rows are fetched: if they fit, the filter becomes a literal
     ``IN`` list that Spark pushes into the scan (skipping row groups that cannot match) and
-    no join is planned. A larger table is
-    never fetched whole; the filter falls back to a null-safe shuffle semi-join.
+    no join is planned. A larger table is never fetched whole; the filter falls back to a
+    null-safe shuffle semi-join.
     """
-    listed = [r[0] for r in values.select(column).limit(max_listed + 1).collect()]
+    return keep_values_jointly([(df, column, values)], max_listed)[0]
+
+
+def keep_values_jointly(
+    requests: Sequence[tuple[DataFrame, str, DataFrame]], max_listed: int = MAX_LISTED_VALUES
+) -> list[DataFrame]:
+    """:func:`keep_values` for several (rows, column, values) requests, fetching in one Spark job.
+
+    The value tables are limited to ``max_listed + 1`` rows each and unioned, so one job
+    computes all of them. Values are compared as text, so the columns must be strings.
+    """
+    fetched = [
+        values.select(F.lit(i).alias("_request"), F.col(column).cast("string").alias("_value")).limit(max_listed + 1)
+        for i, (_, column, values) in enumerate(requests)
+    ]
+    union = fetched[0]
+    for part in fetched[1:]:
+        union = union.unionByName(part)
+    listed: dict[int, list] = {i: [] for i in range(len(requests))}
+    for row in union.collect():
+        listed[row["_request"]].append(row["_value"])
+    return [_keep(df, column, values, listed[i], max_listed) for i, (df, column, values) in enumerate(requests)]
+
+
+def _keep(df: DataFrame, column: str, values: DataFrame, listed: list, max_listed: int) -> DataFrame:
     if len(listed) <= max_listed:
         present = [v for v in listed if v is not None]
         keep = F.col(column).isin(*present) if present else F.lit(False)

@@ -25,6 +25,7 @@ from crashlens.operators.ranking import (
     filter_by_frequency_rank,
     frequency_rank,
     keep_values,
+    keep_values_jointly,
     top_k_with_ties,
 )
 from crashlens.plans.jobs import on_extracts
@@ -69,15 +70,22 @@ def speeding_state_offences(person: DataFrame, charge: DataFrame) -> DataFrame:
     return dense_rank_desc(offences, "offences", "state_rank")
 
 
-def licensed_speeding_units(person: DataFrame, charge: DataFrame, top_states: int = TOP_STATES) -> DataFrame:
-    """Unit keys with a licensed driver of a top-``top_states`` offence state and a speed charge."""
-    states = speeding_state_offences(person, charge).where(F.col("state_rank") <= top_states).select(STATE)
-    drivers = keep_values(person.where(is_licensed_driver()), STATE, states)
+def _top_offence_states(person: DataFrame, charge: DataFrame, top_states: int) -> DataFrame:
+    return speeding_state_offences(person, charge).where(F.col("state_rank") <= top_states).select(STATE)
+
+
+def _speeding_units(drivers: DataFrame, charge: DataFrame) -> DataFrame:
     driver_units = drivers.select(*UNIT_KEY).distinct()
     charged_units = charge.where(is_speed_charge()).select(*UNIT_KEY).distinct()
     return driver_units.join(charged_units, list(UNIT_KEY))
 
 
+def licensed_speeding_units(person: DataFrame, charge: DataFrame, top_states: int = TOP_STATES) -> DataFrame:
+    """Unit keys with a licensed driver of a top-``top_states`` offence state and a speed charge."""
+    drivers = keep_values(person.where(is_licensed_driver()), STATE, _top_offence_states(person, charge, top_states))
+    return _speeding_units(drivers, charge)
+
+
 def speeding_make_counts_all(
     unit: DataFrame,
     person: DataFrame,
@@ -92,9 +100,10 @@ def speeding_make_counts_all(
     A make's total is the sum over crashes of its units times the crash's persons times its
     charges; a NULL make totals 0.
     """
-    units = filter_by_frequency_rank(unit, COLOUR, lambda rank: rank <= top_colours)
-    persons = filter_by_frequency_rank(
-        person.where(is_licensed_driver()), STATE, lambda rank: rank > top_states, ranked_on=person
+    colours = frequency_rank(unit, COLOUR, "_n", "_rank").where(F.col("_rank") <= top_colours)
+    states = frequency_rank(person, STATE, "_n", "_rank").where(F.col("_rank") > top_states)
+    units, persons = keep_values_jointly(
+        [(unit, COLOUR, colours), (person.where(is_licensed_driver()), STATE, states)]
     )
     unit_counts = keyed_counts(units, ["CRASH_ID"], [MAKE], "_units")
     person_counts = keyed_counts(persons, ["CRASH_ID"], name="_persons")
@@ -130,8 +139,13 @@ def speeding_makes_top_states(
     """
     real_colours = unit.where(not_placeholder(COLOUR, S.COLOUR_PLACEHOLDERS))
     colours = frequency_rank(real_colours, COLOUR, "_n", "_rank").where(F.col("_rank") <= top_colours)
-    candidates = keep_values(unit.where(not_placeholder(MAKE, S.MAKE_PLACEHOLDERS)), COLOUR, colours)
-    qualifying = candidates.join(licensed_speeding_units(person, charge, top_states), list(UNIT_KEY), "left_semi")
+    candidates, drivers = keep_values_jointly(
+        [
+            (unit.where(not_placeholder(MAKE, S.MAKE_PLACEHOLDERS)), COLOUR, colours),
+            (person.where(is_licensed_driver()), STATE, _top_offence_states(person, charge, top_states)),
+        ]
+    )
+    qualifying = candidates.join(_speeding_units(drivers, charge), list(UNIT_KEY), "left_semi")
     totals = qualifying.groupBy(MAKE).agg(F.count(F.lit(1)).alias("total"))
     return top_k_with_ties(totals, "total", top_makes).select(MAKE, "total")
 
