@@ -90,3 +90,15 @@ def test_keep_values_join_fallback_matches_in_list(spark):
     listed = sorted((r.c for r in keep_values(df, "c", values).collect()), key=repr)
     joined = sorted((r.c for r in keep_values(df, "c", values, max_listed=1).collect()), key=repr)
     assert listed == joined == sorted(["a", "a", None], key=repr)
+
+
+def test_keep_values_jointly_mixes_in_list_and_join(spark):
+    from crashlens.operators.ranking import keep_values_jointly
+
+    left = spark.createDataFrame([("a",), ("b",), (None,)], "c string")
+    right = spark.createDataFrame([("x",), ("y",), ("z",)], "d string")
+    few = spark.createDataFrame([(None,)], "c string")
+    many = spark.createDataFrame([("x",), ("z",)], "d string")
+    kept_left, kept_right = keep_values_jointly([(left, "c", few), (right, "d", many)], max_listed=1)
+    assert [r.c for r in kept_left.collect()] == [None]
+    assert sorted(r.d for r in kept_right.collect()) == ["x", "z"]
