@@ -178,13 +178,16 @@ def crash_extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_crash_extracts(spark, data_dir, new_work_dir(spark, "crash_extract_validation"))
 
 
-def person_amendment_merge(person_with_arrival: DataFrame) -> DataFrame:
-    """Keep the current version of each person: the latest-arrived row of each person key.
-
-    Amended reports repeat a person key with changed values and arrive after the original.
-    ``reports`` says how many rows the key had, repeats included.
+def person_amendment_merge(person_with_arrival: DataFrame, order: str = ARRIVAL) -> DataFrame:
+    """Keep the current version of each person: the latest row of each person key.
+
+    Amended reports repeat a person key with changed values and arrive after the original,
+    so by default the latest-arrived row wins (``order`` is the ``_arrival`` column of
+    :func:`crashlens.sources.extracts.read_extract_with_arrival`); pass another orderable
+    column, such as a report time, to decide by it instead. ``reports`` says how many rows
+    the key had, repeats included.
     """
-    return latest_versions(person_with_arrival, PERSON_KEY, ARRIVAL, "reports")
+    return latest_versions(person_with_arrival, PERSON_KEY, order, "reports")
 
 
 def person_amendment_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
