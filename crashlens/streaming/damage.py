@@ -8,12 +8,12 @@ replayed batch overwrites, so a row is never written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.plans.damage import severe_insured_units
 from crashlens.schemas import TABLE_COLUMNS
 from crashlens.streaming.runner import BATCH, BatchWriter, prefer_rocksdb_state, run_to_completion, start
+from crashlens.streaming.sightings import new_keys, sightings
 from crashlens.streaming.sources import extract_files, stream_extract
 from crashlens.workspace import new_work_dir
 
@@ -28,27 +28,20 @@ def start_damage_dedup(
 ) -> StreamingQuery:
     """Append each distinct damage row once, however late a repeat arrives.
 
-    Rows are grouped on all their columns (NULLs equal) in a streaming aggregation, which
-    collapses repeats inside each task before the shuffle, so a block of copies never piles
-    up in one task. The state keeps, per distinct row, the batch time it was first and last
-    seen; a row is written in the batch where both are equal, its first sighting. The state
-    grows with the number of distinct rows and has no time bound; keep it in RocksDB.
+    Each distinct row (all columns, NULLs equal) is a key of
+    :func:`crashlens.streaming.sightings.sightings`, and is written in the batch that first
+    sees it. The state grows with the number of distinct rows and has no time bound; keep it
+    in RocksDB.
     """
     columns = [name for name, _ in TABLE_COLUMNS["crash_damage"]]
-    sightings = (
-        stream_extract(spark, source, "crash_damage", max_files_per_trigger)
-        .withColumn("_seen", F.current_timestamp())
-        .groupBy(*columns)
-        .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
-    )
-    writer = sightings.writeStream.outputMode("update").foreachBatch(_append_first_sightings(output))
+    seen = sightings(stream_extract(spark, source, "crash_damage", max_files_per_trigger), columns)
+    writer = seen.writeStream.outputMode("update").foreachBatch(_append_first_sightings(output))
     return start(writer, checkpoint, trigger)
 
 
 def _append_first_sightings(output: str) -> BatchWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_rows = batch.where(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
-        new_rows.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+        new_keys(batch).write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
 
     return write
 

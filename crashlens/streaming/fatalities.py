@@ -27,23 +27,19 @@ from crashlens.streaming.runner import (
     start,
     store_each_batch,
 )
+from crashlens.streaming.sightings import new_keys, sightings
 from crashlens.streaming.sources import extract_files, stream_extract
 from crashlens.workspace import new_work_dir
 
 
 def male_fatality_crash_sightings(person: DataFrame) -> DataFrame:
     """Per crash with a dead male: the first and last batch time it was seen (streaming)."""
-    return (
-        person.where(died() & is_male())
-        .select("CRASH_ID", F.current_timestamp().alias("_seen"))
-        .groupBy("CRASH_ID")
-        .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
-    )
+    return sightings(person.where(died() & is_male()), ["CRASH_ID"])
 
 
 def _store_new_crash_count(output: str) -> BatchWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).agg(F.count(F.lit(1)).alias("new_crashes"))
+        new = new_keys(batch).agg(F.count(F.lit(1)).alias("new_crashes"))
         new.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
 
     return write
