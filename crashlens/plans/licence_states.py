@@ -9,15 +9,15 @@ the speeding analysis filters on, and ``licence_state_profile`` a per-state over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import schemas as S
 from crashlens.functions.predicates import count_where, died, is_alcohol_positive, is_female, is_male, not_placeholder
-from crashlens.operators.pairs import keyed_counts
+from crashlens.operators.pairs import count_pairs, keyed_counts
 from crashlens.operators.ranking import frequency_rank, top_k
 from crashlens.plans.jobs import on_extracts
-from crashlens.schemas import PERSON_KEY
+from crashlens.schemas import PERSON_KEY, UNIT_KEY
 
 STATE = "DRVR_LIC_STATE_ID"
 
@@ -74,6 +74,26 @@ def licence_state_profile(person: DataFrame, charge: DataFrame) -> DataFrame:
     )
 
 
+def top_makes_per_licence_state(unit: DataFrame, person: DataFrame, k: int = 3) -> DataFrame:
+    """Per licence state, the ``k`` makes with most (unit, person) rows of the same unit, ties kept.
+
+    NULL and placeholder states and makes are left out. ``units`` counts unit rows joined to
+    the persons of the same unit (repeats multiply), without building the joined rows;
+    ``make_rank`` is the dense rank within the state, computed over one row per (state, make).
+    """
+    pairs = count_pairs(
+        unit.where(not_placeholder("VEH_MAKE_ID", S.MAKE_PLACEHOLDERS)),
+        person.where(not_placeholder(STATE, S.STATE_PLACEHOLDERS)),
+        UNIT_KEY,
+        left_by=["VEH_MAKE_ID"],
+        right_by=[STATE],
+        name="units",
+    )
+    rank = F.dense_rank().over(Window.partitionBy(STATE).orderBy(F.desc("units"))).cast("int")
+    ranked = pairs.withColumn("make_rank", rank).where(F.col("make_rank") <= k)
+    return ranked.select(STATE, "VEH_MAKE_ID", "units", "make_rank")
+
+
 _FEMALE_ROWS = """
 SELECT * FROM crash_person
 WHERE PRSN_GNDR_ID = 'FEMALE' AND DRVR_LIC_STATE_ID IS NOT NULL
@@ -116,6 +136,18 @@ FROM crash_person p LEFT JOIN c
 GROUP BY p.DRVR_LIC_STATE_ID
 """
 
+TOP_MAKES_PER_LICENCE_STATE_SQL = """
+SELECT DRVR_LIC_STATE_ID, VEH_MAKE_ID, units, make_rank FROM (
+  SELECT p.DRVR_LIC_STATE_ID, u.VEH_MAKE_ID, count(*) AS units,
+         CAST(dense_rank() OVER (PARTITION BY p.DRVR_LIC_STATE_ID ORDER BY count(*) DESC) AS INTEGER) AS make_rank
+  FROM crash_unit u JOIN crash_person p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+  WHERE u.VEH_MAKE_ID IS NOT NULL AND u.VEH_MAKE_ID NOT IN ('NA', 'UNKNOWN')
+    AND p.DRVR_LIC_STATE_ID IS NOT NULL AND p.DRVR_LIC_STATE_ID NOT IN ('NA', 'Unknown')
+  GROUP BY p.DRVR_LIC_STATE_ID, u.VEH_MAKE_ID)
+WHERE make_rank <= 3
+"""
+
+top_makes_per_licence_state_job = on_extracts(top_makes_per_licence_state, "crash_unit", "crash_person")
 female_state_counts_job = on_extracts(female_state_counts, "crash_person")
 top_female_licence_state_job = on_extracts(top_female_licence_state, "crash_person")
 top_female_licence_state_crashes_job = on_extracts(top_female_licence_state_crashes, "crash_person")
