@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import count_where, died, helmet_relevant, is_two_wheeler
 from crashlens.operators.pairs import count_pairs, keyed_counts, weighted_sum
+from crashlens.operators.ranking import top_k
 from crashlens.plans.jobs import on_extracts
 from crashlens.schemas import UNIT_KEY
 
@@ -31,6 +32,12 @@ def unit_person_pairs_by_crash(unit: DataFrame, person: DataFrame) -> DataFrame:
     return units.join(persons, "CRASH_ID").withColumn("pairs", F.col("unit_rows") * F.col("person_rows"))
 
 
+def largest_fan_out_crashes(unit: DataFrame, person: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` crashes with the most unit-person pairs, which dominate crash-level pair counts."""
+    by_crash = unit_person_pairs_by_crash(unit, person)
+    return top_k(by_crash, k, [F.desc("pairs"), F.asc("CRASH_ID")])
+
+
 def two_wheeler_helmet_pairs(unit: DataFrame, person: DataFrame) -> DataFrame:
     """One row: pairs of a two-wheeler unit and a helmet-relevant person of the same crash."""
     return count_pairs(unit.where(is_two_wheeler()), person.where(helmet_relevant()), ["CRASH_ID"], name="total")
@@ -71,6 +78,10 @@ FROM (SELECT CRASH_ID, count(*) AS n FROM crash_unit GROUP BY CRASH_ID) u
 JOIN (SELECT CRASH_ID, count(*) AS n FROM crash_person GROUP BY CRASH_ID) p USING (CRASH_ID)
 """
 
+LARGEST_FAN_OUT_CRASHES_SQL = f"""
+SELECT * FROM ({UNIT_PERSON_PAIRS_BY_CRASH_SQL}) ORDER BY pairs DESC, CRASH_ID ASC LIMIT 10
+"""
+
 TWO_WHEELER_HELMET_PAIRS_SQL = """
 SELECT count(*) AS total
 FROM crash_unit u JOIN crash_person p ON u.CRASH_ID = p.CRASH_ID
@@ -92,6 +103,7 @@ GROUP BY p.PRSN_HELMET_ID
 
 unit_person_pairs_job = on_extracts(unit_person_pairs, "crash_unit", "crash_person")
 unit_person_pairs_by_crash_job = on_extracts(unit_person_pairs_by_crash, "crash_unit", "crash_person")
+largest_fan_out_crashes_job = on_extracts(largest_fan_out_crashes, "crash_unit", "crash_person")
 two_wheeler_helmet_pairs_job = on_extracts(two_wheeler_helmet_pairs, "crash_unit", "crash_person")
 two_wheeler_units_job = on_extracts(two_wheeler_units, "crash_unit")
 helmet_use_two_wheelers_job = on_extracts(helmet_use_two_wheelers, "crash_unit", "crash_person")
