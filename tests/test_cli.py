@@ -69,3 +69,12 @@ def test_merge_persons_command(spark, scratch):
     assert counts.get(True, 0) > 0
     merged = spark.read.parquet(out)
     assert merged.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR").distinct().count() == merged.count()
+
+
+def test_dedup_and_validate_commands(spark, scratch):
+    result = cli.main(["dedup", data_dir("odd"), scratch + "/d"])
+    dedup = {r.table_name: (r.rows_in, r.rows_out) for r in result.collect()}
+    assert all(rows_out <= rows_in for rows_in, rows_out in dedup.values())
+    assert dedup["crash_charge"][1] < dedup["crash_charge"][0]
+    report = cli.main(["validate", data_dir("odd"), scratch + "/q"]).collect()
+    assert len(report) == 11 and any(r.violations > 0 for r in report)
