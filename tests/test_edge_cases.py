@@ -118,7 +118,9 @@ def test_speeding_written_empty_with_few_states(spark):
 
 def test_damage_levels_as_literals(spark):
     readable = ["DAMAGED 4", "DAMAGED 5", "DAMAGED +5", "DAMAGEDX 6", "DAMAGED 7 HIGHEST", "DAMAGED 10"]
-    unreadable = ["NO DAMAGE", "damaged 6", "", " DAMAGED 6", None, "DAMAGED", " ", "DAMAGED X", "DAMAGED 5.5", "DAMAGED  5"]
+    unreadable = [
+        "NO DAMAGE", "damaged 6", "", " DAMAGED 6", None, "DAMAGED", " ", "DAMAGED X", "DAMAGED 5.5", "DAMAGED  5"
+    ]
     texts = readable + unreadable
     unit = frame(spark, "crash_unit", [_unit(1, i, "VAN", "A", s1=t) for i, t in enumerate(texts)])
     levels = [r.level_1 for r in damage.unit_damage_levels(unit).orderBy("UNIT_NBR").collect()]

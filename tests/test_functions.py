@@ -70,7 +70,12 @@ def test_speed_charge(spark, text, expected):
 
 def test_no_damage_and_zip(spark):
     df = spark.createDataFrame(
-        [("NO DAMAGE TO FENCE", "75201"), ("STOP SIGN (NO DAMAGE)", "7520"), ("no damage", " 75201"), ("NONE", "75201-1234")],
+        [
+            ("NO DAMAGE TO FENCE", "75201"),
+            ("STOP SIGN (NO DAMAGE)", "7520"),
+            ("no damage", " 75201"),
+            ("NONE", "75201-1234"),
+        ],
         "p string, z string",
     )
     rows = df.select(mentions_no_damage("p"), is_five_digit_zip("z")).collect()

@@ -54,7 +54,9 @@ def test_amendment_merge_takes_latest_arrival(spark, scratch):
     merged = intake.person_amendment_merge(read_extract_with_arrival(spark, scratch, "crash_person"))
     assert merged.count() == rows.num_rows
     current = merged.where(
-        (merged.CRASH_ID == key["CRASH_ID"]) & (merged.UNIT_NBR == key["UNIT_NBR"]) & (merged.PRSN_NBR == key["PRSN_NBR"])
+        (merged.CRASH_ID == key["CRASH_ID"])
+        & (merged.UNIT_NBR == key["UNIT_NBR"])
+        & (merged.PRSN_NBR == key["PRSN_NBR"])
     ).collect()
     assert [(r.PRSN_INJRY_SEV_ID, r.PRSN_ALC_RSLT_ID, r.reports) for r in current] == [("KILLED", "Positive", 2)]
 

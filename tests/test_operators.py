@@ -61,7 +61,8 @@ def test_ties_rules(spark):
 
 
 def test_top_per_group_keeps_ties(spark):
-    df = spark.createDataFrame([("s", "x", 3), ("s", "y", 3), ("s", "z", 1), ("t", None, 2)], "g string, k string, v long")
+    rows = [("s", "x", 3), ("s", "y", 3), ("s", "z", 1), ("t", None, 2)]
+    df = spark.createDataFrame(rows, "g string, k string, v long")
     got = sorted((r.g, r.k) for r in top_per_group(df, ["g"], "v").collect())
     assert got == [("s", "x"), ("s", "y"), ("t", None)]
 
@@ -77,7 +78,8 @@ def test_repeats_and_conflicts(spark):
 
 
 def test_latest_versions(spark):
-    df = spark.createDataFrame([(1, "old", 1), (1, "new", 5), (2, "only", 3), (1, "mid", 2)], "k long, v string, o long")
+    rows = [(1, "old", 1), (1, "new", 5), (2, "only", 3), (1, "mid", 2)]
+    df = spark.createDataFrame(rows, "k long, v string, o long")
     got = sorted((r.k, r.v, r.reports) for r in latest_versions(df, ["k"], "o").collect())
     assert got == [(1, "new", 3), (2, "only", 1)]
 

@@ -66,7 +66,9 @@ def tiny_tables() -> dict[str, list[dict]]:
         _person(4, 1, 1, gender="FEMALE", state="Oklahoma", alc="Positive", zip_="07001", sev="KILLED", death=1),
         _person(9, 1, 1, gender="MALE", state="Texas", death=1, death_time=""),
     ]
-    persons += [_person(6, n, 1, state="Texas" if n < 8 else "Ohio", alc="Positive", zip_="75001") for n in range(1, 13)]
+    persons += [
+        _person(6, n, 1, state="Texas" if n < 8 else "Ohio", alc="Positive", zip_="75001") for n in range(1, 13)
+    ]
     charges = [
         _charge(1, 1, 1, "SPEEDING"),
         _charge(1, 2, 1, "speeding"),
