@@ -78,3 +78,16 @@ def test_dedup_and_validate_commands(spark, scratch):
     assert dedup["crash_charge"][1] < dedup["crash_charge"][0]
     report = cli.main(["validate", data_dir("odd"), scratch + "/q"]).collect()
     assert len(report) == 11 and any(r.violations > 0 for r in report)
+
+
+def test_adaptive_settings_size_shuffle_partitions(spark):
+    from crashlens.settings import ADAPTIVE_SETTINGS, apply_adaptive_settings
+
+    before = {k: spark.conf.get(k) for k in [*ADAPTIVE_SETTINGS, "spark.sql.shuffle.partitions"]}
+    try:
+        apply_adaptive_settings(spark, input_bytes=1024**4)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4096"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
