@@ -18,7 +18,7 @@ def create(folder: str, prefix: str, suffix: str):
     path = f"{folder}/{prefix}-{uuid.uuid4().hex}{suffix}"
     store, inner = fs.FileSystem.from_uri(path)
     store.create_dir(inner.rpartition("/")[0], recursive=True)
-    return path, store.open_output_stream(inner)
+    return path, store.open_output_stream(inner, compression=None)
 
 
 def open_file(path: str):

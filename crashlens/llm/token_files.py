@@ -186,7 +186,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> Data
     if raw:
         store, inner = storage.fs.FileSystem.from_uri(_dictionary_path(folder, hashlib.sha256(raw).hexdigest()))
         store.create_dir(inner.rpartition("/")[0], recursive=True)
-        with store.open_output_stream(inner) as out:
+        with store.open_output_stream(inner, compression=None) as out:
             out.write(raw)
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return written(ordered.mapInArrow(_write_shard(folder, tokenizer_file, raw), _SHARD), "token-shards")
