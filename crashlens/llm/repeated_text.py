@@ -26,8 +26,9 @@ _GRAM = STRING_BYTES - _STRETCH + 1
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-#: Text in one suffix array; larger groups are cut into several.
-SHARD_BYTES = 2_000_000
+#: Text in one suffix array, about; larger groups are cut into several.
+SHARD_BYTES = 800_000
+MOST_SUFFIXES = 2**21 - 1
 
 
 @functools.lru_cache(maxsize=1)
@@ -117,31 +118,37 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """All suffixes in sorted order, by Larsson-Sadakane refinement.
 
-    Suffixes start out grouped by eight bytes. Each round sorts only the groups that are still
+    Suffixes start out grouped by five bytes. Each round sorts only the groups that are still
     open, by the group of the suffix that follows at the depth reached, and doubles the depth.
     """
     size = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    if size > MOST_SUFFIXES:
+        raise ValueError(f"a suffix array holds at most {MOST_SUFFIXES} bytes")
+    # Keys carry the suffix in their lowest bits: plain sorts are much faster than indirect ones.
+    padded = np.concatenate([data, np.zeros(5, np.uint8)]).astype(np.uint64)
     keys = np.zeros(size, np.uint64)
-    for i in range(8):
+    for i in range(5):
         keys = (keys << np.uint64(8)) | padded[i : i + size]
-    order = np.argsort(keys, kind="stable")
-    firsts = np.concatenate([[True], np.diff(keys[order]) != 0])
-    group = np.maximum.accumulate(np.where(firsts, np.arange(size), 0))
+    order, firsts = _sort_packed(keys, np.arange(size))
+    places = np.arange(size)
     rank = np.zeros(size + 1, np.int64)  # the end of the text comes before any suffix
-    rank[order] = group + 1
-    reached = 8
-    while len(places := np.flatnonzero(~(firsts & np.append(firsts[1:], True)))):
+    reached = 5
+    while True:
+        rank[order[places]] = np.maximum.accumulate(np.where(firsts, places, 0)) + 1
+        places = places[~(firsts & np.append(firsts[1:], True))]
+        if not len(places):
+            return order
         suffixes = order[places]
-        follow = rank[np.minimum(suffixes + reached, size)]
-        keys = rank[suffixes] * (size + 2) + follow
-        sorting = np.argsort(keys, kind="stable")
-        order[places], keys = suffixes[sorting], keys[sorting]
-        firsts[places] = np.concatenate([[True], np.diff(keys) != 0])
-        group = np.maximum.accumulate(np.where(firsts, np.arange(size), 0))
-        rank[order[places]] = group[places] + 1
+        keys = (rank[suffixes] << 21) | rank[np.minimum(suffixes + reached, size)]
+        order[places], firsts = _sort_packed(keys.astype(np.uint64), suffixes)
         reached *= 2
-    return order
+
+
+def _sort_packed(keys: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in order of their keys of up to 42 bits, and which of them start a new key."""
+    packed = np.sort((keys << np.uint64(21)) | suffixes.astype(np.uint64))
+    keys = packed >> np.uint64(21)
+    return (packed & np.uint64(MOST_SUFFIXES)).astype(np.int64), np.append(True, keys[1:] != keys[:-1])[: len(keys)]
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int = STRING_BYTES) -> np.ndarray:
@@ -187,17 +194,13 @@ class Shard:
         order = suffix_array(self.data)
         run = np.cumsum(common_prefixes(self.data, order) < STRING_BYTES)
         whole = (offset + STRING_BYTES <= lengths[piece])[order]  # else the string leaves its piece
-        self.at, self.run = order[whole], run[whole]
-        self.doc_id, self.start = doc_ids[piece[self.at]], (starts[piece] + offset)[self.at]
-        self.settle()
-
-    def settle(self) -> None:
-        """Find each run's earliest place."""
-        by_place = np.lexsort((self.start, self.doc_id, self.run))
-        _, first = np.unique(self.run[by_place], return_index=True)
-        self.heads = by_place[first]
-        self.of_run = np.searchsorted(self.run[self.heads], self.run)
-        self.earliest = np.stack([self.doc_id[self.heads], self.start[self.heads]], axis=1)
+        self.at, run = order[whole], run[whole]
+        self.docs, doc = np.unique(doc_ids, return_inverse=True)
+        self.place = ((doc[piece] << 32) | (starts[piece] + offset))[self.at]  # sorts like (doc_id, start)
+        new = np.diff(run, prepend=-1) != 0
+        self.heads, self.of_run = np.flatnonzero(new), np.cumsum(new) - 1
+        first = np.minimum.reduceat(self.place, self.heads) if len(run) else self.place
+        self.earliest = np.stack([self.docs[first >> 32], first & 0xFFFFFFFF], axis=1)
 
     def strings(self) -> np.ndarray:
         """One string for each run, in sorted order."""
@@ -218,30 +221,36 @@ class Shard:
 
     def repeats(self) -> pd.DataFrame:
         """Spans covered by strings that start earlier elsewhere."""
-        first = self.earliest[self.of_run]
-        again = (self.doc_id != first[:, 0]) | (self.start != first[:, 1])
-        places = np.unique(np.stack([self.doc_id[again], self.start[again]], axis=1), axis=0)
-        if not len(places):
-            return pd.DataFrame({"doc_id": places[:, 0], "start": places[:, 0], "end": places[:, 0]})
-        new = (np.diff(places[:, 0], prepend=places[0, 0] - 1) != 0) | (np.diff(places[:, 1], prepend=0) > STRING_BYTES)
-        last = np.append(np.flatnonzero(new)[1:], len(places)) - 1
-        return pd.DataFrame(
-            {"doc_id": places[new, 0], "start": places[new, 1], "end": places[last, 1] + STRING_BYTES}
-        )
+        doc_id, start = self.docs[self.place >> 32], self.place & 0xFFFFFFFF
+        again = (doc_id != self.earliest[self.of_run, 0]) | (start != self.earliest[self.of_run, 1])
+        places = np.unique(self.place[again])
+        # Places of one document lie closer than a string's length if their strings touch.
+        new = np.diff(places, prepend=-STRING_BYTES - 1) > STRING_BYTES
+        last = np.append(np.flatnonzero(new)[1:], len(places))[: new.sum()] - 1
+        start, end = places[new] & 0xFFFFFFFF, (places[last] & 0xFFFFFFFF) + STRING_BYTES
+        return pd.DataFrame({"doc_id": self.docs[places[new] >> 32], "start": start, "end": end})
 
 
 def _sorted_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeats among the neighbourhoods of each anchor; rows come in order of the anchor."""
 
     def solved(pieces: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        size = np.cumsum(pieces["piece"].map(len).to_numpy()) // SHARD_BYTES
-        shards = [Shard(p["doc_id"].to_numpy(), p["start"].to_numpy(), p["piece"].tolist()) for _, p in pieces.groupby(size)]
-        for _ in range(2 if len(shards) > 2 else 1):  # the second round spreads what the first found
-            for i, shard in enumerate(shards):
-                for other in shards[i + 1 :]:
-                    shard.merge(other)
-        for shard in shards:
-            yield shard.repeats()
+        sizes = pieces["piece"].map(len).to_numpy()
+        before = np.cumsum(sizes) - sizes
+        anchor = pieces["anchor"].to_numpy()
+        starts = np.maximum.accumulate(np.where(np.append(True, anchor[1:] != anchor[:-1]), before, 0))
+        for _, group in pieces.groupby(starts // SHARD_BYTES):
+            within = (before - starts)[pieces.index.get_indexer(group.index)] // SHARD_BYTES
+            shards = [
+                Shard(p["doc_id"].to_numpy(), p["start"].to_numpy(), p["piece"].tolist())
+                for _, p in group.groupby(within)
+            ]
+            for _ in range(2 if len(shards) > 2 else 1):  # the second round spreads what the first found
+                for i, shard in enumerate(shards):
+                    for other in shards[i + 1 :]:
+                        shard.merge(other)
+            for shard in shards:
+                yield shard.repeats()
 
     waiting, size = [], 0
     for batch in batches:
