@@ -4,29 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import schemas as S
 from crashlens.functions.predicates import count_where
 
 
+def counted_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row (NULLs equal) with its number of ``_copies``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def repeated_rows(df: DataFrame, copies_col: str = "extra_copies") -> DataFrame:
     """Each row that occurs more than once (NULLs equal), once, with its number of extra copies."""
-    cols = df.columns
-    return (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(*cols, (F.col("_copies") - 1).alias(copies_col))
-    )
+    repeated = counted_rows(df).where(F.col("_copies") > 1)
+    return repeated.select(*df.columns, (F.col("_copies") - 1).alias(copies_col))
 
 
 def conflicting_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Distinct rows of the keys that have more than one distinct row."""
-    distinct_rows = df.distinct()
-    keys = distinct_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1)
-    return distinct_rows.join(keys.select(*key), list(key), "left_semi")
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    return counted_rows(df).withColumn("_versions", versions).where(F.col("_versions") > 1).select(*df.columns)
 
 
 def placeholder_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:

@@ -21,9 +21,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most values a frequency-rank filter turns into a literal IN list; beyond it, a shuffle join.
-MAX_LISTED_VALUES = 10_000
-
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``; fewer if ``df`` is smaller."""
@@ -77,46 +74,12 @@ def frequency_rank(df: DataFrame, column: str, count_col: str = "n", rank_col: s
     return dense_rank_desc(counts, count_col, rank_col)
 
 
-def keep_values(df: DataFrame, column: str, values: DataFrame, max_listed: int = MAX_LISTED_VALUES) -> DataFrame:
+def keep_values(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among the ``column`` values of ``values``; NULL matches NULL.
 
-    ``values`` is normally a small aggregated table with one row per value. At most
-    ``max_listed + 1`` of its rows are fetched: if they fit, the filter becomes a literal
-    ``IN`` list that Spark pushes into the scan (skipping row groups that cannot match) and
-    no join is planned. A larger table is never fetched whole; the filter falls back to a
-    null-safe shuffle semi-join.
-    """
-    return keep_values_jointly([(df, column, values)], max_listed)[0]
-
-
-def keep_values_jointly(
-    requests: Sequence[tuple[DataFrame, str, DataFrame]], max_listed: int = MAX_LISTED_VALUES
-) -> list[DataFrame]:
-    """:func:`keep_values` for several (rows, column, values) requests, fetching in one Spark job.
-
-    The value tables are limited to ``max_listed + 1`` rows each and unioned, so one job
-    computes all of them. Values are compared as text, so the columns must be strings.
+    A null-safe semi join at every size. ``values`` is normally a small aggregated table, which
+    Spark then broadcasts by its measured size.
     """
-    fetched = [
-        values.select(F.lit(i).alias("_request"), F.col(column).cast("string").alias("_value")).limit(max_listed + 1)
-        for i, (_, column, values) in enumerate(requests)
-    ]
-    union = fetched[0]
-    for part in fetched[1:]:
-        union = union.unionByName(part)
-    listed: dict[int, list] = {i: [] for i in range(len(requests))}
-    for row in union.collect():
-        listed[row["_request"]].append(row["_value"])
-    return [_keep(df, column, values, listed[i], max_listed) for i, (df, column, values) in enumerate(requests)]
-
-
-def _keep(df: DataFrame, column: str, values: DataFrame, listed: list, max_listed: int) -> DataFrame:
-    if len(listed) <= max_listed:
-        present = [v for v in listed if v is not None]
-        keep = F.col(column).isin(*present) if present else F.lit(False)
-        if len(present) < len(listed):
-            keep = keep | F.col(column).isNull()
-        return df.where(keep)
     tag = "_kept_value"
     kept = values.select(F.col(column).alias(tag))
     return df.join(kept, df[column].eqNullSafe(kept[tag]), "left_semi")
@@ -127,7 +90,6 @@ def filter_by_frequency_rank(
     column: str,
     rank_condition: Callable[[Column], Column],
     ranked_on: DataFrame | None = None,
-    max_listed: int = MAX_LISTED_VALUES,
 ) -> DataFrame:
     """Rows of ``df`` whose ``column`` value has a dense frequency rank meeting ``rank_condition``.
 
@@ -136,4 +98,4 @@ def filter_by_frequency_rank(
     :func:`keep_values`. Fact rows are never sorted or moved to one task.
     """
     ranked = frequency_rank(ranked_on if ranked_on is not None else df, column, "_n", "_rank")
-    return keep_values(df, column, ranked.where(rank_condition(F.col("_rank"))), max_listed)
+    return keep_values(df, column, ranked.where(rank_condition(F.col("_rank"))))

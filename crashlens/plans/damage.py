@@ -73,7 +73,7 @@ def severe_insured_crashes(unit: DataFrame, damage: DataFrame) -> DataFrame:
 
 def severe_insured_undamaged_crashes(unit: DataFrame, damage: DataFrame) -> DataFrame:
     """One row: crashes with a severely damaged insured unit and no record of real property damage."""
-    damaged = damage.where(is_real_damage()).select("CRASH_ID")
+    damaged = damage.where(is_real_damage()).select("CRASH_ID").distinct()
     kept = _severe_insured_crash_ids(unit).join(damaged, "CRASH_ID", "left_anti")
     return kept.agg(F.count(F.lit(1)).alias("total"))
 

@@ -156,7 +156,7 @@ def validate_crash_extracts(
     rules = validation_rules(load_extracts(spark, data_dir, fmt, file_names))
     offending = _union_all([_quarantine_rows(t, r, rows) for t, r, rows in rules])
     offending.write.mode("overwrite").partitionBy("table_name", "rule").parquet(quarantine_dir)
-    stored = spark.read.parquet(quarantine_dir)
+    stored = spark.read.schema(offending.schema).parquet(quarantine_dir)
     counted = stored.groupBy("table_name", "rule").agg(
         F.sum("extra_copies").alias("_copies"),
         F.count_distinct(F.struct(*PERSON_KEY)).alias("_keys"),

@@ -25,7 +25,6 @@ from crashlens.operators.ranking import (
     filter_by_frequency_rank,
     frequency_rank,
     keep_values,
-    keep_values_jointly,
     top_k_with_ties,
 )
 from crashlens.plans.jobs import on_extracts
@@ -82,7 +81,8 @@ def _speeding_units(drivers: DataFrame, charge: DataFrame) -> DataFrame:
 
 def licensed_speeding_units(person: DataFrame, charge: DataFrame, top_states: int = TOP_STATES) -> DataFrame:
     """Unit keys with a licensed driver of a top-``top_states`` offence state and a speed charge."""
-    drivers = keep_values(person.where(is_licensed_driver()), STATE, _top_offence_states(person, charge, top_states))
+    licensed = person.where(is_licensed_driver()).select(*UNIT_KEY, STATE)
+    drivers = keep_values(licensed, STATE, _top_offence_states(person, charge, top_states))
     return _speeding_units(drivers, charge)
 
 
@@ -102,9 +102,8 @@ def speeding_make_counts_all(
     """
     colours = frequency_rank(unit, COLOUR, "_n", "_rank").where(F.col("_rank") <= top_colours)
     states = frequency_rank(person, STATE, "_n", "_rank").where(F.col("_rank") > top_states)
-    units, persons = keep_values_jointly(
-        [(unit, COLOUR, colours), (person.where(is_licensed_driver()), STATE, states)]
-    )
+    units = keep_values(unit.select("CRASH_ID", COLOUR, MAKE), COLOUR, colours)
+    persons = keep_values(person.where(is_licensed_driver()).select("CRASH_ID", STATE), STATE, states)
     unit_counts = keyed_counts(units, ["CRASH_ID"], [MAKE], "_units")
     person_counts = keyed_counts(persons, ["CRASH_ID"], name="_persons")
     charge_counts = keyed_counts(charge.where(is_speed_charge()), ["CRASH_ID"], name="_charges")
@@ -139,13 +138,9 @@ def speeding_makes_top_states(
     """
     real_colours = unit.where(not_placeholder(COLOUR, S.COLOUR_PLACEHOLDERS))
     colours = frequency_rank(real_colours, COLOUR, "_n", "_rank").where(F.col("_rank") <= top_colours)
-    candidates, drivers = keep_values_jointly(
-        [
-            (unit.where(not_placeholder(MAKE, S.MAKE_PLACEHOLDERS)), COLOUR, colours),
-            (person.where(is_licensed_driver()), STATE, _top_offence_states(person, charge, top_states)),
-        ]
-    )
-    qualifying = candidates.join(_speeding_units(drivers, charge), list(UNIT_KEY), "left_semi")
+    makes = unit.where(not_placeholder(MAKE, S.MAKE_PLACEHOLDERS)).select(*UNIT_KEY, COLOUR, MAKE)
+    speeding = licensed_speeding_units(person, charge, top_states)
+    qualifying = keep_values(makes, COLOUR, colours).join(speeding, list(UNIT_KEY), "left_semi")
     totals = qualifying.groupBy(MAKE).agg(F.count(F.lit(1)).alias("total"))
     return top_k_with_ties(totals, "total", top_makes).select(MAKE, "total")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -61,15 +60,6 @@ def store_each_batch(output: str) -> BatchWriter:
     return write
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table with data is stored at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
     """The most recent complete result stored by :func:`store_each_batch` at ``output``."""
     stored = spark.read.parquet(output)

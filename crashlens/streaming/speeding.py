@@ -27,6 +27,7 @@ from crashlens.workspace import new_work_dir
 MAKE = "VEH_MAKE_ID"
 # Crash ids per partition of the unit lookup.
 CRASH_BLOCK = 100_000
+LOOKUP_SCHEMA = f"CRASH_ID long, UNIT_NBR long, {MAKE} string, _units long, {BUCKET} long"
 
 
 def speed_charges_by_make(charge: DataFrame, unit: DataFrame) -> DataFrame:
@@ -44,8 +45,13 @@ def build_unit_lookup(spark: SparkSession, unit_path: str, lookup_path: str) ->
     """Write unit rows per (crash, unit, make), partitioned by crash-id block, and read it back."""
     unit = read_extract(spark, unit_path, "crash_unit")
     lookup = keyed_counts(unit, UNIT_KEY, [MAKE], "_units").withColumn(BUCKET, key_block("CRASH_ID", CRASH_BLOCK)())
-    lookup.write.mode("overwrite").partitionBy(BUCKET).parquet(lookup_path)
-    return spark.read.parquet(lookup_path)
+    lookup.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(lookup_path)
+    return read_unit_lookup(spark, lookup_path)
+
+
+def read_unit_lookup(spark: SparkSession, lookup_path: str) -> DataFrame:
+    """The stored unit lookup; it may hold no row."""
+    return spark.read.schema(LOOKUP_SCHEMA).parquet(lookup_path)
 
 
 def speed_charges_by_make_from_lookup(charge: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def speed_charges_by_make_from_lookup(charge: DataFrame, lookup: DataFrame) -> D
 
 def _store_batch_counts(lookup_path: str, output: str) -> BatchWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
-        lookup = batch.sparkSession.read.parquet(lookup_path)
+        lookup = read_unit_lookup(batch.sparkSession, lookup_path)
         counts = speed_charges_by_make_from_lookup(batch, lookup)
         counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 

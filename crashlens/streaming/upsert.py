@@ -5,25 +5,27 @@ a partition value derived from its key. For each batch of changed rows (each car
 full current values of its key, as a streaming aggregation in update mode emits them):
 
 1. the changed rows are stored once (the batch is not recomputed);
-2. the touched partitions are read (found by a semi-join, which prunes the others), rows of
-   changed keys dropped, the changed rows added, and the result stored in a staging folder;
+2. the touched partitions are read, rows of changed keys dropped, the changed rows added, and
+   the result stored in the batch's staging folder;
 3. the staged partitions replace the table's touched ones (dynamic partition overwrite).
 
 Only touched partitions are rewritten. Choose the partition value so that a batch touches
 few of them: for keys that grow over time, such as crash ids, a range block of the key
 (:func:`key_block`) keeps new rows in the newest blocks; for small tables a hash bucket
-(:func:`hash_bucket`) is enough. Replaying a batch after a failure gives the same table,
-because rows carry full values rather than increments.
+(:func:`hash_bucket`) is enough. A batch stopped while it replaces partitions is completed on
+replay from its staged result, so no row is lost with a half-replaced partition.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.streaming.runner import BatchWriter, table_exists
+from crashlens.streaming.runner import BatchWriter
+from crashlens.workspace import files_match
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -41,24 +43,38 @@ def key_block(column: str, width: int) -> Partitioner:
     return lambda: F.floor(F.col(column) / width).cast("long")
 
 
-def upsert_batch(changes: DataFrame, table: str, key: Sequence[str], partition: Partitioner | None = None) -> None:
-    """Replace or insert the rows of ``changes`` (unique per ``key``) in the table at ``table``."""
+def upsert_batch(
+    changes: DataFrame,
+    table: str,
+    key: Sequence[str],
+    partition: Partitioner | None = None,
+    batch_id: int | str | None = None,
+) -> None:
+    """Replace or insert the rows of ``changes`` (unique per ``key``) in the table at ``table``.
+
+    A batch that is replayed under the same ``batch_id`` publishes its finished merge again.
+    """
     spark = changes.sparkSession
     key = list(key)
     partition = partition or hash_bucket(key)
-    staging = f"{table}/_staging"
-    changes.withColumn(BUCKET, partition()).write.mode("overwrite").parquet(f"{staging}/changes")
-    changed = spark.read.parquet(f"{staging}/changes")
-    if changed.isEmpty():
-        return
-    merged = changed
-    if table_exists(spark, table):
-        touched = changed.select(BUCKET).distinct()
-        current = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
-        merged = current.join(changed.select(*key), key, "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    staging = f"{table}/_staging/{uuid.uuid4().hex if batch_id is None else batch_id}"
+    if not files_match(spark, f"{staging}/merged/_SUCCESS"):
+        changes.withColumn(BUCKET, partition()).write.mode("overwrite").parquet(f"{staging}/changes")
+        changed = spark.read.parquet(f"{staging}/changes")
+        lowest, highest = changed.agg(F.min(BUCKET), F.max(BUCKET)).first()
+        if lowest is None:
+            return
+        merged = changed
+        if files_match(spark, f"{table}/{BUCKET}=*"):
+            touched = changed.select(BUCKET).distinct()
+            # The bounds let Spark skip the folders of all other partitions.
+            current = spark.read.parquet(table).where(F.col(BUCKET).between(lowest, highest))
+            current = current.join(touched, BUCKET, "left_semi")
+            merged = current.join(changed.select(*key), key, "left_anti").unionByName(changed)
+        merged.write.mode("overwrite").parquet(f"{staging}/merged")
     (
         spark.read.parquet(f"{staging}/merged")
+        .repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -70,11 +86,13 @@ def upsert_into(table: str, key: Sequence[str], partition: Partitioner | None =
     """A ``foreachBatch`` writer that upserts each batch into ``table`` by ``key``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table, key, partition)
+        upsert_batch(batch, table, key, partition, batch_id)
 
     return write
 
 
-def read_upserted(spark, table: str) -> DataFrame:
-    """The current rows of an upserted table, without its bucket column."""
-    return spark.read.parquet(table).drop(BUCKET)
+def read_upserted(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of an upserted table, without its bucket column; none if no batch had any."""
+    if files_match(spark, f"{table}/{BUCKET}=*"):
+        return spark.read.parquet(table).drop(BUCKET)
+    return spark.read.parquet(f"{table}/_staging/*/changes").drop(BUCKET)

@@ -32,3 +32,10 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     folder = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def files_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or glob pattern, in any file system Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0

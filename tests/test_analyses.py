@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from crash_tables import assert_same_rows, data_dir, duck
 from tiny import write_tiny
 
 MODULES = [

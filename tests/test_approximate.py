@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, duck
+from crash_tables import data_dir, duck
 from crashlens.plans import approximate
 
 DIRS = [data_dir("sf0.01"), data_dir("odd")]

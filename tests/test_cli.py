@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from crash_tables import data_dir
 from crashlens import cli
 from crashlens.settings import shuffle_partitions_for
 

@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from conftest import duck, rows_of
+from crash_tables import duck, rows_of
 from test_analyses import CASES
 from tiny import write_tiny
 

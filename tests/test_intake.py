@@ -7,7 +7,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows, data_dir, duck, rows_of
+from crash_tables import assert_same_rows, data_dir, duck, rows_of
 from crashlens.plans import intake
 from crashlens.sources.extracts import extract_path, load_extracts, read_extract_with_arrival
 from tiny import write_tiny

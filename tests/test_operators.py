@@ -84,23 +84,16 @@ def test_latest_versions(spark):
     assert got == [(1, "new", 3), (2, "only", 1)]
 
 
-def test_keep_values_join_fallback_matches_in_list(spark):
+def test_keep_values_matches_null_and_takes_a_common_value(spark):
     from crashlens.operators.ranking import keep_values
 
-    df = spark.createDataFrame([("a",), ("b",), ("c",), (None,), ("a",)], "c string")
+    df = spark.createDataFrame([("a",)] * 30 + [("b",), ("c",), (None,)], "c string")
     values = spark.createDataFrame([("a",), (None,)], "c string")
-    listed = sorted((r.c for r in keep_values(df, "c", values).collect()), key=repr)
-    joined = sorted((r.c for r in keep_values(df, "c", values, max_listed=1).collect()), key=repr)
-    assert listed == joined == sorted(["a", "a", None], key=repr)
-
-
-def test_keep_values_jointly_mixes_in_list_and_join(spark):
-    from crashlens.operators.ranking import keep_values_jointly
-
-    left = spark.createDataFrame([("a",), ("b",), (None,)], "c string")
-    right = spark.createDataFrame([("x",), ("y",), ("z",)], "d string")
-    few = spark.createDataFrame([(None,)], "c string")
-    many = spark.createDataFrame([("x",), ("z",)], "d string")
-    kept_left, kept_right = keep_values_jointly([(left, "c", few), (right, "d", many)], max_listed=1)
-    assert [r.c for r in kept_left.collect()] == [None]
-    assert sorted(r.d for r in kept_right.collect()) == ["x", "z"]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in (before, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            kept = [r.c for r in keep_values(df, "c", values).collect()]
+            assert sorted(kept, key=repr) == sorted(["a"] * 30 + [None], key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from crash_tables import data_dir, rows_of
 from crashlens.plans import alcohol, body_styles, casualties, damage, licence_states, profiles, speeding, two_wheelers
 from crashlens.sources.extracts import CrashExtracts, load_extracts
 from test_analyses import CASES
@@ -41,11 +41,10 @@ def test_speed_filter_reaches_the_scan(spark):
     assert "StringContains(CHARGE,PEED)" in plan
 
 
-def test_frequency_filter_is_pushed_down_not_joined(spark):
+def test_frequency_filter_is_a_semi_join(spark):
     x = load_extracts(spark, data_dir("sf0.001"))
     plan = _plan(speeding.top_colour_units(x.unit))
-    assert "In(VEH_COLOR_ID" in plan or "VEH_COLOR_ID IN" in plan
-    assert "Join" not in plan
+    assert "LeftSemi" in plan and "CartesianProduct" not in plan
 
 
 def _scrambled(x: CrashExtracts, parts: int, seed: int) -> CrashExtracts:

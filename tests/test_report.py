@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir, rows_of
+from crash_tables import data_dir, rows_of
 from crashlens.plans.report import ANALYSES, write_analysis_report
 from crashlens.sources.extracts import load_extracts
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from crash_tables import data_dir, rows_of
 from crashlens.plans import alcohol, fatalities, speeding
 from crashlens.schemas import TABLE_COLUMNS
 from crashlens.sources.extracts import MissingColumnError, load_extracts, read_extract

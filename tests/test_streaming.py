@@ -1,13 +1,14 @@
 """Streaming jobs: results after several batches and a stop/restart equal the batch answers."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from crash_tables import data_dir, rows_of
 from crashlens.plans import damage, fatalities, profiles
 from crashlens.sources.extracts import load_extracts
 from crashlens.streaming import alcohol as s_alcohol
@@ -165,3 +166,20 @@ def test_upsert_rewrites_only_touched_blocks(spark):
     assert sorted(f for f in os.listdir(os.path.join(table, "_bucket=0")) if f.endswith(".parquet")) == untouched
     got = dict(read_upserted(spark, table).select("k", "v").collect())
     assert len(got) == 41 and got[35] == 1 and got[41] == 1 and got[34] == 0
+
+
+def test_replayed_batch_restores_a_partition_lost_while_publishing(spark, scratch):
+    table, blocks = f"{scratch}/table", key_block("k", 10)
+    upsert_batch(spark.createDataFrame([(k, 0) for k in range(40)], "k long, v long"), table, ["k"], blocks, 0)
+    change = spark.createDataFrame([(35, 1)], "k long, v long")
+    upsert_batch(change, table, ["k"], blocks, 1)
+    shutil.rmtree(f"{table}/_bucket=3")  # as if stopped between removing and replacing the folder
+    upsert_batch(change, table, ["k"], blocks, 1)
+    got = dict(read_upserted(spark, table).select("k", "v").collect())
+    assert got == {k: int(k == 35) for k in range(40)}
+
+
+def test_upserted_table_without_rows_is_empty(spark, scratch):
+    upsert_batch(spark.createDataFrame([], "k long, v long"), f"{scratch}/table", ["k"], None, 0)
+    empty = read_upserted(spark, f"{scratch}/table")
+    assert empty.columns == ["k", "v"] and empty.count() == 0
