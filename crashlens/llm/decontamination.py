@@ -79,9 +79,9 @@ class ItemIndex:
         impacts = rarity * counts * (_K1 + 1) / (counts + norm)
         impacts /= np.maximum(impacts.sum(0), 1e-9)
         self.impacts = np.vstack([impacts, np.zeros(impacts.shape[1])]).astype(np.float32)
-        common = np.append(having[:, 0] > COMMON_SHARE * len(texts), True)
+        common = np.append(having[:, 0] > max(1, COMMON_SHARE * len(texts)), True)
         self.ranks = np.where(common, -1, np.cumsum(~common) - 1)  # a term's row in maxima
-        self.maxima = self.impacts[~common].reshape(-1, blocks, BLOCK_ITEMS).max(2)
+        self.maxima = self.impacts[~common].reshape(int((~common).sum()), blocks, BLOCK_ITEMS).max(2)
         self.needed = MIN_SCORE - self.impacts[common].sum(0).reshape(blocks, BLOCK_ITEMS).max(1)
         # Any item lies whole in some passage of three steps.
         self.step = max([MIN_STEP_WORDS, *(-(-len(t) // 2) for t in texts)])
@@ -96,12 +96,11 @@ class ItemIndex:
         found = np.fromiter(map(self.terms.get, words, repeat(nothing)), dtype=np.int64, count=len(words))
         ranks = self.ranks[found]
         places = np.flatnonzero(ranks >= 0)
-        if not len(places):
-            return
-        steps = places // step
-        starts = np.flatnonzero(np.diff(steps, prepend=-1))
-        sums = np.zeros((len(words) // step + 3, self.maxima.shape[1]), dtype=np.float32)
-        sums[steps[starts] + 2] = np.add.reduceat(self.maxima[ranks[places]], starts, axis=0)
+        sums = np.zeros((len(words) // step + 3, len(self.needed)), dtype=np.float32)
+        if len(places):
+            steps = places // step
+            starts = np.flatnonzero(np.diff(steps, prepend=-1))
+            sums[steps[starts] + 2] = np.add.reduceat(self.maxima[ranks[places]], starts, axis=0)
         bounds = sums[2:] + sums[1:-1] + sums[:-2]  # of the passage that ends with each step
         for last, block in zip(*np.nonzero(bounds >= self.needed), strict=True):
             start = max(0, int(last) - 2) * step

@@ -118,21 +118,21 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """All suffixes in sorted order, by Larsson-Sadakane refinement.
 
-    Suffixes start out grouped by five bytes. Each round sorts only the groups that are still
+    Suffixes start out grouped by four bytes. Each round sorts only the groups that are still
     open, by the group of the suffix that follows at the depth reached, and doubles the depth.
     """
     size = len(data)
     if size > MOST_SUFFIXES:
         raise ValueError(f"a suffix array holds at most {MOST_SUFFIXES} bytes")
     # Keys carry the suffix in their lowest bits: plain sorts are much faster than indirect ones.
-    padded = np.concatenate([data, np.zeros(5, np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([data.astype(np.uint64) + np.uint64(1), np.zeros(4, np.uint64)])
     keys = np.zeros(size, np.uint64)
-    for i in range(5):
-        keys = (keys << np.uint64(8)) | padded[i : i + size]
+    for i in range(4):
+        keys = (keys << np.uint64(9)) | padded[i : i + size]
     order, firsts = _sort_packed(keys, np.arange(size))
     places = np.arange(size)
     rank = np.zeros(size + 1, np.int64)  # the end of the text comes before any suffix
-    reached = 5
+    reached = 4
     while True:
         rank[order[places]] = np.maximum.accumulate(np.where(firsts, places, 0)) + 1
         places = places[~(firsts & np.append(firsts[1:], True))]

@@ -180,8 +180,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     short = docs.where(F.length("text").between(1, SAMPLE_CHARS))
-    sample = short.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS)
-    texts = [r["text"] for r in sample.select("text").collect()]
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, short.count()))
+    sample = short.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)) < int(share * 2**30))
+    texts = [r["text"] for r in sample.select("text").collect()]  # about SAMPLE_DOCUMENTS short texts
     raw = train_dictionary(list(Encoder(tokenizer_file).encode(texts))) if texts else b""
     if raw:
         store, inner = storage.fs.FileSystem.from_uri(_dictionary_path(folder, hashlib.sha256(raw).hexdigest()))
