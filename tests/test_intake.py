@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from crash_tables import assert_same_rows, data_dir, duck, rows_of
 from crashlens.plans import intake
+from crashlens.schemas import TABLE_NAMES, table_schema
 from crashlens.sources.extracts import extract_path, load_extracts, read_extract_with_arrival
 from tiny import write_tiny
 
@@ -71,3 +72,10 @@ def test_amendment_merge_one_row_per_person(spark):
 
 def test_placeholder_counts(spark):
     assert_same_rows(intake.placeholder_counts_job(spark, ODD), duck(intake.PLACEHOLDER_COUNTS_SQL, ODD))
+
+
+def test_validation_of_an_empty_delivery_reports_every_rule(spark, scratch):
+    for table in TABLE_NAMES:
+        spark.createDataFrame([], table_schema(table)).write.parquet(f"{scratch}/{table}.parquet")
+    report = intake.validate_crash_extracts(spark, scratch, f"{scratch}/quarantine").collect()
+    assert len(report) == 11 and {r.violations for r in report} == {0}
