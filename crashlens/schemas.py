@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 LONG = T.LongType()
 INT = T.IntegerType()
 STRING = T.StringType()
+LOCAL_TIME = T.TimestampNTZType()
 
 # Column name -> type, in the order of the extract description.
 TABLE_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
@@ -65,8 +66,18 @@ TABLE_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
     ],
 }
 
+#: The four extracts of every delivery.
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_COLUMNS)
 
+# Beside the extracts: when each crash happened, and every version of the person reports.
+TABLE_COLUMNS["crash_event"] = [("CRASH_ID", LONG), ("CRASH_DATE", LOCAL_TIME)]
+TABLE_COLUMNS["crash_person_report"] = [
+    ("REPORT_ID", LONG),
+    *TABLE_COLUMNS["crash_person"][:3],
+    ("REPORT_DATE", LOCAL_TIME),
+    *TABLE_COLUMNS["crash_person"][3:],
+]
+
 # Key columns of each table: a unit is (crash, unit number), a person adds the person number.
 UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")

@@ -5,7 +5,9 @@ declared schema, its required columns are picked by name (order does not matter,
 are ignored) and cast to the types of :mod:`crashlens.schemas`. A missing column fails at once
 with its name. CSV is read with every value as text, so ZIP codes keep leading zeros and
 placeholders such as ``NA`` stay distinct from NULL; no inference pass scans the file. In CSV
-an empty unquoted field is NULL and a quoted empty field (``""``) is the empty string.
+an empty unquoted field is NULL and a quoted empty field (``""``) is the empty string. Large
+CSV files are read in parallel parts, which needs one record per line; ``multi_line`` reads
+files whose text holds line breaks, each in one task.
 """
 
 from __future__ import annotations
@@ -69,13 +71,19 @@ def conform(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _read_raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """Read files as delivered: CSV as text with a header row, other formats as stored."""
+def _read_raw(spark: SparkSession, path: str, fmt: str, multi_line: bool = False) -> DataFrame:
+    """Read files as delivered: CSV as text with a header row, other formats as stored.
+
+    Without ``multi_line``, a line that is not a whole CSV record fails the job. Every line is
+    parsed in full for that, whatever columns are asked for.
+    """
     if fmt == "csv":
         return (
             spark.read.option("header", True)
             .option("inferSchema", False)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
+            .option("mode", "FAILFAST")
+            .option("columnPruning", False)
             .option("escape", '"')
             .option("nullValue", _NEVER_A_VALUE)
             .csv(path)
@@ -83,11 +91,13 @@ def _read_raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
-def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", multi_line: bool = False
+) -> DataFrame:
     """Read one extract from ``path`` and conform it to its table description."""
     if table not in TABLE_COLUMNS:
         raise ValueError(f"unknown crash table {table!r}; expected one of {', '.join(TABLE_NAMES)}")
-    return conform(_read_raw(spark, path, fmt), table)
+    return conform(_read_raw(spark, path, fmt, multi_line), table)
 
 
 @dataclass(frozen=True)
@@ -109,13 +119,19 @@ class CrashExtracts:
 
 
 def load_extracts(
-    spark: SparkSession, data_dir: str, fmt: str = "parquet", file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    fmt: str = "parquet",
+    file_names: Mapping[str, str] | None = None,
+    multi_line: bool = False,
 ) -> CrashExtracts:
     """Read all four extracts from ``data_dir``, named ``<table>.<fmt>`` or by ``file_names``.
 
     Pass ``fmt="csv", file_names=DELIVERY_CSV_NAMES`` for a folder of the original CSV files.
     """
-    tables = {t: read_extract(spark, extract_path(data_dir, t, fmt, file_names), t, fmt) for t in TABLE_NAMES}
+    tables = {
+        t: read_extract(spark, extract_path(data_dir, t, fmt, file_names), t, fmt, multi_line) for t in TABLE_NAMES
+    }
     return CrashExtracts(
         unit=tables["crash_unit"],
         person=tables["crash_person"],

@@ -8,6 +8,7 @@ import pandas as pd
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ("crash_unit", "crash_person", "crash_charge", "crash_damage")
+DATED_TABLES = ("crash_event", "crash_person_report")
 
 
 def data_dir(name: str) -> str:
@@ -38,7 +39,7 @@ def duck(sql: str, directory: str | None = None, frames: dict | None = None) ->
     """Run DuckDB SQL over the crash tables of a folder, or over given pandas frames."""
     con = duckdb.connect()
     if directory is not None:
-        for t in TABLES:
+        for t in (*TABLES, *(t for t in DATED_TABLES if os.path.exists(f"{directory}/{t}.parquet"))):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{directory}/{t}.parquet')")
     for name, frame in (frames or {}).items():
         con.register(name, frame)
