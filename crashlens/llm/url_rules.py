@@ -123,9 +123,8 @@ def token_frequency(pages: DataFrame, rules: tuple[Rule, ...]) -> dict[str, int]
     tokens = sorted({t for rule in rules for t in rule.tokens()})
     if not tokens:
         return {}
-    wanted = pages.sparkSession.createDataFrame([(t,) for t in tokens], "token string")
     seen = pages.select(F.explode(F.split(F.lower("url"), "[^0-9a-z]+")).alias("token"))
-    return {r["token"]: r["count"] for r in seen.join(wanted, "token").groupBy("token").count().collect()}
+    return {r["token"]: r["count"] for r in seen.where(F.col("token").isin(tokens)).groupBy("token").count().collect()}
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES + GENERAL_RULES) -> DataFrame:
