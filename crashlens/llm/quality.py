@@ -113,13 +113,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Factori
     """Fit a model on ``docs(doc_id, text)`` with the 0/1 column ``label`` of ``labels``.
 
     Uses the ``TRAINING_DOCUMENTS`` labelled ids that come first by hash, so the driver holds
-    a bounded table of features. Rows without a label are ignored. Without any labelled
-    document the model scores everything 0.5.
+    a bounded table of features. Rows without a label are ignored, and of rows with the same
+    id one counts. Without any labelled document the model scores everything 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
     features = F.pandas_udf(_features, "binary")
-    found = docs.select("doc_id", "text").join(sample, "doc_id").select(features("text").alias("x"), "label").toPandas()
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", features("text").alias("x"), "label")
+    found = rows.groupBy("doc_id").agg(F.min("x").alias("x"), F.min("label").alias("label")).toPandas()
     rows = np.frombuffer(b"".join(map(bytes, found["x"])), dtype=np.float32).reshape(-1, WORD_BUCKETS + STRUCTURE_SIZE)
     structure = rows[:, WORD_BUCKETS:] if len(rows) else np.zeros((1, STRUCTURE_SIZE), np.float32)
     model = FactorisationMachine(structure.mean(0), structure.std(0) + 1e-3)
