@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.llm import decontamination, mixing, quality, simhash, token_files
 from crashlens.workspace import written
 
-#: The quality filter leaves no junk to mix.
-MIX_SHARES = {"plain": 0.99, "toxic": 0.01}
+#: The quality filter leaves no junk to mix, and next to nothing toxic shall stay.
+MIX_SHARES = {"plain": 0.995, "toxic": 0.005}
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

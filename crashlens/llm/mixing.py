@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from crashlens.workspace import written
 
 #: Hashed terms of the domain classifier, which bound its table whatever the vocabulary.
-TERM_BUCKETS = 16_384
+TERM_BUCKETS = 2**18
 #: Labelled documents it learns from, at most.
 TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.5
+#: A term speaks for itself if its count in some domain is this many standard errors from the expected.
+TELLING_ERRORS = 5.0
 MAX_STEPS = 25
 TOLERANCE = 1e-4
 #: A domain with a smaller part of the tokens counts as absent and is not scaled up.
@@ -36,26 +38,32 @@ def classify_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -
     """``(doc_id, tokens, p0, p1, ...)``: each document's size and its probability of each domain.
 
     A naive Bayes classifier over hashed terms learns from ``labelled(doc_id, domain)``, from
-    the ``TRAINING_DOCUMENTS`` ids that come first by hash. Documents without terms get the
-    domains' shares among the labelled ones. Rows with the same ``doc_id`` are one document.
+    the ``TRAINING_DOCUMENTS`` ids that come first by hash. Terms that are about as frequent in
+    every domain count as one and the same, or the chance finds among thousands of rare words
+    would outweigh the few that tell domains apart. Documents without terms get the domains'
+    shares among the labelled ones. Rows with the same ``doc_id`` are one document.
     """
     known = labelled.where(F.col("domain").isin(domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     of = [F.col("domain") == d for d in domains]
+    places = range(len(domains))
     shares = sample.agg(*(F.count_if(x) for x in of)).first()
     terms = _terms(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "domain").where("bucket IS NOT NULL")
     counts = written(terms.groupBy("bucket").agg(*(F.count_if(x).alias(f"c{i}") for i, x in enumerate(of))), "mixing")
-    totals = counts.agg(*(F.sum(f"c{i}") for i in range(len(domains)))).first()
+    totals = [n or 0 for n in counts.agg(*(F.sum(f"c{i}") for i in places)).first()]
+    telling = counts.where(_is_telling(totals))
+    size, *told = telling.agg(F.count("*"), *(F.sum(f"c{i}") for i in places)).first()
+    rest = [totals[i] - (told[i] or 0) for i in places]
     logs = [
-        F.log((F.coalesce(f"c{i}", F.lit(0)) + SMOOTHING) / ((totals[i] or 0) + SMOOTHING * TERM_BUCKETS)).alias(f"l{i}")
-        for i in range(len(domains))
+        F.log((F.coalesce(f"c{i}", F.lit(rest[i])) + SMOOTHING) / (totals[i] + SMOOTHING * (size + 1))).alias(f"l{i}")
+        for i in places
     ]
     evidence = (
         _terms(docs, "doc_id")
-        .join(F.broadcast(counts), "bucket", "left")
+        .join(F.broadcast(telling), "bucket", "left")
         .select("doc_id", "bucket", *logs)
         .groupBy("doc_id")
-        .agg(F.count("bucket").alias("tokens"), *(_sum_known(f"l{i}").alias(f"l{i}") for i in range(len(domains))))
+        .agg(F.count("bucket").alias("tokens"), *(_sum_known(f"l{i}").alias(f"l{i}") for i in places))
     )
     prior = [float(np.log((n + SMOOTHING) / (sum(shares) + SMOOTHING * len(domains)))) for n in shares]
     scores = [F.col(f"l{i}") + prior[i] for i in range(len(domains))]
@@ -63,6 +71,17 @@ def classify_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -
     return evidence.select("doc_id", "tokens", *(p.alias(f"p{i}") for i, p in enumerate(odds)))
 
 
+def _is_telling(totals: list[int]) -> Column:
+    """Whether a term's count in any domain is far from its share of all terms."""
+    every = reduce(add, [F.col(f"c{i}") for i in range(len(totals))])
+    shares = [n / max(1, sum(totals)) for n in totals]
+    far = [
+        F.pow(F.col(f"c{i}") - every * share, 2) > TELLING_ERRORS**2 * every * share * (1 - share)
+        for i, share in enumerate(shares)
+    ]
+    return reduce(or_, far)
+
+
 def _sum_known(column: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("bucket").isNotNull(), F.col(column))), F.lit(0.0))
 
