@@ -15,9 +15,10 @@ TERM_CLASSES = 2**18
 RAREST, COMMONEST = 0.0001, 0.2
 #: Below this many terms in the band, a text keeps all its terms.
 LEAST_TERMS = 4
-#: Random lexicons by how many terms they keep: some one in 16, some one in 64, 256 and 1024.
-QUARTERINGS, PER_QUARTERING = 4, 12
-LEXICONS = QUARTERINGS * PER_QUARTERING
+#: Random lexicons of each level. Those of the first keep one term in 16, of each further one a quarter of that.
+PER_LEVEL = 12
+#: Levels of lexicons, at least; long texts take more.
+LEAST_LEVELS = 4
 #: A lexicon in which both texts have more terms than this does not speak for their likeness.
 SPARSE_TERMS = 2
 
@@ -28,10 +29,10 @@ def _term_hashes(text: str) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def _random_parts(terms: Column) -> Column:
+def _random_parts(terms: Column, levels: int) -> Column:
     """What each random lexicon keeps of an array of hashed terms, by bits of the hashes."""
-    thinned = F.array(terms, *(F.filter(terms, _lacks_bits((4**k - 1) << 44)) for k in range(1, QUARTERINGS)))
-    places = F.array(*(F.lit(k << 24) for k in range(PER_QUARTERING)))
+    thinned = F.array(terms, *(F.filter(terms, _lacks_bits((4**k - 1) << 28)) for k in range(1, levels)))
+    places = F.array(*(F.lit(k << 24) for k in range(PER_LEVEL)))
     return F.flatten(
         F.transform(
             thinned, lambda own: F.transform(places, lambda p: F.filter(own, lambda t: t.bitwiseAND(F.lit(15 << 24)) == p))
@@ -60,12 +61,26 @@ def band_lexicon(docs: DataFrame) -> bytes:
     return bytes(lexicon)
 
 
-def fingerprint(text: str, lexicon: bytes) -> Column:
+def lexicon_levels(docs: DataFrame) -> int:
+    """How many levels of random lexicons suit every row of ``docs(text)``.
+
+    The last level's lexicons keep about one term of the text with the most terms, or fewer,
+    so that texts of any length have several lexicons with one or two of their terms.
+    """
+    most = docs.agg(F.max(F.size(_term_hashes("text")))).first()[0] or 0
+    levels = LEAST_LEVELS
+    while most > 16 * 4 ** (levels - 1):
+        levels += 1
+    return levels
+
+
+def fingerprint(text: str, lexicon: bytes, levels: int) -> Column:
     """The fingerprint of a text column: four characters for each random lexicon.
 
     Distinct terms within the band are sorted, each lexicon keeps a random part of them, and
     what it keeps is hashed to three hexadecimal digits after its number of terms (9: more).
     Lexicons differ in how many terms they keep, so that some suit any length of text.
+    Only fingerprints with the same lexicon and levels can be compared.
     """
     flags = F.lit(lexicon)
 
@@ -79,7 +94,7 @@ def fingerprint(text: str, lexicon: bytes) -> Column:
         lambda x: F.struct(x["every"].alias("every"), F.filter(x["every"], in_band).alias("band")),
     )
     terms = F.transform(chosen, lambda x: F.when(F.size(x["band"]) < LEAST_TERMS, x["every"]).otherwise(x["band"]))
-    kept = F.flatten(F.transform(terms, _random_parts))
+    kept = F.flatten(F.transform(terms, lambda own: _random_parts(own, levels)))
     digits = F.transform(
         kept,
         lambda part: F.concat(
@@ -96,7 +111,7 @@ def likeness(first: str, second: str) -> Column:
     one of them has at most ``SPARSE_TERMS``. In such lexicons, that share estimates the part
     of all terms that the texts have in common. Equal fingerprints give 1.
     """
-    places = F.sequence(F.lit(0), F.lit(LEXICONS - 1))
+    places = F.sequence(F.lit(0), (F.length(first) / 4).cast("int") - 1)
     pairs = F.transform(
         places, lambda i: F.struct(F.col(first).substr(i * 4 + 1, F.lit(4)).alias("a"), F.col(second).substr(i * 4 + 1, F.lit(4)).alias("b"))
     )
@@ -116,7 +131,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     The lexicon comes from all of ``docs``. NULL counts as empty; texts without words share a
     fingerprint, as do all equal texts. Repeated rows are returned as often as they came.
     """
-    return docs.select("doc_id", fingerprint("text", band_lexicon(docs)).alias("fingerprint"))
+    return docs.select("doc_id", fingerprint("text", band_lexicon(docs), lexicon_levels(docs)).alias("fingerprint"))
 
 
 def next_documents(sizes: DataFrame) -> DataFrame:
@@ -145,7 +160,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     need distinct ids; those without one are left out. An empty table gives no rows.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lexicon = band_lexicon(texts)
+    lexicon, levels = band_lexicon(texts), lexicon_levels(texts)
     order = written(next_documents(texts.select("doc_id", F.char_length("text").alias("n_chars"))), "document-order")
     wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), F.expr("n_chars div 3").alias("n"))
     starts = texts.join(wanted, "doc_id").select(F.col("for_id").alias("doc_id"), F.expr("left(text, int(n))").alias("start"))
@@ -160,8 +175,8 @@ def compare_edits(docs: DataFrame) -> DataFrame:
             "doc_id",
             "n_chars",
             F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-            fingerprint("text", lexicon).alias("fingerprint"),
-            fingerprint("edited", lexicon).alias("edited_fingerprint"),
+            fingerprint("text", lexicon, levels).alias("fingerprint"),
+            fingerprint("edited", lexicon, levels).alias("edited_fingerprint"),
         ),
         "fingerprints",
     )

@@ -228,6 +228,19 @@ def test_fingerprints_follow_edits(docs, texts, empty):
     assert fingerprints.compare_edits(empty).count() == 0
 
 
+def test_fingerprints_find_near_copies_of_long_texts(spark):
+    # Made-up words, so that the long text has 8,000 distinct ones.
+    words = [f"w{i}" for i in range(8000)]
+    edited = [f"new{i}" if i % 160 == 0 else word for i, word in enumerate(words)]
+    other = [f"other{i}" for i in range(8000)]
+    rows = [" ".join(words), " ".join(edited), " ".join(other), *(_text(seed, 40) for seed in range(12))]
+    made = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    prints = [r.fingerprint for r in fingerprints.fingerprint_documents(made).orderBy("doc_id").collect()]
+    pairs = spark.createDataFrame([(prints[0], prints[1]), (prints[0], prints[2])], "a string, b string")
+    near, far = (r[0] for r in pairs.select(fingerprints.likeness("a", "b")).collect())
+    assert near > 0.8 and far < 0.1
+
+
 def test_mixing_meets_targets(spark, empty):
     # Made-up domains with words of their own.
     rows = [(i, " ".join([WORDS[i % 2 * 8 + i // 2 % 8]] * 20 + ["the"] * 5), "ab"[i % 2] if i < 40 else None) for i in range(120)]
