@@ -15,8 +15,8 @@ TERM_CLASSES = 2**18
 RAREST, COMMONEST = 0.0001, 0.2
 #: Below this many terms in the band, a text keeps all its terms.
 LEAST_TERMS = 4
-#: Random lexicons of each level. Those of the first keep one term in 16, of each further one a quarter of that.
-PER_LEVEL = 12
+#: Random lexicons of each level. Those of the first share out all terms, those of each further one a quarter of the terms before.
+PER_LEVEL = 16
 #: Levels of lexicons, at least; long texts take more.
 LEAST_LEVELS = 4
 #: A lexicon in which both texts have more terms than this does not speak for their likeness.
@@ -35,7 +35,7 @@ def _random_parts(terms: Column, levels: int) -> Column:
     places = F.array(*(F.lit(k << 24) for k in range(PER_LEVEL)))
     return F.flatten(
         F.transform(
-            thinned, lambda own: F.transform(places, lambda p: F.filter(own, lambda t: t.bitwiseAND(F.lit(15 << 24)) == p))
+            thinned, lambda own: F.transform(places, lambda p: F.filter(own, lambda t: t.bitwiseAND(F.lit((PER_LEVEL - 1) << 24)) == p))
         )
     )
 
@@ -69,7 +69,7 @@ def lexicon_levels(docs: DataFrame) -> int:
     """
     most = docs.agg(F.max(F.size(_term_hashes("text")))).first()[0] or 0
     levels = LEAST_LEVELS
-    while most > 16 * 4 ** (levels - 1):
+    while most > PER_LEVEL * 4 ** (levels - 1):
         levels += 1
     return levels
 

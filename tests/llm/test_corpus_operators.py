@@ -241,6 +241,12 @@ def test_fingerprints_find_near_copies_of_long_texts(spark):
     assert near > 0.8 and far < 0.1
 
 
+def test_every_word_counts_in_fingerprints(spark):
+    made = spark.createDataFrame([(i, f"word{i}" if i else "") for i in range(60)], "doc_id long, text string")
+    prints = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(made).collect()}
+    assert [i for i in prints if prints[i] == prints[0]] == [0]
+
+
 def test_mixing_meets_targets(spark, empty):
     # Made-up domains with words of their own.
     rows = [(i, " ".join([WORDS[i % 2 * 8 + i // 2 % 8]] * 20 + ["the"] * 5), "ab"[i % 2] if i < 40 else None) for i in range(120)]
