@@ -18,10 +18,11 @@ TRAINING_DOCUMENTS = 20_000
 SMOOTHING = 0.5
 #: A term speaks for itself if its count in some domain is this many standard errors from the expected.
 TELLING_ERRORS = 5.0
-MAX_STEPS = 25
+MAX_STEPS = 200
+#: Part of its target that a domain may miss; for a domain with target zero, part of all tokens.
 TOLERANCE = 1e-4
-#: A domain with a smaller part of the tokens counts as absent and is not scaled up.
-ABSENT_SHARE = 1e-3
+#: A domain is absent, and not scaled up, if no document belongs to it with more than this probability.
+LIKELY = 0.5
 #: Share of the mixed tokens that each domain should supply.
 TARGET_SHARES = {"plain": 0.95, "junk": 0.04, "toxic": 0.01}
 
@@ -86,12 +87,9 @@ def _sum_known(column: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("bucket").isNotNull(), F.col(column))), F.lit(0.0))
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    """A document's rate after these steps, each projected to zero or more."""
-    rate = F.lit(1.0)
-    for step in steps:
-        rate = F.greatest(F.lit(0.0), rate + reduce(add, [F.col(f"p{i}") * float(x) for i, x in enumerate(step)]))
-    return rate
+def _rate(pull: np.ndarray) -> Column:
+    """A document's rate: one and what its domains pull it up or down, projected to zero or more."""
+    return F.greatest(F.lit(0.0), F.lit(1.0) + reduce(add, [F.col(f"p{i}") * float(x) for i, x in enumerate(pull)]))
 
 
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
@@ -99,31 +97,48 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
 
     Least squares by projected gradients over the rates of all documents, which start at one.
     A document's gradient is the total still missing per domain, weighted by its
-    probabilities; the small matrix of joint domain totals scales the steps. Each step is one
-    aggregate over ``members``, and only sums per domain reach the driver.
+    probabilities; the small matrix of joint domain totals scales the steps, and a step that
+    leads away from the solution is halved. Each step is one aggregate over ``members``, and
+    only sums per domain reach the driver. Absent domains are left as they are. Targets that
+    the others cannot meet raise a ``ValueError`` with the missing totals.
     """
-    size = len(targets)
-    want, steps = np.array(targets), []
+    places, want = range(len(targets)), np.array(targets, dtype=float)
+    found = members.agg(*(F.max((F.col("tokens") > 0) & (F.col(f"p{i}") > LIKELY)) for i in places)).first()
+    present = np.array([bool(x) for x in found])
+    allowed = TOLERANCE * np.where(want > 0, want, want.sum())
+    pull, step, least, ridge = np.zeros(len(want)), np.zeros(len(want)), np.inf, None
     for _ in range(MAX_STEPS):
-        rated = members.withColumn("rate", _rate(steps))
+        rated = members.withColumn("rate", _rate(pull + step))
         weight = F.col("tokens") * F.when(F.col("rate") > 0, 1.0).otherwise(0.0)
         row = rated.agg(
-            *(F.sum(F.col("rate") * F.col("tokens") * F.col(f"p{i}")) for i in range(size)),
-            *(F.sum(weight * F.col(f"p{i}") * F.col(f"p{j}")) for i in range(size) for j in range(size)),
+            F.sum(F.col("rate") * F.col("rate") * F.col("tokens")),
+            *(F.sum(F.col("rate") * F.col("tokens") * F.col(f"p{i}")) for i in places),
+            *(F.sum(weight * F.col(f"p{i}") * F.col(f"p{j}")) for i in places for j in places),
         ).first()
-        sums = np.array([x or 0.0 for x in row], dtype=float)
-        missing, joint = want - sums[:size], sums[size:].reshape(size, size)
-        if np.abs(missing).max() <= TOLERANCE * max(1.0, want.sum()) or not joint.any():
-            break
-        steps.append(np.linalg.lstsq(joint, missing, rcond=ABSENT_SHARE)[0])
-    return members.withColumn("rate", _rate(steps))
+        squares, *sums = (x or 0.0 for x in row)
+        missing = np.where(present, want - sums[: len(want)], 0.0)
+        if (np.abs(missing) <= allowed).all():
+            return rated
+        height = squares / 2 - (pull + step) @ want
+        if height > least + 1e-12 * abs(least):
+            step = step / 2
+            continue
+        pull, least = pull + step, height
+        joint = np.array(sums[len(want) :]).reshape(len(want), -1)[np.ix_(present, present)]
+        # Keeps the matrix solvable where a domain's documents are all at rate zero.
+        ridge = 1e-12 * joint.diagonal() if ridge is None else ridge
+        scale = 1 / np.sqrt(joint.diagonal() + ridge)
+        step = np.zeros(len(want))
+        scaled = (joint + np.diag(ridge)) * np.outer(scale, scale)
+        step[present] = scale * np.linalg.solve(scaled, scale * missing[present])
+    raise ValueError(f"no rates meet the domain totals {want.tolist()}; still missing: {missing.tolist()}")
 
 
 def domain_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] | None = None) -> DataFrame:
     """``(doc_id, tokens, domain probabilities, rate)``, one row per document.
 
     ``shares`` gives each domain's part of the mixed tokens, of which there are as many as
-    before (terms count as tokens). Domains without any document stay below their target.
+    before (terms count as tokens). Domains without any likely document stay below their target.
     Empty and NULL texts have no tokens. An empty table gives no rows.
     """
     shares = shares or TARGET_SHARES

@@ -257,3 +257,20 @@ def test_mixing_meets_targets(spark, empty):
     assert np.allclose(totals, [2400, 600], rtol=1e-3) and min(r.rate for r in rated) >= 0
     assert mixing.mix(made, labelled, {"a": 0.8, "b": 0.2}).columns == made.columns
     assert mixing.domain_rates(empty, labelled, {"a": 0.8, "b": 0.2}).count() == 0
+
+
+def test_mixing_raises_rare_domains(spark):
+    # Made-up domains: "b" has 60 of 120,060 words.
+    rows = [(i, "amber basil cedar delta " * 250, "a") for i in range(120)] + [(120, "quartz " * 60, "b")]
+    made = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    rated = mixing.domain_rates(made, made.select("doc_id", "domain"), {"a": 0.99, "b": 0.01}).collect()
+    # Each text ends in a space, which counts as no word.
+    totals = [sum(r.rate * r.tokens * r[f"p_{d}"] for r in rated) for d in "ab"]
+    assert np.allclose(totals, [0.99 * 120_060, 0.01 * 120_060], rtol=1e-3)
+
+
+def test_mixing_fails_if_targets_cannot_be_met(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_STEPS", 5)
+    members = spark.createDataFrame([(1, 100, 0.6, 0.4), (2, 100, 0.4, 0.6)], "doc_id long, tokens long, p0 double, p1 double")
+    with pytest.raises(ValueError, match="still missing"):
+        mixing.fit_rates(members, [190.0, 10.0])
