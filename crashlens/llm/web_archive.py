@@ -120,9 +120,11 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
     )
     first = prints.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"))
     copies = prints.where(F.col("size") >= min_revisit_bytes).join(first, "digest").where("page_id <> refers_to")
-    marked = pages.select(F.col("page_id").cast("long"), "url", "html").join(
-        copies.select("page_id", "refers_to").distinct(), "page_id", "left"
+    # Rows of one page_id can differ in payload, and only those with the repeated one refer to it.
+    marked = pages.select(F.col("page_id").cast("long"), "url", "html", F.sha1(payload).alias("digest")).join(
+        copies.select("page_id", "digest", "refers_to").distinct(), ["page_id", "digest"], "left"
     )
+    marked = marked.select("page_id", "url", "html", "refers_to")
     return written(marked.mapInPandas(_write_archives(folder), _CAPTURE), "captures")
 
 

@@ -215,6 +215,13 @@ def test_web_archive_round_trip(spark, scratch):
     assert web_archive.archive_pages(pages.limit(0)).count() == 0
 
 
+def test_web_archive_keeps_each_payload_of_a_page(spark, scratch):
+    rows = [(1, "http://a.org/", "same"), (2, "http://a.org/", "same"), (2, "http://b.org/", "other")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    index = web_archive.CaptureIndex(web_archive.write_index(web_archive.write_archives(pages, scratch), scratch))
+    assert [(warc["WARC-Type"], payload) for warc, _, payload in index.find("http://b.org/")] == [("response", b"other")]
+
+
 def test_fingerprints_follow_edits(docs, texts, empty):
     rows = {r.doc_id: r for r in fingerprints.compare_edits(docs).collect()}
     last = len(texts) - 1
