@@ -13,7 +13,9 @@ Only touched partitions are rewritten. Choose the partition value so that a batc
 few of them: for keys that grow over time, such as crash ids, a range block of the key
 (:func:`key_block`) keeps new rows in the newest blocks; for small tables a hash bucket
 (:func:`hash_bucket`) is enough. A batch stopped while it replaces partitions is completed on
-replay from its staged result, so no row is lost with a half-replaced partition.
+replay from its staged result, so no row is lost with a half-replaced partition. Staged results
+are named by stream and batch: a stream with a new checkpoint starts at batch 0 again and must
+not find the result of another one. A run removes what it staged once the next batch is in.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.streaming.runner import BatchWriter
-from crashlens.workspace import files_match
+from crashlens.workspace import files_match, remove_folder
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -49,10 +51,11 @@ def upsert_batch(
     key: Sequence[str],
     partition: Partitioner | None = None,
     batch_id: int | str | None = None,
-) -> None:
+) -> str:
     """Replace or insert the rows of ``changes`` (unique per ``key``) in the table at ``table``.
 
     A batch that is replayed under the same ``batch_id`` publishes its finished merge again.
+    Returns the folder that holds the staged result.
     """
     spark = changes.sparkSession
     key = list(key)
@@ -63,7 +66,7 @@ def upsert_batch(
         changed = spark.read.parquet(f"{staging}/changes")
         lowest, highest = changed.agg(F.min(BUCKET), F.max(BUCKET)).first()
         if lowest is None:
-            return
+            return staging
         merged = changed
         if files_match(spark, f"{table}/{BUCKET}=*"):
             touched = changed.select(BUCKET).distinct()
@@ -80,13 +83,23 @@ def upsert_batch(
         .partitionBy(BUCKET)
         .parquet(table)
     )
+    return staging
+
+
+def _stream_id(batch: DataFrame) -> str:
+    """The id that a stream keeps in its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def upsert_into(table: str, key: Sequence[str], partition: Partitioner | None = None) -> BatchWriter:
     """A ``foreachBatch`` writer that upserts each batch into ``table`` by ``key``."""
+    staged: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table, key, partition, batch_id)
+        # The latest staged result stays, in case its batch is replayed.
+        staged.append(upsert_batch(batch, table, key, partition, f"{_stream_id(batch)}-{batch_id}"))
+        while len(staged) > 1:
+            remove_folder(batch.sparkSession, staged.pop(0))
 
     return write
 

@@ -39,3 +39,9 @@ def files_match(spark: SparkSession, pattern: str) -> bool:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return found is not None and len(found) > 0
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,5 +1,6 @@
 """Streaming jobs: results after several batches and a stop/restart equal the batch answers."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -8,16 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from crash_tables import data_dir, rows_of
+from crash_tables import assert_same_rows, data_dir, duck, rows_of
 from crashlens.plans import damage, fatalities, profiles
 from crashlens.sources.extracts import load_extracts
 from crashlens.streaming import alcohol as s_alcohol
 from crashlens.streaming import damage as s_damage
 from crashlens.streaming import fatalities as s_fatalities
+from crashlens.streaming import outcomes, overdue
 from crashlens.streaming import speeding as s_speeding
 from crashlens.streaming import summary as s_summary
-from crashlens.streaming.runner import read_latest, run_to_completion
-from crashlens.streaming.upsert import hash_bucket, key_block, read_upserted, upsert_batch
+from crashlens.streaming.runner import read_latest, run_to_completion, start
+from crashlens.streaming.upsert import hash_bucket, key_block, read_upserted, upsert_batch, upsert_into
 
 SOURCE = data_dir("odd")
 PARTS = 4
@@ -183,3 +185,67 @@ def test_upserted_table_without_rows_is_empty(spark, scratch):
     upsert_batch(spark.createDataFrame([], "k long, v long"), f"{scratch}/table", ["k"], None, 0)
     empty = read_upserted(spark, f"{scratch}/table")
     assert empty.columns == ["k", "v"] and empty.count() == 0
+
+
+def test_changed_outcomes(spark):
+    files, land = _staged("crash_person_report")
+    out = _run_in_two_goes(lambda *a, **k: outcomes.start_changed_outcomes(spark, *a, **k), files, land, tempfile.mkdtemp())
+    assert_same_rows(outcomes.read_changed_outcomes(spark, out), duck(outcomes.STREAM_CHANGED_OUTCOMES_SQL, SOURCE))
+
+
+def test_late_report_corrects_changed_outcomes(spark):
+    def reports(*rows):
+        return [(number, 1, 1, 1, dt.datetime(2021, 1, day, hour), deaths) for number, day, hour, deaths in rows]
+
+    schema = "REPORT_ID long, CRASH_ID long, UNIT_NBR long, PRSN_NBR long, REPORT_DATE timestamp_ntz, DEATH_CNT int"
+    first = reports((9, 2, 0, 0), (4, 9, 5, 2), (7, 9, 4, None))
+    late = reports((1, 4, 6, 1), (2, 4, 6, 0))
+    for rows, want in ((first, [(4, True, 7)]), (first + late, [(1, True, 2), (2, False, 0), (4, True, 4)])):
+        got = outcomes.outcome_changes(spark.createDataFrame(rows, schema)).collect()
+        assert [tuple(change) for row in got for change in row.changes] == want
+
+
+def test_overdue_reports_over_a_restart(spark):
+    tables = ("crash_event", "crash_person_report")
+    staged, work = {t: _staged(t) for t in tables}, tempfile.mkdtemp()
+    sources = {t: staged[t][1] for t in tables}
+    for upto in (1, PARTS):
+        for t in tables:
+            _land(staged[t][0], staged[t][1], upto)
+        run_to_completion(
+            overdue.start_overdue_reports(spark, sources, f"{work}/checkpoint", f"{work}/out", max_files_per_trigger=1)
+        )
+    assert_same_rows(overdue.read_overdue_reports(spark, f"{work}/out"), duck(overdue.STREAM_OVERDUE_REPORTS_SQL, SOURCE))
+
+
+def test_overdue_reports_by_hand(spark):
+    crash, minute = dt.datetime(2021, 1, 1, 12), dt.timedelta(minutes=1)
+    due = crash + dt.timedelta(days=30)
+    # On time to the minute, a minute late, never, never but not yet due, and without a date.
+    events = [(1, crash), (2, crash), (3, crash), (4, crash + 2 * minute), (5, None)]
+    reports = [(1, due), (2, due + minute), (6, due + 2 * minute)]
+    times = overdue.report_times(
+        spark.createDataFrame(events, "CRASH_ID long, CRASH_DATE timestamp_ntz"),
+        spark.createDataFrame(reports, "CRASH_ID long, REPORT_DATE timestamp_ntz"),
+    )
+    assert {tuple(r) for r in overdue.overdue_crashes(times).collect()} == {(2, 30), (3, None)}
+
+
+def test_upserts_survive_a_new_checkpoint(spark, scratch):
+    table, land = f"{scratch}/table", f"{scratch}/land"
+    for go, rows in enumerate([[(1, 10)], [(1, 11), (2, 20)], [(1, 99), (3, 30)]]):
+        spark.createDataFrame(rows, "k long, v long").write.mode("append").parquet(f"{land}{go}")
+        stream = spark.readStream.schema("k long, v long").parquet(f"{land}{go}").groupBy("k").agg(F.max("v").alias("v"))
+        writer = stream.writeStream.outputMode("update").foreachBatch(upsert_into(table, ["k"]))
+        run_to_completion(start(writer, f"{scratch}/checkpoint{go}"))
+    assert {tuple(r) for r in read_upserted(spark, table).select("k", "v").collect()} == {(1, 99), (2, 20), (3, 30)}
+
+
+def test_upserts_leave_one_staged_result_per_run(spark, scratch):
+    table, land = f"{scratch}/table", f"{scratch}/land"
+    spark.range(40).withColumn("v", F.col("id")).repartition(4).write.parquet(land)
+    stream = spark.readStream.schema("id long, v long").option("maxFilesPerTrigger", 1).parquet(land)
+    counts = stream.groupBy("id").agg(F.max("v").alias("v"))
+    run_to_completion(start(counts.writeStream.outputMode("update").foreachBatch(upsert_into(table, ["id"])), f"{scratch}/progress"))
+    assert read_upserted(spark, table).count() == 40
+    assert len(os.listdir(f"{table}/_staging")) == 1
