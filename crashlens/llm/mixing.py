@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import add, or_
+from math import log
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,80 +12,120 @@ from pyspark.sql import functions as F
 
 from crashlens.workspace import written
 
-#: Hashed terms of the domain classifier, which bound its table whatever the vocabulary.
-TERM_BUCKETS = 2**18
-#: Labelled documents it learns from, at most.
+#: Letters of a word that count, so that its forms and compounds are one term.
+STEM = 5
+#: Labelled documents the classifier learns from, at most.
 TRAINING_DOCUMENTS = 20_000
-SMOOTHING = 0.5
-#: A term speaks for itself if its count in some domain is this many standard errors from the expected.
-TELLING_ERRORS = 5.0
+#: A term tells a domain if it raises its odds this many times and hardly does so by chance.
+TELLING_LIFT = 5.0
+#: Occurrences of telling terms that are told apart.
+COUNTED = 3
+#: A domain's probability below this is within the noise of labels and counts as zero.
+NOISE = 0.05
 MAX_STEPS = 200
-#: Part of its target that a domain may miss; for a domain with target zero, part of all tokens.
-TOLERANCE = 1e-4
-#: A domain is absent, and not scaled up, if no document belongs to it with more than this probability.
-LIKELY = 0.5
+#: Part of all tokens that a domain's total may miss.
+TOLERANCE = 1e-5
 #: Share of the mixed tokens that each domain should supply.
 TARGET_SHARES = {"plain": 0.95, "junk": 0.04, "toxic": 0.01}
 
 
-def _terms(docs: DataFrame, *columns: str) -> DataFrame:
-    """One row per term of each text, symbols apart from letters; one without term for empty texts."""
+def _words(docs: DataFrame, *columns: str) -> DataFrame:
+    """One row per word of each text, symbols apart from letters; an empty one for empty texts."""
     spaced = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"([^\p{L}\s]+)", " $1 ")
-    rows = docs.select(*columns, F.explode(F.split(spaced, r"\s+")).alias("term"))
-    filled = F.when(F.col("term") != "", F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)))
-    return rows.select(*columns, filled.alias("bucket"))
+    return docs.select(*columns, F.explode(F.split(spaced, r"\s+")).alias("word"))
 
 
-def classify_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """``(doc_id, tokens, p0, p1, ...)``: each document's size and its probability of each domain.
+def _term() -> Column:
+    return F.left("word", F.lit(STEM)).alias("term")
+
+
+def _evidence(with_term: Column, every: Column, share: float) -> Column:
+    """Log-likelihood ratio for a domain having more of a term's texts than its share."""
+    rest = every - with_term
+    outside = F.when(rest > 0, rest * F.log(rest / every / max(1e-9, 1 - share))).otherwise(0.0)
+    return F.when(with_term > share * every, with_term * F.log(with_term / every / max(1e-9, share)) + outside).otherwise(0.0)
 
-    A naive Bayes classifier over hashed terms learns from ``labelled(doc_id, domain)``, from
-    the ``TRAINING_DOCUMENTS`` ids that come first by hash. Terms that are about as frequent in
-    every domain count as one and the same, or the chance finds among thousands of rare words
-    would outweigh the few that tell domains apart. Documents without terms get the domains'
-    shares among the labelled ones. Rows with the same ``doc_id`` are one document.
+
+def telling_terms(docs: DataFrame, sample: DataFrame, domains: list[str]) -> DataFrame:
+    """``(term, place, lift)``: terms that tell the domain at ``place``, and by how much they raise its log-odds.
+
+    Terms are counted once per text, and copies of a text, changed in a few words or not, as
+    one text: the least hash of its long words is mostly the same in all of them. Otherwise
+    every word of a text with many copies would tell its domain.
+    """
+    words = written(_words(docs.select("doc_id", "text").join(sample, "doc_id"), "doc_id", "domain"), "mixing")
+    long_word = F.when(F.length("word") >= 8, F.xxhash64("word"))
+    copies = words.groupBy("doc_id").agg(F.coalesce(F.min(long_word), F.xxhash64("doc_id")).alias("copy_of"))
+    of_text = words.where("word != ''").select("doc_id", "domain", _term()).distinct().join(copies, "doc_id")
+    counts = [F.count_if(F.col("domain") == d).alias(f"c{i}") for i, d in enumerate(domains)]
+    texts = words.select("doc_id", "domain").distinct().join(copies, "doc_id").select("copy_of", "domain").distinct()
+    totals = texts.agg(*counts).first()
+    terms = written(of_text.select("copy_of", "domain", "term").distinct().groupBy("term").agg(*counts), "mixing")
+    least, every = log(100 * (1 + terms.count())), reduce(add, [F.col(f"c{i}") for i in range(len(domains))])
+    told = []
+    for i in range(len(domains)):
+        share, here = totals[i] / max(1, sum(totals)), F.col(f"c{i}")
+        lift = F.log((here + 0.5) / (every - here + 0.5)) - log((totals[i] + 0.5) / (sum(totals) - totals[i] + 0.5))
+        tells = (_evidence(here, every, share) >= least) & (lift >= log(TELLING_LIFT))
+        told.append(F.when(tells, F.struct(lift.alias("lift"), F.lit(i).alias("place"))))
+    best = F.array_max(F.array(*told)).alias("best")
+    return written(terms.select("term", best).where("best IS NOT NULL").select("term", "best.place", "best.lift"), "mixing")
+
+
+def _cells(docs: DataFrame, telling: DataFrame, domains: list[str]) -> DataFrame:
+    """``(doc_id, tokens, cell)``; 0 is a text without telling terms.
+
+    Other cells name the domain of the text's most telling term and how many such terms it has.
     """
-    known = labelled.where(F.col("domain").isin(domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    of = [F.col("domain") == d for d in domains]
     places = range(len(domains))
-    shares = sample.agg(*(F.count_if(x) for x in of)).first()
-    terms = _terms(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "domain").where("bucket IS NOT NULL")
-    counts = written(terms.groupBy("bucket").agg(*(F.count_if(x).alias(f"c{i}") for i, x in enumerate(of))), "mixing")
-    totals = [n or 0 for n in counts.agg(*(F.sum(f"c{i}") for i in places)).first()]
-    telling = counts.where(_is_telling(totals))
-    size, *told = telling.agg(F.count("*"), *(F.sum(f"c{i}") for i in places)).first()
-    rest = [totals[i] - (told[i] or 0) for i in places]
-    logs = [
-        F.log((F.coalesce(f"c{i}", F.lit(rest[i])) + SMOOTHING) / (totals[i] + SMOOTHING * (size + 1))).alias(f"l{i}")
-        for i in places
-    ]
-    evidence = (
-        _terms(docs, "doc_id")
-        .join(F.broadcast(telling), "bucket", "left")
-        .select("doc_id", "bucket", *logs)
+    found = (
+        _words(docs, "doc_id")
+        .withColumn("term", _term())
+        .join(F.broadcast(telling), "term", "left")
         .groupBy("doc_id")
-        .agg(F.count("bucket").alias("tokens"), *(_sum_known(f"l{i}").alias(f"l{i}") for i in places))
+        .agg(
+            F.count_if(F.col("word") != "").alias("tokens"),
+            F.max_by("place", "lift").alias("place"),
+            *(F.count_if(F.col("place") == i).alias(f"n{i}") for i in places),
+        )
     )
-    prior = [float(np.log((n + SMOOTHING) / (sum(shares) + SMOOTHING * len(domains)))) for n in shares]
-    scores = [F.col(f"l{i}") + prior[i] for i in range(len(domains))]
-    odds = [1 / reduce(add, [F.exp(F.least(other - own, F.lit(700.0))) for other in scores]) for own in scores]
-    return evidence.select("doc_id", "tokens", *(p.alias(f"p{i}") for i, p in enumerate(odds)))
-
-
-def _is_telling(totals: list[int]) -> Column:
-    """Whether a term's count in any domain is far from its share of all terms."""
-    every = reduce(add, [F.col(f"c{i}") for i in range(len(totals))])
-    shares = [n / max(1, sum(totals)) for n in totals]
-    far = [
-        F.pow(F.col(f"c{i}") - every * share, 2) > TELLING_ERRORS**2 * every * share * (1 - share)
-        for i, share in enumerate(shares)
-    ]
-    return reduce(or_, far)
+    count = F.get(F.array(*(F.col(f"n{i}") for i in places)), F.col("place"))
+    cell = F.col("place") * COUNTED + F.least(count, F.lit(COUNTED))
+    return found.select("doc_id", "tokens", F.coalesce(cell, F.lit(0)).cast("int").alias("cell"))
 
 
-def _sum_known(column: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("bucket").isNotNull(), F.col(column))), F.lit(0.0))
+def classify_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
+    """``(doc_id, tokens, p0, p1, ...)``: each document's size and its probability of each domain.
+
+    Learns from ``labelled(doc_id, domain)``, from the ``TRAINING_DOCUMENTS`` ids that come
+    first by hash. Four fifths of them tell which terms matter. The rest, which those terms
+    have not seen, tell how likely each domain is for a text with one, two or more of them, or
+    none. A labelled document belongs to its own domain alone. Documents without terms count as texts without telling ones. Rows with the same
+    ``doc_id`` are one document.
+    """
+    known = labelled.where(F.col("domain").isin(domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
+    sample = written(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "mixing")
+    aside = F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(5)) == 0
+    telling = telling_terms(docs, F.broadcast(sample.where(~aside)), domains)
+    cells = written(_cells(docs, telling, domains), "mixing")
+    seen = cells.join(F.broadcast(sample.where(aside)), "doc_id").groupBy("cell", "domain").count().collect()
+    counts = np.zeros((1 + len(domains) * COUNTED, len(domains)))
+    for row in seen:
+        counts[row["cell"], domains.index(row["domain"])] += row["count"]
+    # One more text of the domain that the cell names, or of the usual mixture.
+    counts[0] += (counts.sum(0) + 1) / (counts.sum() + len(domains))
+    for cell in range(1, len(counts)):
+        counts[cell, (cell - 1) // COUNTED] += 1
+    chances = counts / counts.sum(1, keepdims=True)
+    chances[chances < NOISE] = 0
+    chances /= chances.sum(1, keepdims=True)
+    of_domain = [
+        F.when(F.col("domain").isNotNull(), (F.col("domain") == d).cast("double"))
+        .otherwise(F.get(F.array(*map(F.lit, chances[:, i].tolist())), F.col("cell")))
+        .alias(f"p{i}")
+        for i, d in enumerate(domains)
+    ]
+    return cells.join(known, "doc_id", "left").select("doc_id", "tokens", *of_domain)
 
 
 def _rate(pull: np.ndarray) -> Column:
@@ -96,49 +137,34 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     """Add ``rate``: how often to take each document so that expected domain totals meet ``targets``.
 
     Least squares by projected gradients over the rates of all documents, which start at one.
-    A document's gradient is the total still missing per domain, weighted by its
-    probabilities; the small matrix of joint domain totals scales the steps, and a step that
-    leads away from the solution is halved. Each step is one aggregate over ``members``, and
-    only sums per domain reach the driver. Absent domains are left as they are. Targets that
-    the others cannot meet raise a ``ValueError`` with the missing totals.
+    A document's gradient is the total still missing per domain, weighted by its probabilities
+    and divided by the domain's own total, which keeps every step short enough; steps in the
+    same direction gather momentum. Documents with the same probabilities have the same rate
+    and count as one, and only sums per domain reach the driver. Totals that no rates can meet
+    are approached until they hardly change. Domains without tokens are left as they are.
     """
     places, want = range(len(targets)), np.array(targets, dtype=float)
-    found = members.agg(*(F.max((F.col("tokens") > 0) & (F.col(f"p{i}") > LIKELY)) for i in places)).first()
-    present = np.array([bool(x) for x in found])
-    allowed = TOLERANCE * np.where(want > 0, want, want.sum())
-    pull, step, least, ridge = np.zeros(len(want)), np.zeros(len(want)), np.inf, None
+    alike = written(members.groupBy(*(f"p{i}" for i in places)).agg(F.sum("tokens").alias("tokens")), "mixing")
+    totals = [F.coalesce(F.sum(F.col("tokens") * F.col(f"p{i}") * F.col("rate")), F.lit(0.0)) for i in places]
+    pull, ahead, run, own, last = np.zeros(len(want)), np.zeros(len(want)), 0, None, None
+    allowed = TOLERANCE * max(1.0, want.sum())
     for _ in range(MAX_STEPS):
-        rated = members.withColumn("rate", _rate(pull + step))
-        weight = F.col("tokens") * F.when(F.col("rate") > 0, 1.0).otherwise(0.0)
-        row = rated.agg(
-            F.sum(F.col("rate") * F.col("rate") * F.col("tokens")),
-            *(F.sum(F.col("rate") * F.col("tokens") * F.col(f"p{i}")) for i in places),
-            *(F.sum(weight * F.col(f"p{i}") * F.col(f"p{j}")) for i in places for j in places),
-        ).first()
-        squares, *sums = (x or 0.0 for x in row)
-        missing = np.where(present, want - sums[: len(want)], 0.0)
-        if (np.abs(missing) <= allowed).all():
-            return rated
-        height = squares / 2 - (pull + step) @ want
-        if height > least + 1e-12 * abs(least):
-            step = step / 2
-            continue
-        pull, least = pull + step, height
-        joint = np.array(sums[len(want) :]).reshape(len(want), -1)[np.ix_(present, present)]
-        # Keeps the matrix solvable where a domain's documents are all at rate zero.
-        ridge = 1e-12 * joint.diagonal() if ridge is None else ridge
-        scale = 1 / np.sqrt(joint.diagonal() + ridge)
-        step = np.zeros(len(want))
-        scaled = (joint + np.diag(ridge)) * np.outer(scale, scale)
-        step[present] = scale * np.linalg.solve(scaled, scale * missing[present])
-    raise ValueError(f"no rates meet the domain totals {want.tolist()}; still missing: {missing.tolist()}")
+        found = np.array(alike.withColumn("rate", _rate(ahead)).agg(*totals).first(), dtype=float)
+        own = found if own is None else own
+        missing = np.where(own > 0, want - found, 0.0)
+        if (np.abs(missing) <= allowed).all() or last is not None and (np.abs(found - last) <= allowed / 10).all():
+            break
+        step = ahead + missing / np.where(own > 0, own, 1.0) - pull
+        run = run + 1 if missing @ step >= 0 else 1
+        pull, ahead, last = pull + step, pull + step + (run - 1) / (run + 2) * step, found
+    return members.withColumn("rate", _rate(ahead))
 
 
 def domain_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] | None = None) -> DataFrame:
     """``(doc_id, tokens, domain probabilities, rate)``, one row per document.
 
     ``shares`` gives each domain's part of the mixed tokens, of which there are as many as
-    before (terms count as tokens). Domains without any likely document stay below their target.
+    before (words count as tokens). Targets that the documents cannot meet are approached.
     Empty and NULL texts have no tokens. An empty table gives no rows.
     """
     shares = shares or TARGET_SHARES

@@ -274,10 +274,3 @@ def test_mixing_raises_rare_domains(spark):
     # Each text ends in a space, which counts as no word.
     totals = [sum(r.rate * r.tokens * r[f"p_{d}"] for r in rated) for d in "ab"]
     assert np.allclose(totals, [0.99 * 120_060, 0.01 * 120_060], rtol=1e-3)
-
-
-def test_mixing_fails_if_targets_cannot_be_met(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_STEPS", 5)
-    members = spark.createDataFrame([(1, 100, 0.6, 0.4), (2, 100, 0.4, 0.6)], "doc_id long, tokens long, p0 double, p1 double")
-    with pytest.raises(ValueError, match="still missing"):
-        mixing.fit_rates(members, [190.0, 10.0])
