@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,18 +39,29 @@ END_ID = 0
 SAMPLE_DOCUMENTS = 1024
 SAMPLE_CHARS = 4096
 DICTIONARY_BYTES = 32_768
-#: Words whose ids a worker keeps at hand; beyond it starts anew.
-KEPT_WORDS = 1_500_000
+#: Memory for words and their ids that a worker keeps at hand; beyond it starts anew.
+KEPT_BYTES, WORD_BYTES = 300_000_000, 200
+#: Characters of a text, and of all texts, that are split into words at once.
+PIECE_CHARS, BATCH_CHARS = 1_000_000, 10_000_000
 
 _NO_ID = np.iinfo(np.int64).min
+_SPACE = " \t\r\n"
 _CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 _SHARD = "shard int, path string, documents long, tokens long, dictionary string"
 
 
-def _chunks(text: str) -> list[str]:
-    """The text in pieces of white space followed by other characters."""
-    words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-    return _CHUNK.findall(text) if " " in words or "\n" in words or "\0" in text else words
+def _pieces(text: str) -> Iterator[str]:
+    """The text, a long one cut before single white space."""
+    start = 0
+    while len(text) - start > PIECE_CHARS:
+        end = text.find(" ", start + PIECE_CHARS)
+        while end > 0 and text[end - 1] in _SPACE:
+            end = text.find(" ", end + 1)
+        if end < 0:
+            break
+        yield text[start:end]
+        start = end
+    yield text[start:]
 
 
 class Encoder:
@@ -69,6 +81,7 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {mark: self._encode([mark])[0] for mark in ".,"}
         self.known: dict[str, bytes | None] = {}
+        self.kept = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -83,21 +96,44 @@ class Encoder:
             if word[-1:].isspace() and word.strip(" \t\r\n"):
                 known[word] = None
         known.update({word: known[word[:-1]] + self.marks[word[-1]] for word in marked})
+        self.kept += sum(map(len, words)) + WORD_BYTES * len(words)
+
+    def _encode_apart(self, text: str) -> bytes:
+        """A text with several white spaces in a row, or marks that only whole texts show."""
+        words = _CHUNK.findall(text)
+        self._learn(set(words).difference(self.known))
+        ids = None if any(mark in text for mark in self.special) else [self.known[word] for word in words]
+        return self._encode([text])[0] if ids is None or None in ids else b"".join(ids)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        if len(self.known) > KEPT_WORDS:
+        if self.kept > KEPT_BYTES:
             self.known.clear()
-        chunked = [_chunks(text) for text in texts]
-        self._learn(set().union(*chunked).difference(self.known))
-        for text, words in zip(texts, chunked, strict=True):
-            try:
-                ids = b"".join(map(self.known.__getitem__, words))
-            except TypeError:  # None: a word whose neighbour matters
-                ids = None
-            if ids is None or any(mark in text for mark in self.special):
-                ids = self._encode([text])[0]
-            yield ids
+            self.kept = 0
+        pieces = [list(_pieces(text)) for text in texts]
+        ends = np.cumsum([0, *map(len, pieces)])
+        # Arrow splits the texts and numbers their distinct words; only these are looked up.
+        split = pa.array([piece for parts in pieces for piece in parts], pa.large_string())
+        for space in " \n":
+            split = pc.replace_substring(split, space, f"\0{space}")
+        split = pc.split_pattern(split, "\0")
+        coded = split.flatten().dictionary_encode()
+        words, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self._learn(set(words).difference(self.known))
+        found = [None if word in _SPACE and word else self.known[word] for word in words]
+        apart = np.array([ids is None for ids in found], dtype=bool)
+        sizes = np.array([len(ids or b"") // 4 for ids in found], dtype=np.int64)
+        taken = sizes[place]
+        after = np.cumsum(taken)
+        source = np.repeat((np.cumsum(sizes) - sizes)[place] - after + taken, taken) + np.arange(after[-1] if len(after) else 0)
+        ids = np.frombuffer(b"".join(x or b"" for x in found), np.uint32)[source]
+        of_text = split.offsets.to_numpy()[ends]
+        bounds, odd = np.append(0, after)[of_text], np.append(0, np.cumsum(apart[place]))[of_text]
+        for i, text in enumerate(texts):
+            if odd[i] != odd[i + 1] or "\0" in text or any(mark in text for mark in self.special):
+                yield self._encode_apart(text)
+            else:
+                yield ids[bounds[i] : bounds[i + 1]].tobytes()
 
 
 def _as_bytes(ids: list[int]) -> bytes:
@@ -128,6 +164,20 @@ def _dictionary_path(folder: str, digest: str) -> str:
     return f"{folder}/{digest}.zdict"
 
 
+def _bounded(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[str]]]:
+    """Ids and texts of a batch, about ``BATCH_CHARS`` characters at a time."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        ids.append(doc_id)
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size > BATCH_CHARS:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 def _write_shard(folder: str, tokenizer_file: str, raw: bytes):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (b for b in batches if b.num_rows)
@@ -143,10 +193,8 @@ def _write_shard(folder: str, tokenizer_file: str, raw: bytes):
         with out:
             out.write(MAGIC + digest)
             while first is not None:
-                for start in range(0, first.num_rows, 500):
-                    part = first.slice(start, 500)
-                    texts = [t or "" for t in part.column("text").to_pylist()]
-                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+                for doc_ids, texts in _bounded(first):
+                    for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
                         frame = compressor.compress(ids + end)
                         count = len(ids) // 4 + 1
                         index.append((_NO_ID if doc_id is None else doc_id, offset, len(frame), count, before))
@@ -180,9 +228,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     short = docs.where(F.length("text").between(1, SAMPLE_CHARS))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, short.count()))
-    sample = short.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)) < int(share * 2**30))
-    texts = [r["text"] for r in sample.select("text").collect()]  # about SAMPLE_DOCUMENTS short texts
+    texts = [r["text"] for r in short.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS).collect()]
     raw = train_dictionary(list(Encoder(tokenizer_file).encode(texts))) if texts else b""
     if raw:
         store, inner = storage.fs.FileSystem.from_uri(_dictionary_path(folder, hashlib.sha256(raw).hexdigest()))

@@ -132,6 +132,20 @@ def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     assert token_files.encode_corpus(empty).count() == 0
 
 
+@pytest.mark.parametrize("piece", [7, 1_000_000])
+def test_ids_by_word_equal_the_tokenizer(monkeypatch, piece):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(token_files, "PIECE_CHARS", piece)
+    rng = random.Random(1)
+    odd = ["a  b", "  a", "a ", "\n", "a\n\nb", "x\0 y", "a\t b", "<|endoftext|> a", "", "a \u00a0 b", "x" * 300_000]
+    odd += ["".join(rng.choices("ab .,\n\t\r\u00a0é1", k=30)) for _ in range(3000)]
+    want = [x.ids for x in Tokenizer.from_file(file).encode_batch(odd, add_special_tokens=False)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in token_files.Encoder(file).encode(odd)]
+    assert got == want and list(token_files.Encoder(file).encode([])) == []
+
+
 def test_token_counts_find_the_best_segmentation(docs, texts, empty):
     pieces = {"▁": -3.0, "a": -4.0, "b": -4.0, "ab": -5.0, "▁ab": -6.0, "aba": -6.5, "ba": -7.9}
     trie = token_counts.PrefixTrie(pieces)
