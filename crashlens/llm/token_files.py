@@ -35,7 +35,7 @@ from crashlens.workspace import new_work_dir, written
 MAGIC = b"TOKIDS01"
 HEADER_BYTES = len(MAGIC) + 32
 END_ID = 0
-#: The dictionary serves short documents, so it is trained on a bounded sample of them.
+#: The dictionary serves short documents, so it is trained on some of them, the first that are stored.
 SAMPLE_DOCUMENTS = 1024
 SAMPLE_CHARS = 4096
 DICTIONARY_BYTES = 32_768
@@ -45,6 +45,10 @@ KEPT_BYTES, WORD_BYTES = 300_000_000, 200
 PIECE_CHARS, BATCH_CHARS = 1_000_000, 10_000_000
 
 _NO_ID = np.iinfo(np.int64).min
+#: Marks that are never joined with a letter or digit before them.
+MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+APART = "apart"
+LONE = (" ", "\n")
 _SPACE = " \t\r\n"
 _CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 _SHARD = "shard int, path string, documents long, tokens long, dictionary string"
@@ -69,7 +73,7 @@ class Encoder:
 
     A byte-level BPE tokenizer never joins a character with white space after it, so a text's
     ids are those of its chunks "white space, then a word"; nor does it join a letter or digit
-    with a full stop or comma. Only where a chunk ends in rarer white space does its neighbour
+    with one of ``MARKS`` after it. Only where a chunk ends in rarer white space does its neighbour
     matter; such texts are encoded whole.
     """
 
@@ -79,37 +83,47 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {mark: self._encode([mark])[0] for mark in ".,"}
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes | str] = {"": b""}
         self.kept = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [_as_bytes(x.ids) for x in found]
 
-    def _learn(self, words: set[str]) -> None:
-        known = self.known
-        marked = {word for word in words if word[-1:] in self.marks and word[-2:-1].isalnum()}
-        plain = list((words - marked).union([word[:-1] for word in marked]).difference(known))
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words; those of a word with marks at its end are put together."""
+        known, marked = self.known, {}
+        for word in words:
+            bare = word.rstrip(MARKS)
+            if len(bare) < len(word) and bare[-1:].isalnum():
+                marked[word] = bare
+        new = {marked.get(word, word) for word in words}.union(word[len(bare) :] for word, bare in marked.items())
+        plain = list(new.difference(known))
         known.update(zip(plain, self._encode(plain), strict=True))
         for word in plain:
             if word[-1:].isspace() and word.strip(" \t\r\n"):
-                known[word] = None
-        known.update({word: known[word[:-1]] + self.marks[word[-1]] for word in marked})
-        self.kept += sum(map(len, words)) + WORD_BYTES * len(words)
+                known[word] = APART
+        for word, bare in marked.items():
+            known[word] = known[bare] + known[word[len(bare) :]]
+        self.kept += WORD_BYTES * (len(plain) + len(marked)) + sum(map(len, words))
+
+    def _look_up(self, words: list[str]) -> list[bytes | str]:
+        """The ids of each word, or ``APART`` where its neighbour matters."""
+        found = list(map(self.known.get, words))
+        if None in found:
+            self._learn([word for word, ids in zip(words, found, strict=True) if ids is None])
+            found = [self.known[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+        return found
 
     def _encode_apart(self, text: str) -> bytes:
         """A text with several white spaces in a row, or marks that only whole texts show."""
-        words = _CHUNK.findall(text)
-        self._learn(set(words).difference(self.known))
-        ids = None if any(mark in text for mark in self.special) else [self.known[word] for word in words]
-        return self._encode([text])[0] if ids is None or None in ids else b"".join(ids)
+        ids = [APART] if any(mark in text for mark in self.special) else self._look_up(_CHUNK.findall(text))
+        return self._encode([text])[0] if APART in ids else b"".join(ids)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
         if self.kept > KEPT_BYTES:
-            self.known.clear()
-            self.kept = 0
+            self.known, self.kept = {"": b""}, 0
         pieces = [list(_pieces(text)) for text in texts]
         ends = np.cumsum([0, *map(len, pieces)])
         # Arrow splits the texts and numbers their distinct words; only these are looked up.
@@ -119,14 +133,14 @@ class Encoder:
         split = pc.split_pattern(split, "\0")
         coded = split.flatten().dictionary_encode()
         words, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        self._learn(set(words).difference(self.known))
-        found = [None if word in _SPACE and word else self.known[word] for word in words]
-        apart = np.array([ids is None for ids in found], dtype=bool)
-        sizes = np.array([len(ids or b"") // 4 for ids in found], dtype=np.int64)
+        found = self._look_up(words)
+        apart = np.array([ids is APART or word in LONE for word, ids in zip(words, found, strict=True)], dtype=bool)
+        found = [b"" if ids is APART else ids for ids in found]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
         taken = sizes[place]
         after = np.cumsum(taken)
         source = np.repeat((np.cumsum(sizes) - sizes)[place] - after + taken, taken) + np.arange(after[-1] if len(after) else 0)
-        ids = np.frombuffer(b"".join(x or b"" for x in found), np.uint32)[source]
+        ids = np.frombuffer(b"".join(found), np.uint32)[source]
         of_text = split.offsets.to_numpy()[ends]
         bounds, odd = np.append(0, after)[of_text], np.append(0, np.cumsum(apart[place]))[of_text]
         for i, text in enumerate(texts):
@@ -228,7 +242,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     short = docs.where(F.length("text").between(1, SAMPLE_CHARS))
-    texts = [r["text"] for r in short.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS).collect()]
+    texts = [r["text"] for r in short.select("text").limit(SAMPLE_DOCUMENTS).collect()]
     raw = train_dictionary(list(Encoder(tokenizer_file).encode(texts))) if texts else b""
     if raw:
         store, inner = storage.fs.FileSystem.from_uri(_dictionary_path(folder, hashlib.sha256(raw).hexdigest()))

@@ -140,7 +140,7 @@ def test_ids_by_word_equal_the_tokenizer(monkeypatch, piece):
     monkeypatch.setattr(token_files, "PIECE_CHARS", piece)
     rng = random.Random(1)
     odd = ["a  b", "  a", "a ", "\n", "a\n\nb", "x\0 y", "a\t b", "<|endoftext|> a", "", "a \u00a0 b", "x" * 300_000]
-    odd += ["".join(rng.choices("ab .,\n\t\r\u00a0é1", k=30)) for _ in range(3000)]
+    odd += ["".join(rng.choices("ab .,\n\t\r\u00a0é1$'s\u0301-", k=30)) for _ in range(3000)]
     want = [x.ids for x in Tokenizer.from_file(file).encode_batch(odd, add_special_tokens=False)]
     got = [np.frombuffer(ids, "<u4").tolist() for ids in token_files.Encoder(file).encode(odd)]
     assert got == want and list(token_files.Encoder(file).encode([])) == []
