@@ -157,9 +157,16 @@ def find_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with their columns unchanged."""
-    found = find_contaminated(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, with their columns unchanged.
+
+    Rows without ``doc_id`` are judged by a hash of their text, as equal texts hold equal items.
+    """
+    named, unnamed = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    found = find_contaminated(named, items).select("doc_id").distinct()
+    digest = F.xxhash64("text")
+    texts = find_contaminated(unnamed.select(digest.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_text")).distinct()
+    clean = unnamed.join(texts, digest == F.col("_text"), "left_anti")
+    return named.join(found, "doc_id", "left_anti").select(docs.columns).unionByName(clean.select(docs.columns))
 
 
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:

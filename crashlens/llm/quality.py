@@ -121,6 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Factori
     features = F.pandas_udf(_features, "binary")
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", features("text").alias("x"), "label")
     found = rows.groupBy("doc_id").agg(F.min("x").alias("x"), F.min("label").alias("label")).toPandas()
+    found = found.sort_values("doc_id")  # the order of rows must not change the model
     rows = np.frombuffer(b"".join(map(bytes, found["x"])), dtype=np.float32).reshape(-1, WORD_BUCKETS + STRUCTURE_SIZE)
     structure = rows[:, WORD_BUCKETS:] if len(rows) else np.zeros((1, STRUCTURE_SIZE), np.float32)
     model = FactorisationMachine(structure.mean(0), structure.std(0) + 1e-3)

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from crashlens.llm import (
     decontamination,
@@ -175,6 +176,8 @@ def test_decontamination_finds_planted_items(spark, docs, empty):
     planted = spark.createDataFrame(rows, "doc_id long, text string")
     assert [(r.doc_id, r.item_id) for r in decontamination.find_contaminated(planted, items).collect()] == [(1, 1)]
     assert {r.doc_id for r in decontamination.drop_contaminated(planted, items).collect()} == {2, 3, 4}
+    unnamed = planted.select(F.lit(None).cast("long").alias("doc_id"), "text").unionByName(planted)
+    assert sorted(r.doc_id or 0 for r in decontamination.drop_contaminated(unnamed, items).collect()) == [0, 0, 0, 2, 3, 4]
     assert decontamination.find_contaminated(empty, items).count() == 0
     assert decontamination.find_contaminated(docs, items.limit(0)).count() == 0
 
@@ -191,6 +194,9 @@ def test_quality_scores_and_sum_of_squares(spark, docs, empty):
     made = spark.createDataFrame(good + junk, "doc_id long, text string, quality int")
     scored = quality.score_quality(made, made.select("doc_id", "quality")).where("held_out").join(made, "doc_id").collect()
     assert scored and all(r.predicted == r.quality for r in scored)
+    labels = made.select("doc_id", "quality")
+    mixed = [quality.score_quality(made.orderBy(F.hash("text")).repartition(n), labels.repartition(n)) for n in (2, 7)]
+    assert {tuple(r) for r in mixed[0].collect()} == {tuple(r) for r in mixed[1].collect()}
     unlabelled = quality.score_quality(docs, made.select("doc_id", "quality").limit(0)).collect()
     assert len(unlabelled) == docs.count() and {r.score for r in unlabelled} <= {r.score for r in unlabelled if 0 <= r.score <= 1}
     assert quality.score_quality(empty, made.select("doc_id", "quality")).count() == 0
