@@ -82,8 +82,9 @@ class FactorisationMachine:
         return self.bias + rows @ self.weights + 0.5 * (sums * sums - squares).sum(1)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        """Probabilities of label 1 for unscaled features."""
-        return 1 / (1 + np.exp(-np.clip(self.margin(self.scaled(rows)).astype(np.float64), -30, 30)))
+        """Probabilities of label 1 for unscaled features, rounded so that they don't depend on the batch."""
+        margin = self.margin(self.scaled(rows).astype(np.float64))
+        return np.round(1 / (1 + np.exp(-np.clip(margin, -30, 30))), 9)
 
     def fit(self, rows: np.ndarray, labels: np.ndarray, epochs: int = EPOCHS, penalty: float = 1e-4) -> None:
         """Minimise log loss with Adam over mini-batches."""
