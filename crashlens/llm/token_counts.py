@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import functools
-import math
 import os
+import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +19,74 @@ WORD_START = "▁"
 #: Nodes and word counts a worker keeps; beyond them it starts anew.
 KEPT_NODES = 500_000
 KEPT_WORDS = 1_000_000
+#: Characters of a word that the trie shares and a worker remembers; what follows is worked out each time.
+SHARED_CHARS = 64
+#: Texts are split into words about this many characters at a time.
+STRETCH_CHARS = 1_000_000
 
+_SPACE = re.compile(r"\s")
 
-def load_pieces(model_file: str) -> dict[str, float]:
-    """Pieces of a vocabulary with their log-probabilities.
 
-    The file orders pieces by frequency, and frequencies of words and pieces fall with the
-    rank (Zipf's law), so a piece of rank r gets a probability in proportion to 1 / r.
-    """
+@functools.lru_cache(maxsize=1)
+def _tokenizer(model_file: str):
     import sentencepiece
 
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    return sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+
+def _stretches(text: str | None) -> Iterator[list[str]]:
+    """Words of a text, a bounded part of it at a time; no word is cut."""
+    text, start = text or "", 0
+    while len(text) - start > STRETCH_CHARS:
+        space = _SPACE.search(text, start + STRETCH_CHARS)
+        if space is None:
+            break
+        yield text[start : space.start()].split()
+        start = space.start()
+    yield text[start:].split()
+
+
+def _tally(model_file: str):
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How often each piece occurs in this task's texts, in one row a piece."""
+        tokenizer = _tokenizer(model_file)
+        found = np.zeros(tokenizer.vocab_size())
+        words: Counter[str] = Counter()
+
+        def add_words() -> None:
+            # The tokenizer's memory grows with a word, so very long ones go in parts.
+            parts = [(w[i : i + STRETCH_CHARS], n) for w, n in words.items() for i in range(0, len(w), STRETCH_CHARS)]
+            ids = tokenizer.encode([part for part, _ in parts], num_threads=1)
+            times = np.repeat([n for _, n in parts], [len(own) for own in ids])
+            found[:] += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64), times, len(found))
+            words.clear()
+
+        for batch in batches:
+            for stretch in chain.from_iterable(map(_stretches, batch["text"])):
+                words.update(stretch)
+                if len(words) > KEPT_WORDS // 4:
+                    add_words()
+        if words:
+            add_words()
+        ids = np.flatnonzero(found)
+        yield pd.DataFrame({"id": ids, "times": found[ids].astype(np.int64)})
+
+    return tally
+
+
+def corpus_pieces(docs: DataFrame, model_file: str) -> dict[str, float]:
+    """Pieces of a sentencepiece vocabulary with their log-probabilities in ``docs(text)``.
+
+    A piece's probability is its share of all pieces into which the vocabulary's own rules
+    split the words of every text. Each piece counts once more than it was found, so that none
+    is impossible. Only one count a piece leaves a task.
+    """
+    tallied = docs.select("text").mapInPandas(_tally(model_file), "id int, times long").groupBy("id").agg(F.sum("times"))
+    times = dict(map(tuple, tallied.collect()))  # no more rows than the vocabulary has pieces
+    model = _tokenizer(model_file)
     usual = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    usual.sort(key=lambda i: (-model.get_score(i), i))
-    total = math.log(sum(1 / r for r in range(1, len(usual) + 1))) if usual else 0.0
-    return {model.id_to_piece(i): -math.log(r) - total for r, i in enumerate(usual, 1)}
+    found = np.array([times.get(i, 0) + 1 for i in usual], dtype=float)
+    return dict(zip(map(model.id_to_piece, usual), np.log(found / found.sum()).tolist(), strict=True))
 
 
 class PrefixTrie:
@@ -38,7 +95,9 @@ class PrefixTrie:
     A node stands for a prefix and holds the forward score of its best segmentation and that
     segmentation's number of tokens. Both depend on the prefix alone, so they are worked out
     once, when the node is made, from the nodes above it. A character that no piece covers
-    costs a token for each of its UTF-8 bytes, each less likely than any piece.
+    costs a token for each of its UTF-8 bytes, each less likely than any piece. Only the first
+    ``SHARED_CHARS`` characters of a word get nodes, so that a text without white space takes
+    no more memory than any other.
     """
 
     def __init__(self, pieces: dict[str, float]):
@@ -51,66 +110,83 @@ class PrefixTrie:
         self.children: dict[tuple[int, str], int] = {}
         self.best: list[tuple[float, int]] = [(0.0, 0)]
 
+    def _extended(self, word: str, end: int, before: list[tuple[float, int]]) -> tuple[float, int]:
+        """The best segmentation of ``word[:end]``, given those of the shorter prefixes."""
+        size = len(word[end - 1].encode("utf-8", "replace"))
+        score, tokens = before[-1]
+        top = (score + size * self.byte_score, tokens - size)
+        for length in range(1, min(self.longest, end) + 1):
+            own = self.pieces.get(word[end - length : end])
+            if own is not None:
+                score, tokens = before[-length]
+                top = max(top, (score + own, tokens - 1))
+        return top
+
     def count(self, word: str) -> int:
         """Tokens in the best segmentation of a word; of equal ones, the shortest."""
-        path, node, pieces, best = [0], 0, self.pieces, self.best
-        for end, char in enumerate(word, 1):
+        if len(self.best) > KEPT_NODES:
+            self.clear()
+        node, before = 0, [self.best[0]]
+        for end, char in enumerate(word[:SHARED_CHARS], 1):
             following = self.children.get((node, char))
             if following is None:
-                size = len(char.encode("utf-8", "replace"))
-                score, tokens = best[node]
-                top = (score + size * self.byte_score, tokens - size)
-                for start in range(max(0, end - self.longest), end):
-                    own = pieces.get(word[start:end])
-                    if own is not None:
-                        score, tokens = best[path[start]]
-                        top = max(top, (score + own, tokens - 1))
-                following = self.children[node, char] = len(best)
-                best.append(top)
+                following = self.children[node, char] = len(self.best)
+                self.best.append(self._extended(word, end, before))
             node = following
-            path.append(node)
-        return -best[node][1]
+            before.append(self.best[node])
+        for end in range(SHARED_CHARS + 1, len(word) + 1):
+            before.append(self._extended(word, end, before))
+            if len(before) > 1000 + self.longest:
+                del before[: -self.longest]
+        return -before[-1][1]
 
 
-class TokenCounter:
-    """Counts tokens of texts; each distinct word is looked up in the trie once."""
+class WordTokens(dict[str, int]):
+    """Tokens of each word; a word is looked up in the trie when it is first asked for."""
 
     def __init__(self, pieces: dict[str, float]):
+        super().__init__()
         self.trie = PrefixTrie(pieces)
-        self.known: dict[str, int] = {}
 
-    def count(self, texts: list[str | None]) -> tuple[list[int], list[int]]:
-        """Words and tokens of each text."""
-        split = [(text or "").split() for text in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        for word in sorted(set().union(*split).difference(self.known)):
-            if len(self.trie.best) > KEPT_NODES:
-                self.trie.clear()
-            self.known[word] = self.trie.count(WORD_START + word)
-        return [len(words) for words in split], [sum(map(self.known.__getitem__, words)) for words in split]
+    def __missing__(self, word: str) -> int:
+        tokens = self.trie.count(WORD_START + word)
+        if len(word) <= SHARED_CHARS:
+            self[word] = tokens
+        return tokens
+
+    def of_text(self, text: str | None) -> tuple[int, int]:
+        """Words and tokens of a text."""
+        n_words = n_tokens = 0
+        for words in _stretches(text):
+            if len(self) > KEPT_WORDS:
+                self.clear()
+            n_words += len(words)
+            n_tokens += sum(map(self.__getitem__, words))
+        return n_words, n_tokens
 
 
 @functools.lru_cache(maxsize=1)
-def _counter(model_file: str) -> TokenCounter:
-    return TokenCounter(load_pieces(model_file))
+def _word_tokens(pieces: tuple[tuple[str, float], ...]) -> WordTokens:
+    return WordTokens(dict(pieces))
 
 
-def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+def count_tokens(docs: DataFrame, model_file: str | None = None, pieces: dict[str, float] | None = None) -> DataFrame:
     """``(doc_id, n_words, n_tokens)`` for every row of ``docs(doc_id, text)``.
 
-    Words are runs without white space. ``model_file`` is a sentencepiece vocabulary and
-    defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names. NULL,
-    empty and blank texts have no tokens; repeated rows are counted each.
+    Words are runs without white space. ``pieces`` are the vocabulary's log-probabilities; if
+    not given, they are those of ``docs`` itself (see ``corpus_pieces``) for the sentencepiece
+    vocabulary ``model_file``, which defaults to ``piece_bpe_32k.model`` in the folder that
+    ``TOKENIZER_DIR`` names. NULL, empty and blank texts have no tokens; repeated rows and
+    rows without an id are counted each.
     """
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-
-    def count(texts: pd.Series) -> pd.DataFrame:
-        words, tokens = [], []
-        for start in range(0, len(texts), 500):
-            for out, part in zip((words, tokens), _counter(model_file).count(texts.iloc[start : start + 500].tolist()), strict=True):
-                out += part
-        return pd.DataFrame({"n_words": words, "n_tokens": tokens}, dtype="int64")
+    if pieces is None:
+        pieces = corpus_pieces(docs, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    known = tuple(pieces.items())
+
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokens = _word_tokens(known)  # shared by the tasks of a worker
+        for texts in batches:
+            yield pd.DataFrame(map(tokens.of_text, texts), columns=["n_words", "n_tokens"], dtype="int64")
 
     counted = docs.select("doc_id", F.pandas_udf(count, "n_words long, n_tokens long")("text").alias("counts"))
     return counted.select("doc_id", "counts.n_words", "counts.n_tokens")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -169,6 +170,37 @@ def test_token_counts_find_the_best_segmentation(docs, texts, empty):
     assert token_counts.count_tokens(empty).count() == 0
 
 
+def test_piece_probabilities_are_shares_of_the_corpus(spark, docs, texts):
+    from sentencepiece import SentencePieceProcessor
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    splitter = SentencePieceProcessor(model_file=file)
+    found = Counter(p for t in texts for word in (t or "").split() for p in splitter.encode(word, out_type=str))
+    pieces = token_counts.corpus_pieces(docs.repartition(5), file)
+    total = sum(found[p] + 1 for p in pieces)
+    assert all(np.isclose(np.exp(score), (found[p] + 1) / total) for p, score in pieces.items())
+    assert np.isclose(sum(map(np.exp, pieces.values())), 1)
+    # Rows without an id and repeated rows are counted each.
+    odd = spark.createDataFrame([(None, "amber"), (1, "amber"), (1, "amber")], "doc_id long, text string")
+    assert sorted(map(tuple, token_counts.count_tokens(odd, pieces={"▁amber": 0.0}).collect()), key=str) == [(1, 1, 1)] * 2 + [(None, 1, 1)]
+
+
+def test_long_words_and_texts_count_whole(monkeypatch):
+    pieces = {"▁": -3.0, "a": -4.0, "b": -4.0, "ab": -5.0, "▁ab": -6.0, "aba": -6.5, "ba": -7.9}
+    text = " ".join("".join(random.Random(i).choices("ab", k=3 * i)) for i in range(60)) + " " + "ab" * 5000
+    want = token_counts.WordTokens(pieces).of_text(text)
+    monkeypatch.setattr(token_counts, "STRETCH_CHARS", 10)
+    monkeypatch.setattr(token_counts, "KEPT_NODES", 20)
+    for shared in (1, 7, 20_000):
+        monkeypatch.setattr(token_counts, "SHARED_CHARS", shared)
+        assert token_counts.WordTokens(pieces).of_text(text) == want
+    # A word of a million characters needs no node for each of them.
+    monkeypatch.setattr(token_counts, "SHARED_CHARS", 64)
+    tokens = token_counts.WordTokens(pieces)
+    assert tokens.of_text("ab" * 500_000) == (1, 500_000)
+    assert len(tokens.trie.best) < 100 and not tokens
+
+
 def test_decontamination_finds_planted_items(spark, docs, empty):
     item = "Which harbour did the grey heron leave at dawn on its way north? It left the pearl jetty before ember fog."
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (1, item), (4, _text(99, 50))], "item_id long, text string")
