@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from crashlens.workspace import written
 
-#: Terms are hashed into this many classes, which bounds the lexicon whatever the vocabulary.
-TERM_CLASSES = 2**18
-#: Share of documents that a term's class may occur in; rarer and commoner terms are left out.
+#: Share of documents that a term may occur in; rarer and commoner terms are left out.
 RAREST, COMMONEST = 0.0001, 0.2
+#: Flags that a lexicon has for each of its terms, at least. Each term has two of them.
+FLAGS_PER_TERM = 16
 #: Below this many terms in the band, a text keeps all its terms.
 LEAST_TERMS = 4
 #: Random lexicons of each level. Those of the first share out all terms, those of each further one a quarter of the terms before.
@@ -44,23 +44,41 @@ def _lacks_bits(bits: int) -> Callable[[Column], Column]:
     return lambda term: term.bitwiseAND(F.lit(bits)) == 0
 
 
+def _flag_places(term: Column, flags: int) -> tuple[Column, Column]:
+    """Where a hashed term has its two flags; ``flags`` is a power of two."""
+    return F.pmod(term, F.lit(flags)), F.pmod(term, F.lit(flags - 1))
+
+
 def band_lexicon(docs: DataFrame) -> bytes:
-    """For each term class, ``1`` if its document frequency is within the band, else ``0``.
+    """The terms whose document frequency lies within the band, as flags: ``1`` or ``0``.
 
-    Frequencies are counted over every row of ``docs(text)``; the lexicon has a fixed size.
+    Every term of every row of ``docs(text)`` is counted by itself. Terms of a single row count
+    as too rare in any corpus. A term is in the lexicon if both its flags are ``1``; all terms
+    of the band are, and up to about one in sixty others. The lexicon's size follows from the
+    number of terms in the band, which is at most the mean number of distinct terms of a text
+    over ``RAREST``, however many texts there are.
     """
-    classes = F.array_distinct(F.transform(_term_hashes("text"), lambda h: F.pmod(h, F.lit(TERM_CLASSES))))
-    counts = docs.select(F.explode(classes).alias("term")).groupBy("term").count()
+    counts = docs.select(F.explode(_term_hashes("text")).alias("term")).groupBy("term").count()
     total = docs.count()
-    kept = counts.where(F.col("count").between(RAREST * total, max(1.0, COMMONEST * total)))
-    words = kept.select(F.shiftright("term", 6).alias("word"), F.expr("shiftleft(1L, int(term % 64))").alias("bit"))
-    lexicon = bytearray(b"0" * TERM_CLASSES)
-    for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():  # 4,096 rows at most
-        flags = f"{row['bits'] % 2**64:064b}"[::-1].encode()
-        lexicon[row["word"] * 64 : row["word"] * 64 + 64] = flags
+    band = F.col("count").between(max(2.0, RAREST * total), max(2.0, COMMONEST * total))
+    terms = written(counts.where(band).select("term"), "band-terms")
+    flags = 1 << max(6, (terms.count() * FLAGS_PER_TERM - 1).bit_length())
+    places = terms.select(F.explode(F.array(*_flag_places(F.col("term"), flags))).alias("place"))
+    words = places.select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, int(place % 64))").alias("bit"))
+    lexicon = bytearray(b"0" * flags)
+    for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():
+        lexicon[row["word"] * 64 : row["word"] * 64 + 64] = f"{row['bits'] % 2**64:064b}"[::-1].encode()
     return bytes(lexicon)
 
 
+def in_lexicon(term: Column, lexicon: bytes) -> Column:
+    """Whether a hashed term has both its flags in a lexicon."""
+    first, second = (
+        F.substring(F.lit(lexicon), (place + 1).cast("int"), F.lit(1)) == F.lit(b"1") for place in _flag_places(term, len(lexicon))
+    )
+    return first & second
+
+
 def lexicon_levels(docs: DataFrame) -> int:
     """How many levels of random lexicons suit every row of ``docs(text)``.
 
@@ -82,16 +100,11 @@ def fingerprint(text: str, lexicon: bytes, levels: int) -> Column:
     Lexicons differ in how many terms they keep, so that some suit any length of text.
     Only fingerprints with the same lexicon and levels can be compared.
     """
-    flags = F.lit(lexicon)
-
-    def in_band(term: Column) -> Column:
-        return F.substring(flags, (F.pmod(term, F.lit(TERM_CLASSES)) + 1).cast("int"), F.lit(1)) == F.lit(b"1")
-
     every = F.array_sort(_term_hashes(text))
     # A one-element array holds the terms, so that they are worked out once.
     chosen = F.transform(
         F.array(F.struct(every.alias("every"))),
-        lambda x: F.struct(x["every"].alias("every"), F.filter(x["every"], in_band).alias("band")),
+        lambda x: F.struct(x["every"].alias("every"), F.filter(x["every"], lambda term: in_lexicon(term, lexicon)).alias("band")),
     )
     terms = F.transform(chosen, lambda x: F.when(F.size(x["band"]) < LEAST_TERMS, x["every"]).otherwise(x["band"]))
     kept = F.flatten(F.transform(terms, lambda own: _random_parts(own, levels)))

@@ -300,6 +300,20 @@ def test_fingerprints_find_near_copies_of_long_texts(spark):
     assert near > 0.8 and far < 0.1
 
 
+def test_lexicon_holds_the_terms_of_the_band(spark, empty):
+    # Made-up texts: 500 words of their own each, and some of 300 shared words.
+    rng = random.Random(5)
+    texts = [" ".join([*(f"own{i}x{j}" for j in range(500)), *(f"shared{rng.randrange(300)}" for _ in range(9)), "the"]) for i in range(400)]
+    lexicon = fingerprints.band_lexicon(spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string"))
+    found = Counter(word for text in texts for word in set(text.split()))
+    terms = spark.createDataFrame(list(found.items()), "word string, found int")
+    held = terms.select("found", fingerprints.in_lexicon(F.xxhash64("word"), lexicon).alias("held")).groupBy("found").agg(F.avg(F.col("held").cast("int")))
+    shares = dict(map(tuple, held.collect()))
+    assert all(share == 1 for n, share in shares.items() if 2 <= n <= 0.2 * 402)
+    assert shares[1] < 0.02 and shares[400] == 0
+    assert set(fingerprints.band_lexicon(empty)) == {ord("0")}
+
+
 def test_every_word_counts_in_fingerprints(spark):
     made = spark.createDataFrame([(i, f"word{i}" if i else "") for i in range(60)], "doc_id long, text string")
     prints = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(made).collect()}
