@@ -12,7 +12,9 @@ from crashlens.workspace import written
 #: Share of documents that a term may occur in; rarer and commoner terms are left out.
 RAREST, COMMONEST = 0.0001, 0.2
 #: Flags that a lexicon has for each of its terms, at least. Each term has two of them.
-FLAGS_PER_TERM = 16
+FLAGS_PER_TERM = 12
+#: Flags in a byte of a lexicon. Bytes stay below 128, so that SQL can read them as characters.
+FLAGS_PER_BYTE = 6
 #: Below this many terms in the band, a text keeps all its terms.
 LEAST_TERMS = 4
 #: Random lexicons of each level. Those of the first share out all terms, those of each further one a quarter of the terms before.
@@ -45,16 +47,16 @@ def _lacks_bits(bits: int) -> Callable[[Column], Column]:
 
 
 def _flag_places(term: Column, flags: int) -> tuple[Column, Column]:
-    """Where a hashed term has its two flags; ``flags`` is a power of two."""
+    """Where a hashed term has its two flags."""
     return F.pmod(term, F.lit(flags)), F.pmod(term, F.lit(flags - 1))
 
 
 def band_lexicon(docs: DataFrame) -> bytes:
-    """The terms whose document frequency lies within the band, as flags: ``1`` or ``0``.
+    """The terms whose document frequency lies within the band, as a table of flags.
 
     Every term of every row of ``docs(text)`` is counted by itself. Terms of a single row count
-    as too rare in any corpus. A term is in the lexicon if both its flags are ``1``; all terms
-    of the band are, and up to about one in sixty others. The lexicon's size follows from the
+    as too rare in any corpus. A term is in the lexicon if both its flags are set; all terms
+    of the band are, and up to about one in forty others. The lexicon's size follows from the
     number of terms in the band, which is at most the mean number of distinct terms of a text
     over ``RAREST``, however many texts there are.
     """
@@ -62,20 +64,27 @@ def band_lexicon(docs: DataFrame) -> bytes:
     total = docs.count()
     band = F.col("count").between(max(2.0, RAREST * total), max(2.0, COMMONEST * total))
     terms = written(counts.where(band).select("term"), "band-terms")
-    flags = 1 << max(6, (terms.count() * FLAGS_PER_TERM - 1).bit_length())
-    places = terms.select(F.explode(F.array(*_flag_places(F.col("term"), flags))).alias("place"))
-    words = places.select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, int(place % 64))").alias("bit"))
-    lexicon = bytearray(b"0" * flags)
-    for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():
-        lexicon[row["word"] * 64 : row["word"] * 64 + 64] = f"{row['bits'] % 2**64:064b}"[::-1].encode()
+    # Ten bytes at a time fit into a long.
+    size = terms.count() * FLAGS_PER_TERM // (10 * FLAGS_PER_BYTE) + 1
+    places = terms.select(F.explode(F.array(*_flag_places(F.col("term"), size * 10 * FLAGS_PER_BYTE))).alias("place"))
+    words = places.select(
+        F.expr(f"int(place div {10 * FLAGS_PER_BYTE})").alias("word"),
+        F.expr(f"shiftleft(1L, int(place % {10 * FLAGS_PER_BYTE}))").alias("bit"),
+    )
+    lexicon = bytearray(size * 10)
+    for word, bits in words.groupBy("word").agg(F.bit_or("bit")).collect():
+        lexicon[word * 10 : word * 10 + 10] = (bits >> FLAGS_PER_BYTE * i & 2**FLAGS_PER_BYTE - 1 for i in range(10))
     return bytes(lexicon)
 
 
-def in_lexicon(term: Column, lexicon: bytes) -> Column:
-    """Whether a hashed term has both its flags in a lexicon."""
-    first, second = (
-        F.substring(F.lit(lexicon), (place + 1).cast("int"), F.lit(1)) == F.lit(b"1") for place in _flag_places(term, len(lexicon))
-    )
+def in_lexicon(term: Column, lexicon: Column, flags: int) -> Column:
+    """Whether a hashed term has both its flags set in a lexicon with so many flags."""
+
+    def is_set(place: Column) -> Column:
+        byte = F.substring(lexicon, F.floor(place / FLAGS_PER_BYTE).cast("int") + 1, F.lit(1))
+        return F.getbit(F.ascii(byte.cast("string")), F.pmod(place, F.lit(FLAGS_PER_BYTE)).cast("int")) == 1
+
+    first, second = map(is_set, _flag_places(term, flags))
     return first & second
 
 
@@ -101,10 +110,14 @@ def fingerprint(text: str, lexicon: bytes, levels: int) -> Column:
     Only fingerprints with the same lexicon and levels can be compared.
     """
     every = F.array_sort(_term_hashes(text))
-    # A one-element array holds the terms, so that they are worked out once.
+    flags = len(lexicon) * FLAGS_PER_BYTE
+    # A one-element array holds the terms, so that they are worked out once, and the lexicon, so
+    # that the plan names it once.
     chosen = F.transform(
-        F.array(F.struct(every.alias("every"))),
-        lambda x: F.struct(x["every"].alias("every"), F.filter(x["every"], lambda term: in_lexicon(term, lexicon)).alias("band")),
+        F.array(F.struct(every.alias("every"), F.lit(lexicon).alias("lexicon"))),
+        lambda x: F.struct(
+            x["every"].alias("every"), F.filter(x["every"], lambda term: in_lexicon(term, x["lexicon"], flags)).alias("band")
+        ),
     )
     terms = F.transform(chosen, lambda x: F.when(F.size(x["band"]) < LEAST_TERMS, x["every"]).otherwise(x["band"]))
     kept = F.flatten(F.transform(terms, lambda own: _random_parts(own, levels)))

@@ -307,11 +307,11 @@ def test_lexicon_holds_the_terms_of_the_band(spark, empty):
     lexicon = fingerprints.band_lexicon(spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string"))
     found = Counter(word for text in texts for word in set(text.split()))
     terms = spark.createDataFrame(list(found.items()), "word string, found int")
-    held = terms.select("found", fingerprints.in_lexicon(F.xxhash64("word"), lexicon).alias("held")).groupBy("found").agg(F.avg(F.col("held").cast("int")))
-    shares = dict(map(tuple, held.collect()))
+    held = fingerprints.in_lexicon(F.xxhash64("word"), F.lit(lexicon), len(lexicon) * fingerprints.FLAGS_PER_BYTE)
+    shares = dict(map(tuple, terms.groupBy("found").agg(F.avg(held.cast("int"))).collect()))
     assert all(share == 1 for n, share in shares.items() if 2 <= n <= 0.2 * 402)
-    assert shares[1] < 0.02 and shares[400] == 0
-    assert set(fingerprints.band_lexicon(empty)) == {ord("0")}
+    assert shares[1] < 0.05 and shares[400] == 0
+    assert not any(fingerprints.band_lexicon(empty))
 
 
 def test_every_word_counts_in_fingerprints(spark):
