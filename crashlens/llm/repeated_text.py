@@ -26,6 +26,10 @@ _GRAM = STRING_BYTES - _STRETCH + 1
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+#: Text in which anchors are looked for at once; it takes some 73 times as much memory.
+STRETCH_BYTES = 1_000_000
+#: Neighbourhoods that a task compares before it sends them on, about.
+ROWS_COMPARED = 1_000_000
 #: Text in one suffix array, about; larger groups are cut into several.
 SHARD_BYTES = 800_000
 MOST_SUFFIXES = 2**21 - 1
@@ -88,21 +92,68 @@ def _bytes_of(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Anchors of each text that is new to this task; rows come in order of ``doc_id``."""
+def _stretches(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[list[tuple[int, int]], list[bytes]]]:
+    """Texts that are new to this task, about ``size`` bytes at a time.
+
+    Yields places ``(doc_id, offset)`` and the bytes there. Longer texts are cut into stretches
+    that share just less than a string, so each string lies in one stretch.
+    """
     seen: set[bytes] = set()
+    places, parts, held = [], [], 0
     for batch in batches:
-        for first in range(0, len(batch), 256):
-            part, ids, texts = batch.iloc[first : first + 256], [], []
-            for doc_id, text in zip(part["doc_id"], map(_bytes_of, part["text"]), strict=True):
-                digest = hashlib.blake2b(text, digest_size=16).digest()
-                if digest not in seen:
-                    seen.add(digest)
-                    ids.append(doc_id)
-                    texts.append(text)
-            found = find_anchors(texts)
-            found["doc_id"] = np.array(ids, dtype=np.int64)[found["text"]] if ids else found["text"]
-            yield found[["anchor", "around", "doc_id", "start", "end"]]
+        for doc_id, text in zip(batch["doc_id"], map(_bytes_of, batch["text"]), strict=True):
+            digest = hashlib.blake2b(text, digest_size=16).digest()
+            if digest in seen:
+                continue
+            seen.add(digest)
+            for offset in range(0, len(text) - STRING_BYTES + 1, size):
+                places.append((doc_id, offset))
+                parts.append(text[offset : offset + size + STRING_BYTES - 1])
+                held += len(parts[-1])
+                if held >= size:
+                    yield places, parts
+                    places, parts, held = [], [], 0
+    if parts:
+        yield places, parts
+
+
+def _without_repeats(found: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The first of each neighbourhood in ``found``, and the spans that the others cover.
+
+    Spans have no ``around``, and an ``anchor`` that spreads them over tasks.
+    """
+    again = found.duplicated(["anchor", "around"]).to_numpy()
+    yield found[~again]
+    doc_id, start, end = (found[c].to_numpy()[again] for c in ("doc_id", "start", "end"))
+    if len(doc_id):
+        new = np.append(True, (doc_id[1:] != doc_id[:-1]) | (start[1:] > end[:-1]))
+        last = np.append(new[1:], True)
+        spans = pd.DataFrame({"doc_id": doc_id[new], "start": start[new], "end": end[last]})
+        spans["anchor"] = (spans["doc_id"].to_numpy().view(np.uint64) * _MIX + start[new].astype(np.uint64) * _BASE).view(np.int64)
+        spans["around"] = pd.array([None] * len(spans), dtype="Int64")
+        yield spans[found.columns]
+
+
+def _anchors(batches: Iterator[pd.DataFrame], stretch_bytes: int) -> Iterator[pd.DataFrame]:
+    """Anchors of each text that is new to this task; rows come in order of ``doc_id``.
+
+    Of equal neighbourhoods that lie close together only the first gets on, so that text which
+    very many documents share sends few rows to the task of its anchor.
+    """
+    waiting, rows = [], 0
+    for places, parts in _stretches(batches, stretch_bytes):
+        found = find_anchors(parts)
+        doc_id, offset = np.array(places, dtype=np.int64).T
+        found["doc_id"] = doc_id[found["text"]]
+        found["start"] += offset[found["text"]]
+        found["end"] += offset[found["text"]]
+        waiting.append(found[["anchor", "around", "doc_id", "start", "end"]])
+        rows += len(found)
+        if rows >= ROWS_COMPARED:
+            yield from _without_repeats(pd.concat(waiting, ignore_index=True))
+            waiting, rows = [], 0
+    if waiting:
+        yield from _without_repeats(pd.concat(waiting, ignore_index=True))
 
 
 def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -269,24 +320,24 @@ def _sorted_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from solved(pd.concat(waiting, ignore_index=True))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """``(doc_id, start, end)``: byte spans of ``docs(doc_id, text)`` that repeat earlier text.
 
     A span is covered by strings of ``STRING_BYTES`` bytes that also start earlier: in a
     document with a smaller id, or earlier in the same one. Spans may overlap.
     """
     anchors = docs.sortWithinPartitions("doc_id").mapInPandas(
-        _anchors, "anchor long, around long, doc_id long, start int, end int"
+        functools.partial(_anchors, stretch_bytes=stretch_bytes), "anchor long, around long, doc_id long, start int, end int"
     )
     same = Window.partitionBy("anchor").orderBy("around", "doc_id", "start")
     judged = anchors.select(
         "*",
         F.lag("around").over(same).alias("before"),
         F.lead("around").over(same).alias("after"),
-    ).where("before IS NOT NULL OR after IS NOT NULL")
-    whole = judged.where("before = around").select("doc_id", "start", "end")
+    ).where("around IS NULL OR before IS NOT NULL OR after IS NOT NULL")
+    whole = judged.where("around IS NULL OR before = around").select("doc_id", "start", "end")
     places = (
-        judged.where("before IS NULL OR before <> around")
+        judged.where("around IS NOT NULL AND (before IS NULL OR before <> around)")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("anchor", "start", "end")).alias("places"))
     )
@@ -322,17 +373,18 @@ def _summaries(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """What is left of each document without text that occurs earlier.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of
     ``docs(doc_id, text)``: sizes in UTF-8 bytes, the number of separate runs removed and the
     SHA-256 of the rest. NULL and empty texts have nothing to remove. Ids must be distinct;
-    rows without one are left out.
+    rows without one are left out. Long texts are searched ``stretch_bytes`` at a time, which
+    bounds memory and changes no result.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
+    spans = repeated_spans(docs, stretch_bytes).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
     summary = F.pandas_udf(_summaries, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return docs.join(spans, "doc_id", "left").select("doc_id", summary("text", "spans").alias("s")).select("doc_id", "s.*")
 

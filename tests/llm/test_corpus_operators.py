@@ -74,7 +74,8 @@ def test_simhash_groups_equal_brute_force(docs, texts, empty):
     assert kept == {g * 3 for g in group}
 
 
-def test_repeated_text_equals_brute_force(docs, texts, empty):
+@pytest.mark.parametrize("stretch_bytes", [130, 5000, repeated_text.STRETCH_BYTES])
+def test_repeated_text_equals_brute_force(docs, texts, empty, stretch_bytes):
     seen, want = set(), set()
     for i, text in enumerate(texts):
         raw = (text or "").encode()
@@ -87,7 +88,7 @@ def test_repeated_text_equals_brute_force(docs, texts, empty):
         kept = bytes(x for x, gone in zip(raw, covered, strict=True) if not gone)
         runs = sum(1 for k, gone in enumerate(covered) if gone and (k == 0 or not covered[k - 1]))
         want.add((i * 3, len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
-    assert {tuple(r) for r in repeated_text.remove_repeats(docs).collect()} == want
+    assert {tuple(r) for r in repeated_text.remove_repeats(docs, stretch_bytes).collect()} == want
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
