@@ -1,4 +1,4 @@
-"""Revised figures, subtotals, surges, make risks and the public release."""
+"""Revised figures, subtotals, surges, crash waves, make risks and the public release."""
 
 import datetime as dt
 
@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from crash_tables import assert_same_rows, data_dir, duck, rows_of
 
-from crashlens.plans import make_risks, public_release, revisions, subtotals, surges
+from crashlens.plans import make_risks, public_release, revisions, subtotals, surges, waves
 from crashlens.schemas import table_schema
 
 CASES = {
     revisions.figures_as_known_on_job: revisions.FIGURES_AS_KNOWN_ON_SQL,
     subtotals.casualty_subtotals_job: subtotals.CASUALTY_SUBTOTALS_SQL,
     surges.unusual_months_job: surges.UNUSUAL_MONTHS_SQL,
+    waves.crash_waves_by_zip_job: waves.CRASH_WAVES_BY_ZIP_SQL,
     make_risks.make_casualties_expected_job: make_risks.MAKE_CASUALTIES_EXPECTED_SQL,
     public_release.public_person_release: public_release.PUBLIC_PERSON_RELEASE_SQL,
 }
@@ -120,3 +121,19 @@ def test_nobody_stands_out_in_the_release(spark):
         shown = [t for t in public_release.TRAITS[: 5 - hidden]]
         assert group.groupby(shown, dropna=False).size().min() >= public_release.CROWD
         assert group[[t for t in public_release.TRAITS if t not in shown]].isna().all(axis=None)
+
+
+def test_crash_waves_by_hand(spark):
+    def at(hour, minute=0):
+        return dt.datetime(2021, 1, 1) + dt.timedelta(hours=hour, minutes=minute)
+
+    # Crashes 1 to 3 lie six hours apart at most; 4 comes a minute too late, with 5 at the same time.
+    times = {1: at(0), 2: at(6), 3: at(7), 4: at(13, 1), 5: at(13, 1), 6: None, 7: at(8)}
+    events = [{"CRASH_ID": crash, "CRASH_DATE": time} for crash, time in times.items()]
+    zips = [(1, "75001"), (1, "75001"), (2, " 75001-1234"), (3, "75001"), (4, "75001"), (5, "75001"), (6, "75001")]
+    zips += [(1, "75002"), (4, "75002"), (7, "7500"), (3, "7500"), (7, None), (3, None), (7, "UNKNOWN"), (3, "UNKNOWN")]
+    persons = [{"CRASH_ID": crash, "UNIT_NBR": 1, "PRSN_NBR": i, "DRVR_ZIP": code} for i, (crash, code) in enumerate(zips)]
+    event, person = made(spark, "crash_event", events), made(spark, "crash_person", persons)
+    found = sorted(map(tuple, waves.crash_waves_by_zip(event, person).collect()))
+    assert found == [("75001", at(0), at(7), 3), ("75001", at(13, 1), at(13, 1), 2)]
+    assert waves.crash_waves_by_zip(event.limit(0), person).count() == 0
