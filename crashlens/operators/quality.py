@@ -9,6 +9,26 @@ from pyspark.sql import functions as F
 
 from crashlens import schemas as S
 from crashlens.functions.predicates import count_where
+from crashlens.workspace import written
+
+# Up to so many hashes of repeated values, 8 bytes each, are sent to every executor; more are joined by a shuffle.
+SENT_HASHES = 2_000_000
+
+
+def split_repeats(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose values in ``columns`` occur once, and the rows that share theirs (NULLs equal).
+
+    Finds the repeated values by counting 64-bit hashes, so wide rows are neither held in memory
+    nor moved to tell that nothing repeats them. Two values with one hash put their rows among
+    those that share, never the other way; what follows has to compare the values themselves.
+    The repeated hashes are stored once, so this runs a job.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    repeated = written(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated_hashes")
+    if repeated.count() <= SENT_HASHES:
+        repeated = F.broadcast(repeated)
+    single, shared = (hashed.join(repeated, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return single, shared
 
 
 def counted_rows(df: DataFrame) -> DataFrame:

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.damage import damage_level
 from crashlens.functions.predicates import is_five_digit_zip
-from crashlens.operators.quality import conflicting_keys, latest_versions, placeholder_profile, repeated_rows
+from crashlens.operators.quality import (
+    conflicting_keys,
+    latest_versions,
+    placeholder_profile,
+    repeated_rows,
+    split_repeats,
+)
 from crashlens.schemas import DAMAGED_PREFIX, PERSON_KEY, TABLE_NAMES, UNIT_KEY, string_columns
 from crashlens.sources.extracts import (
     ARRIVAL,
@@ -105,16 +111,22 @@ def crash_extract_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_rules(x: CrashExtracts) -> list[tuple[str, str, DataFrame]]:
-    """The checks the analyses rely on, as (table, rule, offending rows)."""
+    """The checks the analyses rely on, as (table, rule, offending rows).
+
+    Repeats and conflicts are looked for among the rows that share their key, or all their
+    values in the tables without one.
+    """
+    keys = {"crash_unit": UNIT_KEY, "crash_person": PERSON_KEY}
+    shared = {t: split_repeats(x.table(t), keys.get(t, x.table(t).columns))[1] for t in TABLE_NAMES}
     unit_keys = x.unit.select(*UNIT_KEY).distinct()
     unit_crashes = x.unit.select("CRASH_ID").distinct()
     bad_scale = F.lit(False)
     for scale in ("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"):
         bad_scale = bad_scale | (F.col(scale).startswith(DAMAGED_PREFIX) & damage_level(scale).isNull())
-    rules = [(t, "exact_repeat", repeated_rows(x.table(t))) for t in TABLE_NAMES]
+    rules = [(t, "exact_repeat", repeated_rows(shared[t])) for t in TABLE_NAMES]
     rules += [
-        ("crash_unit", "key_conflict", conflicting_keys(x.unit, UNIT_KEY)),
-        ("crash_person", "key_conflict", conflicting_keys(x.person, PERSON_KEY)),
+        ("crash_unit", "key_conflict", conflicting_keys(shared["crash_unit"], UNIT_KEY)),
+        ("crash_person", "key_conflict", conflicting_keys(shared["crash_person"], PERSON_KEY)),
         ("crash_person", "orphan", x.person.join(unit_keys, list(UNIT_KEY), "left_anti")),
         ("crash_charge", "orphan", x.charge.join(unit_keys, list(UNIT_KEY), "left_anti")),
         ("crash_damage", "orphan", x.damage.join(unit_crashes, "CRASH_ID", "left_anti")),

@@ -9,7 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from crash_tables import data_dir, rows_of
-from crashlens.plans import alcohol, body_styles, casualties, damage, licence_states, profiles, speeding, two_wheelers
+from crashlens.plans import (
+    alcohol,
+    body_styles,
+    casualties,
+    damage,
+    intake,
+    licence_states,
+    profiles,
+    speeding,
+    two_wheelers,
+)
 from crashlens.sources.extracts import CrashExtracts, load_extracts
 from test_analyses import CASES
 
@@ -47,6 +57,12 @@ def test_frequency_filter_is_a_semi_join(spark):
     assert "LeftSemi" in plan and "CartesianProduct" not in plan
 
 
+def test_repeats_and_conflicts_are_looked_for_among_shared_keys(spark):
+    rules = intake.validation_rules(load_extracts(spark, data_dir("sf0.001")))
+    plans = [_plan(rows) for _, rule, rows in rules if rule in ("exact_repeat", "key_conflict")]
+    assert len(plans) == 6 and all("LeftSemi" in plan for plan in plans)
+
+
 def _scrambled(x: CrashExtracts, parts: int, seed: int) -> CrashExtracts:
     def s(df):
         return df.orderBy(F.rand(seed)).repartition(parts)
