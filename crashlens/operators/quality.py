@@ -84,12 +84,16 @@ def placeholder_profile(df: DataFrame, table: str, columns: Sequence[str]) -> Da
 def latest_versions(df: DataFrame, key: Sequence[str], order: str, count_col: str = "reports") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value, and the key's row count.
 
-    ``max_by`` is aggregated partially on each task, so a key with very many rows never
-    gathers them in one place.
+    The only row of a key is its current one as it stands. Of the others, ``max_by`` is
+    aggregated partially on each task, so a key with very many rows never gathers them in one
+    place. A key without any ``order`` value has no current row and gives NULLs.
     """
-    value_cols = [c for c in df.columns if c != order]
-    merged = df.groupBy(*key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order)).alias("_current"),
-        F.count(F.lit(1)).alias(count_col),
+    single, shared = split_repeats(df, key)
+    values = F.struct(*[F.col(c) for c in df.columns if c != order])
+    only = single.select(
+        F.when(F.col(order).isNotNull(), values).alias("_current"), F.lit(1).cast("long").alias(count_col)
     )
-    return merged.select("_current.*", count_col)
+    latest = shared.groupBy(*key).agg(
+        F.max_by(values, F.col(order)).alias("_current"), F.count(F.lit(1)).alias(count_col)
+    )
+    return only.unionByName(latest.select("_current", count_col)).select("_current.*", count_col)

@@ -77,6 +77,14 @@ def test_repeats_and_conflicts(spark):
     assert conflicts == sorted([(2, None), (2, "b")], key=repr)
 
 
+def test_only_amended_rows_are_merged(spark):
+    rows = [(1, "old", 1), (1, "new", 5), (2, "only", 3), (None, "x", 1), (None, "y", 2), (3, "undated", None)]
+    merged = latest_versions(spark.createDataFrame(rows, "k long, v string, o long"), ["k"], "o")
+    got = sorted(((r.k, r.v, r.reports) for r in merged.collect()), key=repr)
+    assert got == sorted([(1, "new", 2), (2, "only", 1), (None, "y", 2), (None, None, 1)], key=repr)
+    assert "LeftAnti" in merged._jdf.queryExecution().toString()
+
+
 def test_latest_versions(spark):
     rows = [(1, "old", 1), (1, "new", 5), (2, "only", 3), (1, "mid", 2)]
     df = spark.createDataFrame(rows, "k long, v string, o long")
