@@ -31,6 +31,12 @@ def split_repeats(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Dat
     return single, shared
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once (NULLs equal); only rows that may have a repeat are moved and compared."""
+    single, shared = split_repeats(df, df.columns)
+    return single.unionByName(shared.distinct())
+
+
 def counted_rows(df: DataFrame) -> DataFrame:
     """Each distinct row (NULLs equal) with its number of ``_copies``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))

@@ -17,6 +17,7 @@ from crashlens.functions.damage import damage_level
 from crashlens.functions.predicates import is_five_digit_zip
 from crashlens.operators.quality import (
     conflicting_keys,
+    distinct_rows,
     latest_versions,
     placeholder_profile,
     repeated_rows,
@@ -83,14 +84,14 @@ def dedup_crash_extracts(
     """Write each extract with exact repeated rows removed; report rows before and after.
 
     Rows equal in every column (NULLs equal) are repeats; rows that differ anywhere, such as
-    amended person reports, all stay. Repeats collapse in each task before the shuffle.
+    amended person reports, all stay. Only rows that may have a repeat are shuffled.
     """
     x = load_extracts(spark, data_dir, fmt, file_names)
     reports = []
     for table in TABLE_NAMES:
         target = f"{output_dir}/{table}"
         source = x.table(table)
-        source.distinct().write.mode("overwrite").parquet(target)
+        distinct_rows(source).write.mode("overwrite").parquet(target)
         rows_in = source.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(table).alias("table_name"), F.col("n").alias("rows_in"), F.lit(None).cast("long").alias("rows_out")
         )

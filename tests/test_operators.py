@@ -5,7 +5,14 @@ import random
 from pyspark.sql import functions as F
 
 from crashlens.operators.pairs import count_pairs
-from crashlens.operators.quality import conflicting_keys, latest_versions, repeated_rows
+from crashlens.operators.quality import (
+    SENT_HASHES,
+    conflicting_keys,
+    distinct_rows,
+    latest_versions,
+    repeated_rows,
+    split_repeats,
+)
 from crashlens.operators.ranking import (
     filter_by_frequency_rank,
     frequency_rank,
@@ -77,6 +84,19 @@ def test_repeats_and_conflicts(spark):
     assert conflicts == sorted([(2, None), (2, "b")], key=repr)
 
 
+def test_rows_without_repeats_are_not_shuffled(spark, monkeypatch):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (None, None), (2, None)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    for most in (SENT_HASHES, 0):
+        monkeypatch.setattr("crashlens.operators.quality.SENT_HASHES", most)
+        single, shared = split_repeats(df, ["k"])
+        assert [tuple(r) for r in single.collect()] == [(2, None)]
+        assert sorted(map(tuple, shared.collect()), key=repr) == sorted(rows[:-1], key=repr)
+        assert sorted(map(tuple, distinct_rows(df).collect()), key=repr) == sorted({*rows}, key=repr)
+    monkeypatch.undo()
+    assert "hashpartitioning" not in split_repeats(df, ["k"])[0]._jdf.queryExecution().toString()
+
+
 def test_only_amended_rows_are_merged(spark):
     rows = [(1, "old", 1), (1, "new", 5), (2, "only", 3), (None, "x", 1), (None, "y", 2), (3, "undated", None)]
     merged = latest_versions(spark.createDataFrame(rows, "k long, v string, o long"), ["k"], "o")
