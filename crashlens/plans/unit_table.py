@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.casualties import casualties_or_zero
 from crashlens.functions.damage import damage_level
 from crashlens.functions.predicates import is_alcohol_positive, is_insured, is_speed_charge
+from crashlens.operators.quality import distinct_rows
 from crashlens.plans.damage import damage_level_sql
 from crashlens.plans.monthly import month_text
 from crashlens.schemas import UNIT_KEY
@@ -35,7 +36,7 @@ def unit_analysis_table(unit: DataFrame, event: DataFrame, report: DataFrame, ch
 
     Persons and charges are reduced to one row per unit before they meet the units.
     """
-    units = unit.distinct().select(
+    units = distinct_rows(unit).select(
         *UNIT_KEY,
         "VEH_MAKE_ID",
         "VEH_BODY_STYL_ID",
@@ -45,7 +46,7 @@ def unit_analysis_table(unit: DataFrame, event: DataFrame, report: DataFrame, ch
         F.greatest(damage_level("VEH_DMAG_SCL_1_ID"), damage_level("VEH_DMAG_SCL_2_ID")).alias("damage_level"),
     )
     charges = (
-        charge.distinct()
+        distinct_rows(charge)
         .groupBy(*UNIT_KEY)
         .agg(F.count(F.lit(1)).alias("_charges"), F.count_if(is_speed_charge()).alias("_speeding"))
     )

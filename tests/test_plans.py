@@ -19,8 +19,9 @@ from crashlens.plans import (
     profiles,
     speeding,
     two_wheelers,
+    unit_table,
 )
-from crashlens.sources.extracts import CrashExtracts, load_extracts
+from crashlens.sources.extracts import CrashExtracts, load_extracts, read_table
 from test_analyses import CASES
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -63,6 +64,12 @@ def test_repeats_and_conflicts_are_looked_for_among_shared_keys(spark):
     assert len(plans) == 6 and all("LeftSemi" in plan for plan in plans)
 
 
+def test_unit_table_shuffles_whole_rows_only_if_repeated(spark):
+    tables = ("crash_unit", "crash_event", "crash_person_report", "crash_charge")
+    plan = _plan(unit_table.unit_analysis_table(*(read_table(spark, data_dir("sf0.001"), t) for t in tables)))
+    assert plan.count("LeftAnti") >= 2 and plan.count("LeftSemi") >= 2
+
+
 def _scrambled(x: CrashExtracts, parts: int, seed: int) -> CrashExtracts:
     def s(df):
         return df.orderBy(F.rand(seed)).repartition(parts)
