@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import product
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,27 +13,37 @@ from crashlens.plans.monthly import month_text
 
 LEVELS = {"make": "VEH_MAKE_ID", "state": "VEH_LIC_STATE_ID", "month": "month"}
 
+# Units whose crashes meet in one task; each has eight rows there, one per level.
+UNITS_PER_TASK = 50_000
+
 
 def casualty_subtotals(event: DataFrame, unit: DataFrame) -> DataFrame:
     """Crashes, units, injured and deaths for every choice among make, plate state and month.
 
     ``by_make``, ``by_state`` and ``by_month`` tell a subtotal from a missing value, as both
     leave the column NULL. Units are first summed per crash, make and state, so repeated rows
-    and pile-ups shrink before the eight levels are formed. No units give no rows.
+    and pile-ups shrink before the eight levels are formed. All rows of a crash then meet in
+    one task, which counts the crash once per combination, so no crash ids are shuffled for
+    the levels. The number of tasks follows the number of units. No units give no rows.
     """
     per_crash = unit.groupBy("CRASH_ID", "VEH_MAKE_ID", "VEH_LIC_STATE_ID").agg(
         F.count(F.lit(1)).alias("_units"), F.sum("TOT_INJRY_CNT").alias("_injured"), F.sum("DEATH_CNT").alias("_deaths")
     )
-    dated = per_crash.join(event.select("CRASH_ID", month_text("CRASH_DATE").alias("month")), "CRASH_ID", "left")
-    named = dated.select("CRASH_ID", "_units", "_injured", "_deaths", *(F.col(c).alias(n) for n, c in LEVELS.items()))
-    totals = named.cube(*LEVELS).agg(
-        *((F.grouping(n) == 0).alias(f"by_{n}") for n in LEVELS),
-        F.count_distinct("CRASH_ID").alias("crashes"),
+    months = event.select("CRASH_ID", month_text("CRASH_DATE").alias("month"))
+    tasks = max(1, ceil(unit.count() / UNITS_PER_TASK))
+    dated = per_crash.repartition(tasks, "CRASH_ID").join(months, "CRASH_ID", "left")
+    by = [f"by_{n}" for n in LEVELS]
+    choices = [F.struct(*(F.lit(used).alias(b) for b, used in zip(by, c))) for c in product((True, False), repeat=len(by))]
+    levels = dated.select("*", F.inline(F.array(*choices))).select(
+        "CRASH_ID", *by, *(F.when(F.col(f"by_{n}"), F.col(c)).alias(n) for n, c in LEVELS.items()), "_units", "_injured", "_deaths"
+    )
+    once = levels.groupBy("CRASH_ID", *by, *LEVELS).agg(*(F.sum(c).alias(c) for c in ("_units", "_injured", "_deaths")))
+    return once.groupBy(*by, *LEVELS).agg(
+        F.count("CRASH_ID").alias("crashes"),
         F.sum("_units").alias("units"),
         F.coalesce(F.sum("_injured"), F.lit(0)).cast("long").alias("injured"),
         F.coalesce(F.sum("_deaths"), F.lit(0)).cast("long").alias("deaths"),
     )
-    return totals.select(*(f"by_{n}" for n in LEVELS), *LEVELS, "crashes", "units", "injured", "deaths")
 
 
 CASUALTY_SUBTOTALS_SQL = """

@@ -18,6 +18,7 @@ from crashlens.plans import (
     licence_states,
     profiles,
     speeding,
+    subtotals,
     two_wheelers,
     unit_table,
 )
@@ -70,6 +71,14 @@ def test_unit_table_shuffles_whole_rows_only_if_repeated(spark):
     assert plan.count("LeftAnti") >= 2 and plan.count("LeftSemi") >= 2
 
 
+def test_subtotals_shuffle_no_crash_ids_for_their_levels(spark, monkeypatch):
+    monkeypatch.setattr(subtotals, "UNITS_PER_TASK", 100)
+    event, unit = (read_table(spark, data_dir("sf0.001"), t) for t in ("crash_event", "crash_unit"))
+    plan = _plan(subtotals.casualty_subtotals(event, unit))
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert any("by_make" in k for k in keys) and not any("by_make" in k and "CRASH_ID" in k for k in keys)
+
+
 def _scrambled(x: CrashExtracts, parts: int, seed: int) -> CrashExtracts:
     def s(df):
         return df.orderBy(F.rand(seed)).repartition(parts)
