@@ -11,10 +11,16 @@ from crashlens import schemas as S
 from crashlens.functions.predicates import count_where
 from crashlens.workspace import written
 
-# Up to so many hashes of repeated values, 8 bytes each, are sent to every executor; more are joined by a shuffle.
+# Up to so many hashes or keys are sent to every executor; more are joined by a shuffle.
 SENT_HASHES = 2_000_000
 
 
+def _stored_keys(keys: DataFrame, purpose: str) -> DataFrame:
+    """Keys stored once, to be sent to every executor unless they are too many."""
+    stored = written(keys, purpose)
+    return F.broadcast(stored) if stored.count() <= SENT_HASHES else stored
+
+
 def split_repeats(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose values in ``columns`` occur once, and the rows that share theirs (NULLs equal).
 
@@ -24,9 +30,7 @@ def split_repeats(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Dat
     The repeated hashes are stored once, so this runs a job.
     """
     hashed = df.withColumn("_hash", F.xxhash64(*columns))
-    repeated = written(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated_hashes")
-    if repeated.count() <= SENT_HASHES:
-        repeated = F.broadcast(repeated)
+    repeated = _stored_keys(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated_hashes")
     single, shared = (hashed.join(repeated, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
     return single, shared
 
@@ -37,6 +41,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return single.unionByName(shared.distinct())
 
 
+def orphan_rows(df: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose ``key`` no row of ``parents`` has; a key with a NULL has no parent.
+
+    Only keys are shuffled to find those without a parent, which are stored once; this runs a job.
+    """
+    orphaned = df.select(*key).distinct().join(parents.select(*key).distinct(), list(key), "left_anti")
+    named = _stored_keys(orphaned.select(*(F.col(k).alias(f"_orphaned_{k}") for k in key)), "orphaned_keys")
+    return df.join(named, [F.col(k).eqNullSafe(F.col(f"_orphaned_{k}")) for k in key], "left_semi")
+
+
 def counted_rows(df: DataFrame) -> DataFrame:
     """Each distinct row (NULLs equal) with its number of ``_copies``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))

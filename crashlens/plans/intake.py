@@ -19,6 +19,7 @@ from crashlens.operators.quality import (
     conflicting_keys,
     distinct_rows,
     latest_versions,
+    orphan_rows,
     placeholder_profile,
     repeated_rows,
     split_repeats,
@@ -119,8 +120,6 @@ def validation_rules(x: CrashExtracts) -> list[tuple[str, str, DataFrame]]:
     """
     keys = {"crash_unit": UNIT_KEY, "crash_person": PERSON_KEY}
     shared = {t: split_repeats(x.table(t), keys.get(t, x.table(t).columns))[1] for t in TABLE_NAMES}
-    unit_keys = x.unit.select(*UNIT_KEY).distinct()
-    unit_crashes = x.unit.select("CRASH_ID").distinct()
     bad_scale = F.lit(False)
     for scale in ("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"):
         bad_scale = bad_scale | (F.col(scale).startswith(DAMAGED_PREFIX) & damage_level(scale).isNull())
@@ -128,9 +127,9 @@ def validation_rules(x: CrashExtracts) -> list[tuple[str, str, DataFrame]]:
     rules += [
         ("crash_unit", "key_conflict", conflicting_keys(shared["crash_unit"], UNIT_KEY)),
         ("crash_person", "key_conflict", conflicting_keys(shared["crash_person"], PERSON_KEY)),
-        ("crash_person", "orphan", x.person.join(unit_keys, list(UNIT_KEY), "left_anti")),
-        ("crash_charge", "orphan", x.charge.join(unit_keys, list(UNIT_KEY), "left_anti")),
-        ("crash_damage", "orphan", x.damage.join(unit_crashes, "CRASH_ID", "left_anti")),
+        ("crash_person", "orphan", orphan_rows(x.person, x.unit, UNIT_KEY)),
+        ("crash_charge", "orphan", orphan_rows(x.charge, x.unit, UNIT_KEY)),
+        ("crash_damage", "orphan", orphan_rows(x.damage, x.unit, ("CRASH_ID",))),
         ("crash_unit", "bad_damage_scale", x.unit.where(bad_scale)),
         ("crash_person", "bad_zip", x.person.where(F.col("DRVR_ZIP").isNotNull() & ~is_five_digit_zip())),
     ]

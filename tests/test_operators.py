@@ -10,6 +10,7 @@ from crashlens.operators.quality import (
     conflicting_keys,
     distinct_rows,
     latest_versions,
+    orphan_rows,
     repeated_rows,
     split_repeats,
 )
@@ -97,6 +98,15 @@ def test_rows_without_repeats_are_not_shuffled(spark, monkeypatch):
     assert "hashpartitioning" not in split_repeats(df, ["k"])[0]._jdf.queryExecution().toString()
 
 
+def test_orphans_are_found_by_their_keys(spark):
+    rows = [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, None, "c"), (None, None, "d")]
+    df = spark.createDataFrame(rows, "k long, n long, v string")
+    parents = spark.createDataFrame([(1, 1), (1, 1), (2, None), (3, 1)], "k long, n long")
+    found = orphan_rows(df, parents, ["k", "n"])
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows[1:], key=repr)
+    assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
 def test_only_amended_rows_are_merged(spark):
     rows = [(1, "old", 1), (1, "new", 5), (2, "only", 3), (None, "x", 1), (None, "y", 2), (3, "undated", None)]
     merged = latest_versions(spark.createDataFrame(rows, "k long, v string, o long"), ["k"], "o")
