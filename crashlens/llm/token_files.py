@@ -14,7 +14,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-import re
+import string
 import sys
 import zlib
 from array import array
@@ -41,16 +41,17 @@ SAMPLE_CHARS = 4096
 DICTIONARY_BYTES = 32_768
 #: Memory for words and their ids that a worker keeps at hand; beyond it starts anew.
 KEPT_BYTES, WORD_BYTES = 300_000_000, 200
-#: Characters of a text, and of all texts, that are split into words at once.
+#: Characters that the tokenizer gets at once of a text encoded whole, and of all texts split into words at once.
 PIECE_CHARS, BATCH_CHARS = 1_000_000, 10_000_000
 
 _NO_ID = np.iinfo(np.int64).min
-#: Marks that are never joined with a letter or digit before them.
-MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 APART = "apart"
-LONE = (" ", "\n")
 _SPACE = " \t\r\n"
-_CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+#: Kinds of bytes: white space, letters and digits, and marks that are never joined with these before them.
+_IS_SPACE, _IS_ALNUM, _IS_MARK = (
+    np.isin(np.arange(256), list(kind.encode()))
+    for kind in (_SPACE, string.digits + string.ascii_letters, string.punctuation.replace("'", ""))
+)
 _SHARD = "shard int, path string, documents long, tokens long, dictionary string"
 
 
@@ -59,7 +60,7 @@ def _pieces(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > PIECE_CHARS:
         end = text.find(" ", start + PIECE_CHARS)
-        while end > 0 and text[end - 1] in _SPACE:
+        while end > 0 and text[end - 1].isspace():
             end = text.find(" ", end + 1)
         if end < 0:
             break
@@ -68,13 +69,27 @@ def _pieces(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _starts(raw: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each byte of UTF-8 text, and at its end.
+
+    Words start with their white space, at a mark after a letter or digit, and at a letter or
+    digit after a single line break.
+    """
+    space, alnum = _IS_SPACE[raw], _IS_ALNUM[raw]
+    starts = np.zeros(len(raw) + 1, dtype=bool)
+    starts[1:-1] = space[1:] & ~space[:-1] | _IS_MARK[raw[1:]] & alnum[:-1]
+    starts[2:-1] |= alnum[2:] & (raw[1:-1] == ord("\n")) & ~space[:-2]
+    return starts
+
+
 class Encoder:
     """Encodes texts as little-endian 32-bit ids, each distinct word once.
 
-    A byte-level BPE tokenizer never joins a character with white space after it, so a text's
-    ids are those of its chunks "white space, then a word"; nor does it join a letter or digit
-    with one of ``MARKS`` after it. Only where a chunk ends in rarer white space does its neighbour
-    matter; such texts are encoded whole.
+    A byte-level BPE tokenizer never joins a character with white space after it, a letter or
+    digit with a mark after it, or a line break with a letter after it, so a text's ids are those
+    of its words (see ``_starts``). Only where a word ends in rarer white space does its neighbour
+    matter; such texts are encoded whole. Words of letters alone need no further splitting and go
+    straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -82,72 +97,78 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes | str] = {"": b""}
+        #: The model's spelling of a space and of each letter met so far; None for other characters.
+        self.spelling: dict[str, str | None] = {" ": self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]}
+        self.known: dict[str, bytes | str] = {}
         self.kept = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [_as_bytes(x.ids) for x in found]
 
+    def _spell(self, char: str) -> str | None:
+        """How the model spells a letter that the tokenizer keeps together with others."""
+        if self.tokenizer.normalizer is not None or not char.isalpha():
+            return None
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(f" a{char}a")
+        return parts[0][0][2:-1] if len(parts) == 1 else None
+
     def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words; those of a word with marks at its end are put together."""
-        known, marked = self.known, {}
+        """Add the ids of new words."""
+        known, tokenize = self.known, self.model.tokenize
+        chars = set().union(*words)
+        for char in chars.difference(self.spelling):
+            self.spelling[char] = self._spell(char)
+        # Letters of scripts that the tokenizer does not know as such
+        strange = {char for char in chars if char.isalpha() and self.spelling[char] is None}
+        letters, others = [], []
         for word in words:
-            bare = word.rstrip(MARKS)
-            if len(bare) < len(word) and bare[-1:].isalnum():
-                marked[word] = bare
-        new = {marked.get(word, word) for word in words}.union(word[len(bare) :] for word, bare in marked.items())
-        plain = list(new.difference(known))
-        known.update(zip(plain, self._encode(plain), strict=True))
-        for word in plain:
-            if word[-1:].isspace() and word.strip(" \t\r\n"):
-                known[word] = APART
-        for word, bare in marked.items():
-            known[word] = known[bare] + known[word[len(bare) :]]
-        self.kept += WORD_BYTES * (len(plain) + len(marked)) + sum(map(len, words))
+            plain = word.removeprefix(" ").isalpha() and (not strange or strange.isdisjoint(word))
+            (letters if plain else others).append(word)
+        table = {ord(char): self.spelling[char] for char in chars if self.spelling[char]}
+        # One translation for all words; none of them has a line break.
+        for word, spelt in zip(letters, "\n".join(letters).translate(table).split("\n"), strict=False):
+            known[word] = _as_bytes([token.id for token in tokenize(spelt)])
+        for word, ids in zip(others, self._encode(others), strict=True):
+            known[word] = APART if word[-1].isspace() and word.strip(_SPACE) else ids
+        self.kept += WORD_BYTES * len(words) + sum(map(len, words))
 
     def _look_up(self, words: list[str]) -> list[bytes | str]:
         """The ids of each word, or ``APART`` where its neighbour matters."""
         found = list(map(self.known.get, words))
         if None in found:
             self._learn([word for word, ids in zip(words, found, strict=True) if ids is None])
-            found = [self.known[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+            found = list(map(self.known.get, words))
         return found
 
-    def _encode_apart(self, text: str) -> bytes:
-        """A text with several white spaces in a row, or marks that only whole texts show."""
-        ids = [APART] if any(mark in text for mark in self.special) else self._look_up(_CHUNK.findall(text))
-        return self._encode([text])[0] if APART in ids else b"".join(ids)
-
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
         if self.kept > KEPT_BYTES:
-            self.known, self.kept = {"": b""}, 0
-        pieces = [list(_pieces(text)) for text in texts]
-        ends = np.cumsum([0, *map(len, pieces)])
-        # Arrow splits the texts and numbers their distinct words; only these are looked up.
-        split = pa.array([piece for parts in pieces for piece in parts], pa.large_string())
-        for space in " \n":
-            split = pc.replace_substring(split, space, f"\0{space}")
-        split = pc.split_pattern(split, "\0")
-        coded = split.flatten().dictionary_encode()
-        words, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        found = self._look_up(words)
-        apart = np.array([ids is APART or word in LONE for word, ids in zip(words, found, strict=True)], dtype=bool)
-        found = [b"" if ids is APART else ids for ids in found]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-        taken = sizes[place]
-        after = np.cumsum(taken)
-        source = np.repeat((np.cumsum(sizes) - sizes)[place] - after + taken, taken) + np.arange(after[-1] if len(after) else 0)
-        ids = np.frombuffer(b"".join(found), np.uint32)[source]
-        of_text = split.offsets.to_numpy()[ends]
-        bounds, odd = np.append(0, after)[of_text], np.append(0, np.cumsum(apart[place]))[of_text]
+            self.known, self.kept = {}, 0
+        raw = "".join(texts).encode()
+        ends = np.cumsum([0, *pc.binary_length(pa.array(texts, pa.large_string())).to_pylist()])
+        starts = _starts(np.frombuffer(raw, np.uint8))
+        starts[ends] = True
+        starts = np.flatnonzero(starts)
+        # Arrow numbers the distinct words; only these are looked up.
+        split = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(raw))
+        coded = split.dictionary_encode()
+        found = self._look_up(coded.dictionary.to_pylist())
+        apart = np.array([ids is APART for ids in found], dtype=bool)
+        ids = pa.array([b"" if ids is APART else ids for ids in found], pa.large_binary()).take(coded.indices)
+        first = np.searchsorted(starts, ends)
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[first].tolist() if len(ids) else [0] * len(first)
+        joined = memoryview(ids.buffers()[2] or b"")
+        odd = np.append(0, np.cumsum(apart[coded.indices.to_numpy()]))[first]
         for i, text in enumerate(texts):
-            if odd[i] != odd[i + 1] or "\0" in text or any(mark in text for mark in self.special):
-                yield self._encode_apart(text)
+            if any(mark in text for mark in self.special):
+                yield self._encode([text])[0]
+            elif odd[i] != odd[i + 1]:
+                yield b"".join(self._encode(list(_pieces(text))))
             else:
-                yield ids[bounds[i] : bounds[i + 1]].tobytes()
+                yield joined[bounds[i] : bounds[i + 1]].tobytes()
 
 
 def _as_bytes(ids: list[int]) -> bytes:

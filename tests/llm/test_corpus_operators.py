@@ -149,6 +149,21 @@ def test_ids_by_word_equal_the_tokenizer(monkeypatch, piece):
     assert got == want and list(token_files.Encoder(file).encode([])) == []
 
 
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, split = token_files.Encoder(file), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: split.extend(words) or encode(words))
+    letters = [*map(chr, range(0x250)), *"жשلखกあ漢한ǅªʰ\U0001e030\U00031350"]
+    texts = ["Harbour lights, más über ça.\nThen (again) B52", *(f"so{c}on {c}{c} {c}" for c in letters)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert got == [x.ids for x in Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)]
+    assert {",", ".", "\n"} <= set(split)
+    assert not {"Harbour", " lights", " más", " über", " ça", "Then", "again", " soжon", " 漢"} & set(split)
+
+
 def test_token_counts_find_the_best_segmentation(docs, texts, empty):
     pieces = {"▁": -3.0, "a": -4.0, "b": -4.0, "ab": -5.0, "▁ab": -6.0, "aba": -6.5, "ba": -7.9}
     trie = token_counts.PrefixTrie(pieces)
