@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import functools
+import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Stands for the white space before a word, as in the vocabulary.
 WORD_START = "▁"
-#: Nodes and word counts a worker keeps; beyond them it starts anew.
+#: Steps between nodes and word counts a worker keeps; beyond them it starts anew.
 KEPT_NODES = 500_000
 KEPT_WORDS = 1_000_000
 #: Characters of a word that the trie shares and a worker remembers; what follows is worked out each time.
@@ -94,8 +95,9 @@ class PrefixTrie:
 
     A node stands for a prefix and holds the forward score of its best segmentation and that
     segmentation's number of tokens. Both depend on the prefix alone, so they are worked out
-    once, when the node is made, from the nodes above it. A character that no piece covers
-    costs a token for each of its UTF-8 bytes, each less likely than any piece. Only the first
+    from the nodes above it. Only the branch of the last word is held: words in sorted order walk
+    the trie depth first and make each node once. A character that no piece covers costs a
+    token for each of its UTF-8 bytes, each less likely than any piece. Only the first
     ``SHARED_CHARS`` characters of a word get nodes, so that a text without white space takes
     no more memory than any other.
     """
@@ -104,41 +106,61 @@ class PrefixTrie:
         self.pieces = pieces
         self.longest = max(map(len, pieces), default=1)
         self.byte_score = min(pieces.values(), default=0.0) - 5.0
-        self.clear()
-
-    def clear(self) -> None:
-        self.children: dict[tuple[int, str], int] = {}
+        self.beginnings = {piece[:size] for piece in pieces for size in range(1, len(piece) + 1)}
+        self.word = ""
         self.best: list[tuple[float, int]] = [(0.0, 0)]
-
-    def _extended(self, word: str, end: int, before: list[tuple[float, int]]) -> tuple[float, int]:
-        """The best segmentation of ``word[:end]``, given those of the shorter prefixes."""
-        size = len(word[end - 1].encode("utf-8", "replace"))
-        score, tokens = before[-1]
-        top = (score + size * self.byte_score, tokens - size)
-        for length in range(1, min(self.longest, end) + 1):
-            own = self.pieces.get(word[end - length : end])
+        #: For each node, the longest end of its prefix with which a piece begins.
+        self.ends: list[str] = [""]
+        self.steps: dict[str, tuple[str, list[tuple[int, float, int]]]] = {}
+
+    def _step(self, end: str) -> tuple[str, list[tuple[int, float, int]]]:
+        """The longest end of ``end`` with which a piece begins, and the pieces that can come last.
+
+        These are given by length, score and tokens; the first stands for single bytes.
+        """
+        if len(self.steps) > KEPT_NODES:
+            self.steps.clear()
+        size = len(end[-1].encode("utf-8", "replace"))
+        last, kept = [(1, size * self.byte_score, size)], end
+        while kept and kept not in self.beginnings:
+            kept = kept[1:]
+        for length in range(1, len(kept) + 1):
+            own = self.pieces.get(kept[-length:])
             if own is not None:
-                score, tokens = before[-length]
-                top = max(top, (score + own, tokens - 1))
-        return top
+                last.append((length, own, 1))
+        step = self.steps[end] = kept, last
+        return step
+
+    def _extend(self, chars: str, best: list[tuple[float, int]], ends: list[str]) -> None:
+        """Add the best segmentations of the prefixes that end with each of ``chars``."""
+        end = ends[-1]
+        for char in chars:
+            end += char
+            end, last = self.steps.get(end) or self._step(end)
+            top = fewest = -math.inf
+            for length, own, size in last:
+                score, tokens = best[-length]
+                score += own
+                if score > top or score == top and tokens - size > fewest:
+                    top, fewest = score, tokens - size
+            best.append((top, fewest))
+            ends.append(end)
 
     def count(self, word: str) -> int:
         """Tokens in the best segmentation of a word; of equal ones, the shortest."""
-        if len(self.best) > KEPT_NODES:
-            self.clear()
-        node, before = 0, [self.best[0]]
-        for end, char in enumerate(word[:SHARED_CHARS], 1):
-            following = self.children.get((node, char))
-            if following is None:
-                following = self.children[node, char] = len(self.best)
-                self.best.append(self._extended(word, end, before))
-            node = following
-            before.append(self.best[node])
-        for end in range(SHARED_CHARS + 1, len(word) + 1):
-            before.append(self._extended(word, end, before))
-            if len(before) > 1000 + self.longest:
-                del before[: -self.longest]
-        return -before[-1][1]
+        shared = 0
+        for char, before in zip(word, self.word, strict=False):
+            if char != before:
+                break
+            shared += 1
+        del self.best[shared + 1 :], self.ends[shared + 1 :]
+        self.word = word[:SHARED_CHARS]
+        self._extend(self.word[shared:], self.best, self.ends)
+        best, ends = self.best, self.ends
+        for start in range(SHARED_CHARS, len(word), 1000):
+            best, ends = best[-self.longest :], ends[-1:]
+            self._extend(word[start : start + 1000], best, ends)
+        return -best[-1][1]
 
 
 class WordTokens(dict[str, int]):
@@ -154,15 +176,33 @@ class WordTokens(dict[str, int]):
             self[word] = tokens
         return tokens
 
+    def _add(self, held: list[tuple[int, list[str]]], counts: np.ndarray) -> None:
+        """Add words and tokens of parts of texts to the ``counts`` of these texts."""
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        new = {word for _, words in held for word in words if word not in self and len(word) <= SHARED_CHARS}
+        for word in sorted(new):  # those with a common prefix follow each other
+            self[word] = self.trie.count(WORD_START + word)
+        for text, words in held:
+            counts[text] += len(words), sum(map(self.__getitem__, words))
+
+    def of_texts(self, texts: Sequence[str | None]) -> np.ndarray:
+        """Words and tokens of each text, a row a text."""
+        counts = np.zeros((len(texts), 2), dtype=np.int64)
+        held, size = [], 0
+        for i, text in enumerate(texts):
+            for words in _stretches(text):
+                held.append((i, words))
+                size += len(words)
+                if size > KEPT_WORDS // 2:
+                    self._add(held, counts)
+                    held, size = [], 0
+        self._add(held, counts)
+        return counts
+
     def of_text(self, text: str | None) -> tuple[int, int]:
         """Words and tokens of a text."""
-        n_words = n_tokens = 0
-        for words in _stretches(text):
-            if len(self) > KEPT_WORDS:
-                self.clear()
-            n_words += len(words)
-            n_tokens += sum(map(self.__getitem__, words))
-        return n_words, n_tokens
+        return tuple(self.of_texts([text])[0].tolist())
 
 
 @functools.lru_cache(maxsize=1)
@@ -186,7 +226,7 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, pieces: dict[st
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokens = _word_tokens(known)  # shared by the tasks of a worker
         for texts in batches:
-            yield pd.DataFrame(map(tokens.of_text, texts), columns=["n_words", "n_tokens"], dtype="int64")
+            yield pd.DataFrame(tokens.of_texts(texts), columns=["n_words", "n_tokens"])
 
     counted = docs.select("doc_id", F.pandas_udf(count, "n_words long, n_tokens long")("text").alias("counts"))
     return counted.select("doc_id", "counts.n_words", "counts.n_tokens")

@@ -217,6 +217,22 @@ def test_long_words_and_texts_count_whole(monkeypatch):
     assert len(tokens.trie.best) < 100 and not tokens
 
 
+def test_prefixes_share_their_last_pieces():
+    class Pieces(dict):
+        asked = 0
+
+        def get(self, piece, default=None):
+            self.asked += 1
+            return super().get(piece, default)
+
+    pieces = Pieces({"▁": -3.0, "a": -4.0, "b": -4.0, "ab": -5.0, "▁ab": -6.0, "aba": -6.5, "ba": -7.9})
+    words = ["".join(random.Random(i).choices("ab", k=20)) for i in range(300)]
+    together = token_counts.WordTokens(pieces).of_texts([" ".join(words), None, *words]).tolist()
+    assert pieces.asked < len({word[:size] for word in words for size in range(1, 21)})
+    assert together[0] == [300, sum(n for _, n in together[2:])] and together[1] == [0, 0]
+    assert together[2:] == [[1, token_counts.PrefixTrie(pieces).count("▁" + word)] for word in words]
+
+
 def test_decontamination_finds_planted_items(spark, docs, empty):
     item = "Which harbour did the grey heron leave at dawn on its way north? It left the pearl jetty before ember fog."
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (1, item), (4, _text(99, 50))], "item_id long, text string")
